@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.config import fresh_dir
 from starweave.operators import approx, audits, quality
 from starweave.operators.facts import resolved_lines
 from starweave.plans import mart as mart_reports
-from starweave.plans import reports
+from starweave.plans import reports, warehouse
 from starweave.plans.star import Star, build_star
+from starweave.sources.ingest import ingest_sources
 from starweave.sources.tables import load_mart, load_sources
 
 # Invoices loaded from this instant on form the change set of the refresh
@@ -279,3 +281,44 @@ def approx_median_amount_by_category(spark: SparkSession, root: str) -> DataFram
 
 def frequent_products_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.frequent_products(load_sources(spark, root).invoice_lines)
+
+
+# --- stored jobs: each writes under a fresh folder of the session's work root
+
+def source_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_sources(spark, root, fresh_dir(spark, "sources"))
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, load_sources(spark, root), fresh_dir(spark, "warehouse"))
+
+
+def warehouse_report_run(spark: SparkSession, root: str) -> DataFrame:
+    warehouse_root = fresh_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, load_sources(spark, root), warehouse_root)
+    return warehouse.run_warehouse_reports(spark, warehouse_root, f"{warehouse_root}/reports")
+
+
+def mart_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.run_mart_reports(spark, load_mart(spark, root), fresh_dir(spark, "mart-reports"))
+
+
+def dimension_validation_run(spark: SparkSession, root: str) -> DataFrame:
+    warehouse_root = fresh_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, load_sources(spark, root), warehouse_root)
+    return warehouse.run_dimension_validation(spark, warehouse_root)
+
+
+def customer_segment_lookup(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "customer-segments")
+    warehouse.store_customer_segments(_star(spark, root).dim_customer, path)
+    return warehouse.customer_segment(spark, path, "30-45 ans", "F")
+
+
+def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    s = load_sources(spark, root)
+    path = fresh_dir(spark, "unresolved-lines")
+    audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices).write.parquet(
+        path
+    )
+    return spark.read.parquet(path)

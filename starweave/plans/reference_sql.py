@@ -448,3 +448,75 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoice_lines)"""
 def sql_for(name: str) -> str | None:
     """The reference SQL of job ``name``, or None when it has none."""
     return globals().get(name.upper())
+
+# --- stored jobs: row counts of what they store ------------------------------
+
+_STAR_COUNTS = _with("dim_customer", "dim_product", "dim_place", "dim_calendar", "fact") + """
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_place', count(*) FROM dim_place
+UNION ALL SELECT 'dim_calendar', count(*) FROM dim_calendar
+UNION ALL SELECT 'fact_sales', count(*) FROM fact"""
+
+WAREHOUSE_BUILD = _STAR_COUNTS
+WAREHOUSE_REFRESH = _STAR_COUNTS
+WAREHOUSE_INCREMENTAL_REFRESH = _STAR_COUNTS
+
+WAREHOUSE_REPORT_RUN = f"""
+SELECT 'revenue_by_product' AS report_name, CAST((SELECT count(*) FROM ({REVENUE_BY_PRODUCT})) AS BIGINT) AS rows
+UNION ALL SELECT 'revenue_category_month_rollup', (SELECT count(*) FROM ({REVENUE_CATEGORY_MONTH_ROLLUP}))
+UNION ALL SELECT 'revenue_rank_by_age_band', (SELECT count(*) FROM ({REVENUE_RANK_BY_AGE_BAND}))
+UNION ALL SELECT 'top_products_by_quantity', (SELECT count(*) FROM ({TOP_PRODUCTS_BY_QUANTITY}))"""
+
+MART_REPORT_RUN = f"""
+SELECT 'avg_sale_rollup' AS report_name, CAST((SELECT count(*) FROM ({AVG_SALE_ROLLUP})) AS BIGINT) AS rows
+UNION ALL SELECT 'avg_sale_cube', (SELECT count(*) FROM ({AVG_SALE_CUBE}))
+UNION ALL SELECT 'yearly_rollup_rank', (SELECT count(*) FROM ({YEARLY_ROLLUP_RANK}))
+UNION ALL SELECT 'best_product_per_year', (SELECT count(*) FROM ({BEST_PRODUCT_PER_YEAR}))"""
+
+DIMENSION_VALIDATION_RUN = "\nUNION\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (
+        VALIDATE_PRODUCT_HIERARCHY,
+        VALIDATE_CUSTOMER_HIERARCHY,
+        VALIDATE_PLACE_HIERARCHY,
+        VALIDATE_CALENDAR_HIERARCHY,
+    )
+)
+
+CUSTOMER_SEGMENT_LOOKUP = _with("dim_customer") + """
+SELECT DISTINCT customer_id FROM dim_customer WHERE age_band = '30-45 ans' AND sex = 'F'"""
+
+UNRESOLVED_INVOICE_LINES = """
+WITH status AS (
+    SELECT i.invoice_id,
+           bool_or(i.invoice_date IS NOT NULL) AS dated,
+           bool_or(i.invoice_date IS NOT NULL
+                   AND coalesce(i.customer_id IN (SELECT customer_id FROM customers), false)) AS resolved
+    FROM invoices i GROUP BY i.invoice_id)
+SELECT l.invoice_id, l.product_id, l.quantity, l.price_id,
+       CASE WHEN s.invoice_id IS NULL THEN 'no_invoice'
+            WHEN NOT s.dated THEN 'no_dated_invoice'
+            WHEN NOT s.resolved THEN 'no_customer'
+            WHEN l.product_id NOT IN (SELECT product_id FROM products) THEN 'no_product'
+            WHEN l.price_id IS NULL OR l.price_id NOT IN (SELECT price_id FROM prices) THEN 'no_price'
+       END AS reason
+FROM invoice_lines l LEFT JOIN status s ON l.invoice_id = s.invoice_id
+WHERE s.invoice_id IS NULL OR NOT s.dated OR NOT s.resolved
+   OR l.product_id NOT IN (SELECT product_id FROM products)
+   OR l.price_id IS NULL OR l.price_id NOT IN (SELECT price_id FROM prices)"""
+
+# The raw files already carry the declared types, so only a NULL key can
+# send a row to quarantine.
+SOURCE_INGEST = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count({k}) AS BIGINT) AS rows_written, CAST(count(*) - count({k}) AS BIGINT) AS rows_quarantined
+FROM {t}"""
+    for t, k in [
+        ("customers", "customer_id"),
+        ("products", "product_id"),
+        ("prices", "price_id"),
+        ("invoices", "invoice_id"),
+        ("invoice_lines", "invoice_id"),
+    ]
+)
