@@ -520,3 +520,20 @@ FROM {t}"""
         ("invoice_lines", "invoice_id"),
     ]
 )
+
+# --- streaming jobs: their final results once every row has arrived ---------
+
+STREAMING_FACT_SALES = FACT_SALES
+STREAMING_DIM_CUSTOMER = DIM_CUSTOMER
+
+STREAMING_REVENUE_BY_DAY = _with("fact") + """
+SELECT day_id, CAST(count(*) AS BIGINT) AS fact_rows, CAST(sum(amount) AS DECIMAL(38,6)) AS revenue
+FROM fact GROUP BY day_id"""
+
+INVOICE_UPSERT_STREAM = """
+SELECT invoice_id, customer_id, invoice_date, loaded_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY invoice_id
+        ORDER BY loaded_at DESC NULLS LAST, invoice_date DESC NULLS LAST, customer_id DESC NULLS LAST) AS pick
+    FROM invoices)
+WHERE pick = 1"""
