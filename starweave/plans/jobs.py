@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.config import fresh_dir
-from starweave.operators import approx, audits, quality
+from starweave.operators import approx, audits, quality, segments
 from starweave.operators.facts import resolved_lines
 from starweave.plans import mart as mart_reports
 from starweave.plans import reports, warehouse
@@ -322,3 +322,8 @@ def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
         path
     )
     return spark.read.parquet(path)
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return segments.customer_segments(segments.rfm_features(star.fact_sales, star.dim_calendar))
