@@ -28,8 +28,19 @@ AGE_BANDS = (("<30 ans", 29), ("30-45 ans", 45), ("46-60 ans", 60))
 OLDEST_BAND = ">60 ans"
 
 
+def _micros_of_day(ts: Column) -> Column:
+    whole_minutes = F.hour(ts) * 60 + F.minute(ts)
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction
+    return whole_minutes.cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` (timestamps without time zone),
+    as wall-clock time: whole days between the dates plus the difference of
+    the times of day.  It does not depend on the session time zone, so a
+    daylight-saving change between the two never shifts it by an hour."""
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * MICROS_PER_DAY + (_micros_of_day(end) - _micros_of_day(start))
 
 
 def age_in_years(birth: Column, at: Column) -> Column:

@@ -202,11 +202,10 @@ def revenue_cube_sex_band_category(
     """Revenue over all subsets of (sex, age_band, category).  Each fact row
     pairs with every customer dimension row of its customer."""
     by_customer_category = (
-        fact.groupBy("customer_id", "product_id")
-        .agg(_revenue().alias("revenue"))
+        fact.select("customer_id", "product_id", "amount")
         .join(dim_product.select("product_id", "category"), "product_id")
         .groupBy("customer_id", "category")
-        .agg(_revenue("revenue").alias("revenue"))
+        .agg(_revenue().alias("revenue"))
     )
     detail = (
         by_customer_category.join(dim_customer.select("customer_id", "sex", "age_band"), "customer_id")
@@ -244,22 +243,21 @@ def revenue_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def customer_purchase_summary(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
-    """Per customer: fact rows, total quantity, revenue, first and last sale day."""
-    per_day = fact.groupBy("customer_id", "day_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("quantity").alias("quantity"),
-        _revenue().alias("revenue"),
-    )
+    """Per customer: fact rows, total quantity, revenue, first and last sale day.
+
+    The calendar (one row per day) is broadcast into the fact scan, so the
+    fact is shuffled once, by customer."""
     days = _days(dim_calendar, "year", "day_of_year").select(
         "day_id", date_of(F.col("year"), F.col("day_of_year")).alias("day")
     )
     return (
-        per_day.join(days, "day_id")
+        fact.select("customer_id", "day_id", "quantity", "amount")
+        .join(days, "day_id")
         .groupBy("customer_id")
         .agg(
-            F.sum("rows").cast("bigint").alias("fact_rows"),
+            F.count(F.lit(1)).alias("fact_rows"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            _revenue("revenue").alias("revenue"),
+            _revenue().alias("revenue"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )

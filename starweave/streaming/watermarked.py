@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starweave.functions.measures import AMOUNT_TYPE, line_amount
+from starweave.functions.measures import AMOUNT_TYPE, elapsed_micros, line_amount
 
 DEFAULT_LATENESS = "3 days"
 
@@ -26,7 +26,7 @@ def event_time(local: F.Column) -> F.Column:
     UTC.  Watermarks need instants; one-day windows of these instants then
     match the zone-less calendar days whatever the session time zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, local))
+    return F.timestamp_micros(elapsed_micros(epoch, local))
 
 
 def daily_revenue_stream(

@@ -80,3 +80,16 @@ def test_calendar_span_counts_time_of_day(spark):
     days = [r.day_id for r in calendar_dimension(inv).orderBy("day_of_year").collect()]
     assert days == ["1-2010", "2-2010", "3-2010"]
     assert calendar_dimension(inv.where(F.col("invoice_date").isNull())).count() == 0
+
+
+def test_elapsed_time_ignores_session_time_zone(spark):
+    # 10,957.5 days of wall-clock time, exactly 30 years of 365.25 days; in
+    # Paris the first date is in winter time and the second in summer time
+    rows = [(dt(1980, 6, 15), dt(2010, 6, 15), 29), (dt(1980, 10, 5), dt(2010, 10, 5, 12), 30)]
+    df = spark.createDataFrame(rows, "b timestamp_ntz, d timestamp_ntz, want int")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        got = [r[0] for r in df.select(age_in_years(F.col("b"), F.col("d"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [29, 30]
