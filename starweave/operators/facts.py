@@ -9,8 +9,10 @@ equal purchases on the same day collapse into one row; ``deduplicate=False``
 keeps every combination instead.
 
 Plan: the fact is the widest join of the warehouse.  Columns are pruned to
-what the tuple needs before every join, the product check is a semi-join
-(no product column is carried), and the DISTINCT runs on the nine output
+what the tuple needs before every join, invoices are joined to customers
+before they meet the lines (so the line-sized data is shuffled once per line
+key: product, invoice, price), the product check is a semi-join (no product
+column is carried), and the DISTINCT runs on the nine output
 columns with map-side partial aggregation, so repeated tuples are merged
 before they are shuffled.  Adaptive execution splits skewed join partitions
 (hot products, the counter-sales customer).
@@ -50,14 +52,17 @@ def resolved_lines(
     lines = invoice_lines.select("invoice_id", "product_id", "quantity", "price_id").join(
         product_ids.select("product_id"), "product_id", "left_semi"
     )
-    dated = invoices.where(F.col("invoice_date").isNotNull()).select(
-        "invoice_id", "customer_id", "invoice_date"
-    )
-    joined = (
-        lines.join(dated, "invoice_id")
-        .join(prices.select("price_id", "unit_price", "discount_pct"), "price_id")
+    # Invoices meet their customers before the lines arrive: that join
+    # shuffles invoice-sized data, and the lines are then shuffled only by
+    # product, invoice and price.
+    dated_invoices = (
+        invoices.where(F.col("invoice_date").isNotNull())
+        .select("invoice_id", "customer_id", "invoice_date")
         .join(customers.select("customer_id", "birth_date"), "customer_id")
     )
+    joined = lines.join(dated_invoices, "invoice_id").join(
+        prices.select("price_id", "unit_price", "discount_pct"), "price_id"
+    )
     return joined.select(
         F.col("customer_id"),
         F.col("product_id"),
