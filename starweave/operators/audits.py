@@ -203,3 +203,51 @@ def source_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for audit in audits[1:]:
         result = result.unionByName(audit)
     return result
+
+
+def revenue_reconciliation(invoice_lines: DataFrame, unresolved: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """(stage, rows, revenue) from the source lines to the distinct fact.
+
+    * ``invoice_lines``: every source line (no revenue: a line may have no
+      price or several);
+    * ``unresolved_lines``: lines that yield no fact row;
+    * ``resolved_lines``: every resolved combination, with its amounts;
+    * ``fact_sales``: the distinct tuples, with their amounts;
+    * ``collapsed``: what the fact's DISTINCT removes, rows and revenue.
+
+    The last three come from one aggregation of the resolved lines by fact
+    tuple (copies merged map-side), so the fact is never built twice.
+    """
+    no_revenue = F.lit(None).cast(AMOUNT_TYPE)
+    tuples = all_lines.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("lines"))
+    totals = tuples.agg(
+        F.sum("lines").alias("resolved_rows"),
+        F.sum(F.col("amount") * F.col("lines")).cast(AMOUNT_TYPE).alias("resolved_revenue"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("amount").cast(AMOUNT_TYPE).alias("fact_revenue"),
+    )
+    collapsed_revenue = (
+        F.coalesce(F.col("resolved_revenue"), F.lit(0)) - F.coalesce(F.col("fact_revenue"), F.lit(0))
+    ).cast(AMOUNT_TYPE)
+    def row(stage: str, rows, revenue):
+        return F.struct(F.lit(stage).alias("stage"), rows.cast("bigint").alias("rows"),
+                        revenue.cast(AMOUNT_TYPE).alias("revenue"))
+
+    stages = totals.select(
+        F.inline(
+            F.array(
+                row("resolved_lines", F.col("resolved_rows"), F.col("resolved_revenue")),
+                row("fact_sales", F.col("fact_rows"), F.col("fact_revenue")),
+                row("collapsed", F.col("resolved_rows") - F.col("fact_rows"), collapsed_revenue),
+            )
+        )
+    )
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"), no_revenue.alias("revenue"))
+
+    return (
+        counted("invoice_lines", invoice_lines)
+        .unionByName(counted("unresolved_lines", unresolved))
+        .unionByName(stages.select("stage", F.col("rows").cast("bigint").alias("rows"), "revenue"))
+    )

@@ -327,3 +327,10 @@ def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     return segments.customer_segments(segments.rfm_features(star.fact_sales, star.dim_calendar))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = load_sources(spark, root)
+    unresolved = audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
+    lines = resolved_lines(s.invoice_lines, s.invoices, s.customers, s.prices, s.products)
+    return audits.revenue_reconciliation(s.invoice_lines, unresolved, lines)

@@ -537,3 +537,15 @@ SELECT invoice_id, customer_id, invoice_date, loaded_at FROM (
         ORDER BY loaded_at DESC NULLS LAST, invoice_date DESC NULLS LAST, customer_id DESC NULLS LAST) AS pick
     FROM invoices)
 WHERE pick = 1"""
+
+# --- queries of this library beyond the warehouse reports -------------------
+
+REVENUE_RECONCILIATION = _with("fact") + f""", unresolved AS ({UNRESOLVED_INVOICE_LINES})
+SELECT 'invoice_lines' AS stage, CAST(count(*) AS BIGINT) AS rows, CAST(NULL AS DECIMAL(38,6)) AS revenue
+FROM invoice_lines
+UNION ALL SELECT 'unresolved_lines', count(*), NULL FROM unresolved
+UNION ALL SELECT 'resolved_lines', count(*), CAST(sum(amount) AS DECIMAL(38,6)) FROM fact_all
+UNION ALL SELECT 'fact_sales', count(*), CAST(sum(amount) AS DECIMAL(38,6)) FROM fact
+UNION ALL SELECT 'collapsed', (SELECT count(*) FROM fact_all) - (SELECT count(*) FROM fact),
+    CAST(coalesce((SELECT sum(amount) FROM fact_all), 0) - coalesce((SELECT sum(amount) FROM fact), 0)
+         AS DECIMAL(38,6))"""
