@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import duckdb_rows, row_differences
+from sql_check import duckdb_rows, row_differences
 from starweave.plans import jobs, reference_sql
 
 NAMES = sorted(
