@@ -290,7 +290,7 @@ def source_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.build_warehouse(spark, load_sources(spark, root), fresh_dir(spark, "warehouse"))
+    return warehouse.build_warehouse(spark, root, fresh_dir(spark, "warehouse"))
 
 
 def warehouse_report_run(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +300,7 @@ def warehouse_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.run_mart_reports(spark, load_mart(spark, root), fresh_dir(spark, "mart-reports"))
+    return warehouse.run_mart_reports(spark, root, fresh_dir(spark, "mart-reports"))
 
 
 def dimension_validation_run(spark: SparkSession, root: str) -> DataFrame:

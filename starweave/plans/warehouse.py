@@ -33,7 +33,7 @@ from starweave.plans import mart as mart_reports
 from starweave.plans import reports
 from starweave.plans.star import STAR_TABLES
 from starweave.plans.store import WarehouseStore
-from starweave.sources.tables import Mart, Sources
+from starweave.sources.tables import Mart, Sources, load_mart, load_sources
 
 CUSTOMER_LATEST = "customer_latest_invoice"
 INVOICE_BOUNDS = "invoice_date_bounds"
@@ -70,8 +70,15 @@ def _audit_and_publish(
     return store.spark.createDataFrame([(t, rows[t]) for t in STAR_TABLES], SUMMARY_SCHEMA)
 
 
-def build_warehouse(spark: SparkSession, sources: Sources, warehouse_root: str) -> DataFrame:
-    """Build and publish a complete new version; returns (table_name, rows)."""
+def _sources(spark: SparkSession, sources: Sources | str) -> Sources:
+    return load_sources(spark, sources) if isinstance(sources, str) else sources
+
+
+def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
+    """Build and publish a complete new version; returns (table_name, rows).
+
+    ``sources`` is the folder of the source tables or the loaded tables."""
+    sources = _sources(spark, sources)
     store = WarehouseStore(spark, warehouse_root)
     version = store.new_version()
     paths: dict[str, list[str]] = {}
@@ -95,7 +102,7 @@ def build_warehouse(spark: SparkSession, sources: Sources, warehouse_root: str)
     return _audit_and_publish(store, version, paths)
 
 
-def refresh_warehouse(spark: SparkSession, sources: Sources, warehouse_root: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
     """Recompute every table from the current sources and publish them as a
     new version.  Readers keep the old version until the publication."""
     return build_warehouse(spark, sources, warehouse_root)
@@ -193,8 +200,13 @@ def run_warehouse_reports(spark: SparkSession, warehouse_root: str, report_root:
     )
 
 
-def run_mart_reports(spark: SparkSession, mart: Mart, report_root: str) -> DataFrame:
-    """Write the mart's subtotal and ranking reports as tables."""
+def run_mart_reports(spark: SparkSession, mart: Mart | str, report_root: str) -> DataFrame:
+    """Write the mart's subtotal and ranking reports as tables.
+
+    ``mart`` is the folder of the four mart tables (read with their declared
+    schemas) or the loaded tables."""
+    if isinstance(mart, str):
+        mart = load_mart(spark, mart)
     return _write_reports(
         spark,
         {
