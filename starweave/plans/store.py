@@ -12,7 +12,9 @@ most recently published version and read exactly its folders, so they see
 either the previous complete version or the new one, never a mix; a build
 that stops midway leaves only unpublished folders behind, and the previous
 version stays readable.  A table may span several folders: an incremental
-refresh adds a folder of new fact rows instead of rewriting the fact.
+refresh adds a folder of new fact rows instead of rewriting the fact, and a
+keyed table maintained by ``upsert`` is split into hash buckets of its key,
+one folder each, so a change rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "version string, published_at bigint, table_name string, path string, rows bigint"
+BUCKET_COLUMN = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
 class NothingPublished(RuntimeError):
@@ -36,7 +40,11 @@ class NothingPublished(RuntimeError):
 class Version:
     name: str
     paths: dict[str, tuple[str, ...]]
-    rows: dict[str, int]
+    path_rows: dict[str, int]
+
+    @property
+    def rows(self) -> dict[str, int]:
+        return {t: sum(self.path_rows[p] for p in ps) for t, ps in self.paths.items()}
 
 
 class WarehouseStore:
@@ -67,11 +75,21 @@ class WarehouseStore:
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.parquet(*paths)
 
-    def publish(self, version: str, paths: dict[str, Sequence[str]], rows: dict[str, int]) -> None:
-        """Make ``version`` the current one, atomically for all its tables."""
+    def count_paths(self, paths: dict[str, Sequence[str]], known: dict[str, int] | None = None) -> dict[str, int]:
+        """Row count of every folder, reusing ``known`` counts of unchanged folders."""
+        known = known or {}
+        return {
+            p: known[p] if p in known else self.read_paths([p]).count()
+            for ps in paths.values()
+            for p in ps
+        }
+
+    def publish(self, version: str, paths: dict[str, Sequence[str]], path_rows: dict[str, int]) -> None:
+        """Make ``version`` the current one, atomically for all its tables.
+        ``path_rows`` gives the row count of each folder."""
         now = time.time_ns() // 1000
         entries = [
-            (version, now, table, path, rows.get(table))
+            (version, now, table, path, path_rows[path])
             for table, table_paths in paths.items()
             for path in table_paths
         ]
@@ -94,9 +112,43 @@ class WarehouseStore:
         counts: dict[str, int] = {}
         for r in rows:
             paths.setdefault(r["table_name"], []).append(r["path"])
-            counts[r["table_name"]] = r["rows"]
-        return Version(rows[0]["version"], {t: tuple(sorted(p)) for t, p in paths.items()}, counts)
+            counts[r["path"]] = r["rows"]
+        return Version(rows[0]["version"], {t: tuple(sorted(set(p))) for t, p in paths.items()}, counts)
 
     def read_current(self) -> dict[str, DataFrame]:
         version = self.current()
         return {table: self.read_paths(paths) for table, paths in version.paths.items()}
+
+    def upsert(
+        self,
+        version: str,
+        table: str,
+        changes: DataFrame,
+        key: str,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        """Publish ``version`` in which the rows of ``table`` whose ``key``
+        occurs in ``changes`` are replaced by the rows of ``changes``.
+
+        Rows live in ``buckets`` hash buckets of the key.  Only the buckets
+        that ``changes`` touch are read, merged and written; the others keep
+        their folders from the current version.  Other tables of the current
+        version are carried over unchanged."""
+        try:
+            current = self.current()
+        except NothingPublished:
+            current = Version("", {}, {})
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+        touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
+        old_by_bucket = {int(p.rsplit("=", 1)[1]): p for p in current.paths.get(table, ())}
+        touched_old = [old_by_bucket[b] for b in touched if b in old_by_bucket]
+        merged = changes
+        if touched_old:
+            kept = self.read_paths(touched_old).join(changes.select(key), key, "left_anti")
+            merged = kept.unionByName(changes)
+        path = self.table_path(version, table)
+        merged.withColumn(BUCKET_COLUMN, bucket).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+        new_paths = {b: f"{path}/{BUCKET_COLUMN}={b}" for b in touched}
+        buckets_now = {**{b: p for b, p in old_by_bucket.items() if b not in new_paths}, **new_paths}
+        paths = {**{t: list(p) for t, p in current.paths.items()}, table: sorted(buckets_now.values())}
+        self.publish(version, paths, self.count_paths(paths, current.path_rows))

@@ -21,7 +21,6 @@ and last invoice dates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +46,8 @@ class DuplicateKeys(RuntimeError):
     """A dimension key occurs twice; the version was not published."""
 
 
-def _count(store: WarehouseStore, paths: Sequence[str]) -> int:
-    return store.read_paths(paths).count()
-
-
 def _audit_and_publish(
-    store: WarehouseStore, version: str, paths: dict[str, list[str]]
+    store: WarehouseStore, version: str, paths: dict[str, list[str]], known_rows: dict[str, int] | None = None
 ) -> DataFrame:
     """Audit the dimension keys of a fully written version, then publish it."""
     audit = quality.audit_keys(
@@ -65,8 +60,9 @@ def _audit_and_publish(
     if failed:
         detail = ", ".join(f"{r['table_name']}.{r['key_column']}: {r['duplicated_keys']}" for r in failed)
         raise DuplicateKeys(f"duplicated keys, version {version} not published ({detail})")
-    rows = {table: _count(store, p) for table, p in paths.items()}
-    store.publish(version, paths, rows)
+    path_rows = store.count_paths(paths, known_rows)
+    store.publish(version, paths, path_rows)
+    rows = {t: sum(path_rows[p] for p in paths[t]) for t in STAR_TABLES}
     return store.spark.createDataFrame([(t, rows[t]) for t in STAR_TABLES], SUMMARY_SCHEMA)
 
 
@@ -162,7 +158,7 @@ def apply_invoice_changes(
     delta_path = store.write(new_rows, version, "fact_sales")
     if store.read_paths([delta_path]).limit(1).count() > 0:
         paths["fact_sales"] = list(current.paths["fact_sales"]) + [delta_path]
-    return _audit_and_publish(store, version, paths)
+    return _audit_and_publish(store, version, paths, current.path_rows)
 
 
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

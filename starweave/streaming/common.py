@@ -23,18 +23,10 @@ def already_published(store: WarehouseStore, batch_id: int) -> bool:
         return False
 
 
-def current_table(store: WarehouseStore, table: str, schema: str) -> DataFrame:
-    """The published table, or an empty one before the first publication."""
-    try:
-        return store.read_current()[table]
-    except NothingPublished:
-        return store.spark.createDataFrame([], schema)
-
-
 def publish_table(store: WarehouseStore, batch_id: int, table: str, df: DataFrame) -> None:
     version = batch_version(batch_id)
-    path = store.write(df, version, table)
-    store.publish(version, {table: [path]}, {table: store.read_paths([path]).count()})
+    paths = {table: [store.write(df, version, table)]}
+    store.publish(version, paths, store.count_paths(paths))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -8,9 +8,11 @@
   date, then the largest customer id, NULLs lowest); each batch replaces the
   changed invoices' rows in the stored table.
 
-Both merges read the published table, replace the changed keys and publish
-the result as the version of that batch.  A batch replayed after a restart is
-skipped when its version is already published, so every row is applied once.
+Both merges go through ``WarehouseStore.upsert``: the stored table is split
+into hash buckets of its key, and a batch reads and rewrites only the buckets
+its changed keys fall in, then publishes the result as the version of that
+batch.  A batch replayed after a restart is skipped when its version is
+already published, so every row is applied once.
 """
 
 from __future__ import annotations
@@ -21,19 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.operators.dimensions import customer_rows_from_latest, latest_invoice_dates
 from starweave.plans.store import WarehouseStore
-from starweave.streaming.common import already_published, current_table, publish_table
+from starweave.streaming.common import already_published, batch_version
 
 DIM_CUSTOMER = "dim_customer"
 LATEST_INVOICES = "latest_invoices"
-DIM_CUSTOMER_SCHEMA = "customer_id bigint, sex string, age_band string"
-INVOICE_SCHEMA = "invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, loaded_at timestamp_ntz"
 
 
-def _upsert(store: WarehouseStore, table: str, schema: str, key: str, batch_id: int, changed: DataFrame) -> None:
-    if already_published(store, batch_id):
-        return
-    kept = current_table(store, table, schema).join(changed.select(key), key, "left_anti")
-    publish_table(store, batch_id, table, kept.unionByName(changed))
+def _upsert(store: WarehouseStore, table: str, key: str, batch_id: int, changed: DataFrame) -> None:
+    if not already_published(store, batch_id):
+        store.upsert(batch_version(batch_id), table, changed, key)
 
 
 def _start(updates: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -60,7 +58,7 @@ def start_customer_dimension_stream(
 
     def merge(latest: DataFrame, batch_id: int) -> None:
         changed = customer_rows_from_latest(customers, latest)
-        _upsert(store, DIM_CUSTOMER, DIM_CUSTOMER_SCHEMA, "customer_id", batch_id, changed)
+        _upsert(store, DIM_CUSTOMER, "customer_id", batch_id, changed)
 
     return _start(latest_invoice_dates(invoices_stream), merge, checkpoint_path, available_now)
 
@@ -86,6 +84,6 @@ def start_invoice_upsert_stream(
     store = WarehouseStore(invoices_stream.sparkSession, result_root)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        _upsert(store, LATEST_INVOICES, INVOICE_SCHEMA, "invoice_id", batch_id, changed)
+        _upsert(store, LATEST_INVOICES, "invoice_id", batch_id, changed)
 
     return _start(latest_invoice_versions(invoices_stream), merge, checkpoint_path, available_now)

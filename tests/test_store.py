@@ -96,3 +96,19 @@ def test_validation_run_replaces_its_labels(spark, sources, scratch):
     assert first == second
     stored = spark.read.parquet(scratch + "/quality/dimension_exceptions").count()
     assert stored == len(first)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    store = WarehouseStore(spark, scratch)
+    schema = "k bigint, v string"
+    store.upsert("v1", "t", spark.createDataFrame([(i, "a") for i in range(200)], schema), "k", buckets=8)
+    first = store.current()
+    assert len(first.paths["t"]) == 8 and first.rows["t"] == 200
+    store.upsert("v2", "t", spark.createDataFrame([(7, "b"), (1000, "c")], schema), "k", buckets=8)
+    second = store.current()
+    changed = set(second.paths["t"]) - set(first.paths["t"])
+    assert 1 <= len(changed) <= 2
+    assert len(set(second.paths["t"]) & set(first.paths["t"])) == 8 - len(changed)
+    got = dict(map(tuple, spark.read.parquet(*second.paths["t"]).collect()))
+    assert len(got) == 201 and got[7] == "b" and got[1000] == "c" and got[8] == "a"
+    assert second.rows["t"] == 201

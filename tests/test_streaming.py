@@ -5,7 +5,6 @@ micro-batch; all rows are the made-up ones of ``golden``."""
 from datetime import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 import golden
 from starweave.plans.star import build_star
