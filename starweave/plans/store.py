@@ -12,9 +12,14 @@ most recently published version and read exactly its folders, so they see
 either the previous complete version or the new one, never a mix; a build
 that stops midway leaves only unpublished folders behind, and the previous
 version stays readable.  A table may span several folders: an incremental
-refresh adds a folder of new fact rows instead of rewriting the fact, and a
-keyed table maintained by ``upsert`` is split into hash buckets of its key,
-one folder each, so a change rewrites only the buckets it touches.
+refresh adds a folder of new fact rows instead of rewriting the fact.
+
+Keyed tables kept current by ``upsert`` are merged on read: each change
+set is written as a new folder holding only the changed keys' rows, and a
+reader keeps, for every key, the rows of the newest folder that has it
+(``read_upserted``).  A change set therefore costs its own size, not the
+table's; every ``compact_after`` change sets the folders are merged into one
+so that reads stay cheap.
 """
 
 from __future__ import annotations
@@ -27,9 +32,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "version string, published_at bigint, table_name string, path string, rows bigint"
-BUCKET_COLUMN = "_bucket"
-DEFAULT_BUCKETS = 64
+MANIFEST_SCHEMA = "version string, published_at bigint, table_name string, path string, rows bigint, position int"
+COMPACT_AFTER = 16
+SEQUENCE_COLUMN = "_sequence"
 
 
 class NothingPublished(RuntimeError):
@@ -89,9 +94,9 @@ class WarehouseStore:
         ``path_rows`` gives the row count of each folder."""
         now = time.time_ns() // 1000
         entries = [
-            (version, now, table, path, path_rows[path])
+            (version, now, table, path, path_rows[path], position)
             for table, table_paths in paths.items()
-            for path in table_paths
+            for position, path in enumerate(table_paths)
         ]
         manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
@@ -105,7 +110,7 @@ class WarehouseStore:
         latest = manifest.groupBy("version").agg(F.max("published_at").alias("at")).orderBy(
             F.desc("at"), F.desc("version")
         ).limit(1)
-        rows = manifest.join(latest.select("version"), "version").collect()
+        rows = manifest.join(latest.select("version"), "version").orderBy("position").collect()
         if not rows:
             raise NothingPublished(self.root)
         paths: dict[str, list[str]] = {}
@@ -113,7 +118,7 @@ class WarehouseStore:
         for r in rows:
             paths.setdefault(r["table_name"], []).append(r["path"])
             counts[r["path"]] = r["rows"]
-        return Version(rows[0]["version"], {t: tuple(sorted(set(p))) for t, p in paths.items()}, counts)
+        return Version(rows[0]["version"], {t: tuple(dict.fromkeys(p)) for t, p in paths.items()}, counts)
 
     def read_current(self) -> dict[str, DataFrame]:
         version = self.current()
@@ -124,31 +129,39 @@ class WarehouseStore:
         version: str,
         table: str,
         changes: DataFrame,
-        key: str,
-        buckets: int = DEFAULT_BUCKETS,
+        compact_after: int = COMPACT_AFTER,
+        key: str | None = None,
     ) -> None:
-        """Publish ``version`` in which the rows of ``table`` whose ``key``
-        occurs in ``changes`` are replaced by the rows of ``changes``.
+        """Publish ``version`` in which the rows of the keys present in
+        ``changes`` are replaced by the rows of ``changes``.
 
-        Rows live in ``buckets`` hash buckets of the key.  Only the buckets
-        that ``changes`` touch are read, merged and written; the others keep
-        their folders from the current version.  Other tables of the current
-        version are carried over unchanged."""
+        Only ``changes`` is written.  When the table then spans more than
+        ``compact_after`` folders, they are merged (by ``key``) into one.
+        Other tables of the current version are carried over unchanged."""
         try:
             current = self.current()
         except NothingPublished:
             current = Version("", {}, {})
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-        touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
-        old_by_bucket = {int(p.rsplit("=", 1)[1]): p for p in current.paths.get(table, ())}
-        touched_old = [old_by_bucket[b] for b in touched if b in old_by_bucket]
-        merged = changes
-        if touched_old:
-            kept = self.read_paths(touched_old).join(changes.select(key), key, "left_anti")
-            merged = kept.unionByName(changes)
-        path = self.table_path(version, table)
-        merged.withColumn(BUCKET_COLUMN, bucket).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
-        new_paths = {b: f"{path}/{BUCKET_COLUMN}={b}" for b in touched}
-        buckets_now = {**{b: p for b, p in old_by_bucket.items() if b not in new_paths}, **new_paths}
-        paths = {**{t: list(p) for t, p in current.paths.items()}, table: sorted(buckets_now.values())}
+        delta = self.table_path(version, table)
+        changes.write.mode("overwrite").parquet(delta)
+        folders = list(current.paths.get(table, ())) + [delta]
+        if key is not None and len(folders) > compact_after:
+            compacted = self.table_path(version, f"{table}.compacted")
+            self.merge_folders(folders, key).write.mode("overwrite").parquet(compacted)
+            folders = [compacted]
+        paths = {**{t: list(p) for t, p in current.paths.items()}, table: folders}
         self.publish(version, paths, self.count_paths(paths, current.path_rows))
+
+    def merge_folders(self, folders: Sequence[str], key: str) -> DataFrame:
+        """Rows of ``folders`` (oldest first) with, per key, only the rows of
+        the newest folder holding that key."""
+        tagged = None
+        for i, folder in enumerate(folders):
+            part = self.read_paths([folder]).withColumn(SEQUENCE_COLUMN, F.lit(i))
+            tagged = part if tagged is None else tagged.unionByName(part)
+        newest = tagged.groupBy(key).agg(F.max(SEQUENCE_COLUMN).alias(SEQUENCE_COLUMN))
+        return tagged.join(newest, [key, SEQUENCE_COLUMN], "left_semi").drop(SEQUENCE_COLUMN)
+
+    def read_upserted(self, table: str, key: str) -> DataFrame:
+        """The current rows of a table maintained by ``upsert``."""
+        return self.merge_folders(self.current().paths[table], key)

@@ -8,10 +8,11 @@
   date, then the largest customer id, NULLs lowest); each batch replaces the
   changed invoices' rows in the stored table.
 
-Both merges go through ``WarehouseStore.upsert``: the stored table is split
-into hash buckets of its key, and a batch reads and rewrites only the buckets
-its changed keys fall in, then publishes the result as the version of that
-batch.  A batch replayed after a restart is skipped when its version is
+Both merges go through ``WarehouseStore.upsert``: a batch writes only the
+rows of the keys it changed, and readers resolve every key to its newest rows
+(``read_upserted``), so a batch costs its own size, not the table's; the
+folders are compacted every few batches.  Each batch publishes the result
+as the version of that batch.  A batch replayed after a restart is skipped when its version is
 already published, so every row is applied once.
 """
 
@@ -31,7 +32,7 @@ LATEST_INVOICES = "latest_invoices"
 
 def _upsert(store: WarehouseStore, table: str, key: str, batch_id: int, changed: DataFrame) -> None:
     if not already_published(store, batch_id):
-        store.upsert(batch_version(batch_id), table, changed, key)
+        store.upsert(batch_version(batch_id), table, changed, key=key)
 
 
 def _start(updates: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -87,3 +88,13 @@ def start_invoice_upsert_stream(
         _upsert(store, LATEST_INVOICES, "invoice_id", batch_id, changed)
 
     return _start(latest_invoice_versions(invoices_stream), merge, checkpoint_path, available_now)
+
+
+def read_customer_dimension(spark, result_root: str) -> DataFrame:
+    """The stored customer dimension of a customer dimension stream."""
+    return WarehouseStore(spark, result_root).read_upserted(DIM_CUSTOMER, "customer_id")
+
+
+def read_latest_invoices(spark, result_root: str) -> DataFrame:
+    """The stored latest invoice versions of an invoice upsert stream."""
+    return WarehouseStore(spark, result_root).read_upserted(LATEST_INVOICES, "invoice_id")

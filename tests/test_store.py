@@ -98,17 +98,20 @@ def test_validation_run_replaces_its_labels(spark, sources, scratch):
     assert stored == len(first)
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+def test_upsert_writes_only_changes_and_compacts(spark, scratch):
     store = WarehouseStore(spark, scratch)
     schema = "k bigint, v string"
-    store.upsert("v1", "t", spark.createDataFrame([(i, "a") for i in range(200)], schema), "k", buckets=8)
-    first = store.current()
-    assert len(first.paths["t"]) == 8 and first.rows["t"] == 200
-    store.upsert("v2", "t", spark.createDataFrame([(7, "b"), (1000, "c")], schema), "k", buckets=8)
+    store.upsert("v01", "t", spark.createDataFrame([(i, "a") for i in range(100)], schema), key="k", compact_after=3)
+    # key 7 has two rows in the change set: both replace its single old row
+    store.upsert("v02", "t", spark.createDataFrame([(7, "b"), (7, "c"), (500, "d")], schema), key="k", compact_after=3)
     second = store.current()
-    changed = set(second.paths["t"]) - set(first.paths["t"])
-    assert 1 <= len(changed) <= 2
-    assert len(set(second.paths["t"]) & set(first.paths["t"])) == 8 - len(changed)
-    got = dict(map(tuple, spark.read.parquet(*second.paths["t"]).collect()))
-    assert len(got) == 201 and got[7] == "b" and got[1000] == "c" and got[8] == "a"
-    assert second.rows["t"] == 201
+    assert len(second.paths["t"]) == 2 and second.path_rows[second.paths["t"][1]] == 3
+    got = sorted(map(tuple, store.read_upserted("t", "k").collect()))
+    assert len(got) == 102 and (7, "b") in got and (7, "c") in got and (7, "a") not in got
+    store.upsert("v03", "t", spark.createDataFrame([(7, "e")], schema), key="k", compact_after=3)
+    store.upsert("v04", "t", spark.createDataFrame([(8, "f")], schema), key="k", compact_after=3)
+    fourth = store.current()
+    assert len(fourth.paths["t"]) == 1  # four folders exceeded the limit and were merged
+    got = dict(map(tuple, store.read_upserted("t", "k").collect()))
+    assert len(got) == 101 and got[7] == "e" and got[8] == "f" and got[500] == "d"
+    assert fourth.rows["t"] == 101

@@ -65,7 +65,7 @@ def test_customer_dimension_stream_moves_bands(spark, scratch):
     run_to_end(
         upserts.start_customer_dimension_stream(stream(spark, landing, "invoices"), customers, scratch, f"{scratch}/c")
     )
-    first = {r.customer_id: r.age_band for r in read_published(spark, scratch, upserts.DIM_CUSTOMER).collect()}
+    first = {r.customer_id: r.age_band for r in upserts.read_customer_dimension(spark, scratch).collect()}
     assert first == {1: "<30 ans", 2: "<30 ans"}
     land(spark, landing, "invoices", later + golden.INVOICES[3:])
     run_to_end(
@@ -73,7 +73,7 @@ def test_customer_dimension_stream_moves_bands(spark, scratch):
     )
     all_invoices = spark.createDataFrame(golden.INVOICES + earlier[1:], SOURCE_SCHEMAS["invoices"])
     expected = build_star(golden.sources(spark).with_invoices(all_invoices)).dim_customer
-    assert rows(read_published(spark, scratch, upserts.DIM_CUSTOMER)) == rows(expected)
+    assert rows(upserts.read_customer_dimension(spark, scratch)) == rows(expected)
 
 
 def test_invoice_upsert_keeps_latest_version(spark, scratch):
@@ -86,7 +86,7 @@ def test_invoice_upsert_keeps_latest_version(spark, scratch):
     for batch in ([v1, tie_high], [v2, v2], [v0, tie_low]):
         land(spark, landing, "invoices", batch)
     run_to_end(upserts.start_invoice_upsert_stream(stream(spark, landing, "invoices"), scratch, f"{scratch}/c"))
-    got = rows(read_published(spark, scratch, upserts.LATEST_INVOICES))
+    got = rows(upserts.read_latest_invoices(spark, scratch))
     assert got == rows(spark.createDataFrame([v2, tie_high], SOURCE_SCHEMAS["invoices"]))
 
 
