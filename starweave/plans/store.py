@@ -78,7 +78,13 @@ class WarehouseStore:
         return path
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*paths)
+        """One table stored in several folders.  Each folder is read on its
+        own (a folder may be partitioned) and the parts are unioned."""
+        parts = [self.spark.read.parquet(p) for p in paths]
+        table = parts[0]
+        for part in parts[1:]:
+            table = table.unionByName(part)
+        return table
 
     def count_paths(self, paths: dict[str, Sequence[str]], known: dict[str, int] | None = None) -> dict[str, int]:
         """Row count of every folder, reusing ``known`` counts of unchanged folders."""

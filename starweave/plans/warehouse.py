@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starweave.config import broadcast_if_small
 from starweave.operators import dimensions, quality
+from starweave.functions.calendar import day_key
 from starweave.operators.facts import FACT_COLUMNS, sales_fact
 from starweave.plans import mart as mart_reports
 from starweave.plans import reports
@@ -35,6 +36,9 @@ from starweave.plans.store import WarehouseStore
 from starweave.sources.tables import Mart, Sources, load_mart, load_sources
 
 CUSTOMER_LATEST = "customer_latest_invoice"
+# The stored fact is partitioned by the year of its day key, so that merging
+# new rows reads only the years a change set touches.
+FACT_PARTITION = "sale_year"
 INVOICE_BOUNDS = "invoice_date_bounds"
 HELPER_TABLES = (CUSTOMER_LATEST, INVOICE_BOUNDS)
 
@@ -70,6 +74,14 @@ def _sources(spark: SparkSession, sources: Sources | str) -> Sources:
     return load_sources(spark, sources) if isinstance(sources, str) else sources
 
 
+def _sale_year(day_id) -> F.Column:
+    return F.substring_index(day_id, "-", -1).cast("int")
+
+
+def _write_fact(store: WarehouseStore, version: str, fact: DataFrame) -> str:
+    return store.write(fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id"))), version, "fact_sales", [FACT_PARTITION])
+
+
 def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
     """Build and publish a complete new version; returns (table_name, rows).
 
@@ -91,10 +103,8 @@ def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root:
     put("dim_calendar", dimensions.calendar_from_bounds(bounds))
     # The product check of the fact reads the stored product dimension, which
     # has exactly the product ids of the products source.
-    put(
-        "fact_sales",
-        sales_fact(sources.invoice_lines, sources.invoices, sources.customers, sources.prices, dim_product),
-    )
+    fact = sales_fact(sources.invoice_lines, sources.invoices, sources.customers, sources.prices, dim_product)
+    paths["fact_sales"] = [_write_fact(store, version, fact)]
     return _audit_and_publish(store, version, paths)
 
 
@@ -149,21 +159,35 @@ def apply_invoice_changes(
     candidates = sales_fact(
         sources.invoice_lines, new_invoices, sources.customers, sources.prices, old["dim_product"]
     )
-    # Only stored fact rows of the days the change set touches can equal a
-    # new row; the day list is bounded by the calendar and is broadcast.
-    touched_days = broadcast_if_small(candidates.select("day_id").distinct())
-    stored_same_days = old["fact_sales"].join(touched_days, "day_id", "left_semi")
+    # Only stored fact rows of the days the change set's invoices fall on can
+    # equal a new row.  Their years (a handful, bounded by the calendar span)
+    # select the stored partitions to read; their days (bounded by the
+    # calendar) are broadcast to filter those partitions.
+    new_days = new_invoices.where(F.col("invoice_date").isNotNull()).select(
+        day_key(F.col("invoice_date")).alias("day_id")
+    ).distinct()
+    years = [r[0] for r in new_days.select(_sale_year(F.col("day_id"))).distinct().collect()]
+    stored_same_days = (
+        old["fact_sales"]
+        .where(F.col(FACT_PARTITION).isin(years))
+        .drop(FACT_PARTITION)
+        .join(broadcast_if_small(new_days), "day_id", "left_semi")
+    )
     same_row = [candidates[c].eqNullSafe(stored_same_days[c]) for c in FACT_COLUMNS]
     new_rows = candidates.join(stored_same_days, same_row, "left_anti")
-    delta_path = store.write(new_rows, version, "fact_sales")
-    if store.read_paths([delta_path]).limit(1).count() > 0:
+    delta_path = _write_fact(store, version, new_rows)
+    # an empty partitioned write leaves no files, hence the explicit schema
+    if spark.read.schema(old["fact_sales"].schema).parquet(delta_path).limit(1).count() > 0:
         paths["fact_sales"] = list(current.paths["fact_sales"]) + [delta_path]
     return _audit_and_publish(store, version, paths, current.path_rows)
 
 
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """The tables of the current published version."""
-    return WarehouseStore(spark, warehouse_root).read_current()
+    """The tables of the current published version (the fact without its
+    storage partition column)."""
+    tables = WarehouseStore(spark, warehouse_root).read_current()
+    tables["fact_sales"] = tables["fact_sales"].drop(FACT_PARTITION)
+    return tables
 
 
 def _write_reports(spark: SparkSession, results: dict[str, DataFrame], report_root: str) -> DataFrame:
