@@ -334,3 +334,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     unresolved = audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
     lines = resolved_lines(s.invoice_lines, s.invoices, s.customers, s.prices, s.products)
     return audits.revenue_reconciliation(s.invoice_lines, unresolved, lines)
+
+
+def customer_segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_profile(customer_clusters(spark, root))
