@@ -21,13 +21,12 @@ and last invoice dates.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.config import broadcast_if_small
-from starweave.operators import dimensions, quality
 from starweave.functions.calendar import day_key
+from starweave.operators import dimensions, quality
 from starweave.operators.facts import FACT_COLUMNS, sales_fact
 from starweave.plans import mart as mart_reports
 from starweave.plans import reports
@@ -79,7 +78,8 @@ def _sale_year(day_id) -> F.Column:
 
 
 def _write_fact(store: WarehouseStore, version: str, fact: DataFrame) -> str:
-    return store.write(fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id"))), version, "fact_sales", [FACT_PARTITION])
+    partitioned = fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id")))
+    return store.write(partitioned, version, "fact_sales", [FACT_PARTITION])
 
 
 def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
