@@ -59,3 +59,17 @@ def test_segment_selection_prunes_partitions(spark, tables, scratch):
     store_customer_segments(build_star(load_sources(spark, tables)).dim_customer, scratch)
     text = plan(customer_segment(spark, scratch, "30-45 ans", "F"))
     assert "PartitionFilters: [isnotnull(age_band" in text and "(sex#" in text
+
+
+def test_lines_are_not_shuffled_by_product(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.fact_sales(spark, tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the unknown-product list is broadcast into the line scan
+    assert "BroadcastHashJoin [product_id" in text and "LeftAnti" in text
+    line_scan = "FileScan parquet [invoice_id#"
+    before_scan = text[: text.index(line_scan)]
+    nearest_exchange = before_scan.rsplit("Exchange hashpartitioning(", 1)[1]
+    assert nearest_exchange.startswith("invoice_id")
