@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 # bounded count confirms they stay under this many rows.
 DAY_TABLE_BROADCAST_ROWS = 200_000
 
+# Lists of problem keys (ids missing from a dimension, invoices that cannot
+# resolve) are broadcast only up to this many rows, about 8 MB of BIGINT keys.
+KEY_LIST_BROADCAST_ROWS = 1_000_000
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for the intermediate and stored tables of this session.

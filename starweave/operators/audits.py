@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starweave.functions.measures import AMOUNT_TYPE, MICROS_PER_DAY, elapsed_micros, line_amount
 from starweave.operators.dimensions import customer_dimension
 from starweave.operators.facts import FACT_COLUMNS
+from starweave.operators.lookups import attach_by_key, flag_missing
 
 LATE_AFTER_DAYS = 30
 
@@ -32,9 +33,11 @@ def unresolved_invoice_lines(
 ) -> DataFrame:
     """Lines that yield no fact row, repeats kept, with the first reason.
 
-    Invoices are first reduced to one status row per invoice id (any row?
-    any dated row? any dated row with a known customer?), so the line-level
-    lookups are one-to-one and never multiply lines.
+    Each check works on distinct key values: invoices are reduced to one
+    status per invoice id (any row? any dated row? any dated row with a known
+    customer?), and only the invoice, product and price ids that fail are
+    looked up from the lines (see ``starweave.operators.lookups``), so the
+    lines themselves are not shuffled when those lists are small.
     """
     known_customers = customers.select("customer_id").distinct().withColumn("known", F.lit(True))
     invoice_status = (
@@ -46,19 +49,25 @@ def unresolved_invoice_lines(
             F.max(F.col("invoice_date").isNotNull() & F.col("known").isNotNull()).alias("resolved"),
         )
     )
-    product_ids = products.select("product_id").distinct().withColumn("has_product", F.lit(True))
-    price_ids = prices.select("price_id").distinct().withColumn("has_price", F.lit(True))
-    checked = (
-        invoice_lines.join(invoice_status, "invoice_id", "left")
-        .join(product_ids, "product_id", "left")
-        .join(price_ids, "price_id", "left")
-    )
-    reason = (
+    invoice_problem = (
         F.when(F.col("dated").isNull(), F.lit("no_invoice"))
         .when(~F.col("dated"), F.lit("no_dated_invoice"))
         .when(~F.col("resolved"), F.lit("no_customer"))
-        .when(F.col("has_product").isNull(), F.lit("no_product"))
-        .when(F.col("has_price").isNull(), F.lit("no_price"))
+    )
+    failing_invoices = (
+        invoice_lines.select("invoice_id")
+        .distinct()
+        .join(invoice_status, "invoice_id", "left")
+        .select("invoice_id", invoice_problem.alias("invoice_reason"))
+        .where(F.col("invoice_reason").isNotNull())
+    )
+    checked = attach_by_key(invoice_lines, "invoice_id", failing_invoices)
+    checked = flag_missing(checked, "product_id", products, "no_product")
+    checked = flag_missing(checked, "price_id", prices, "no_price")
+    reason = F.coalesce(
+        F.col("invoice_reason"),
+        F.when(F.col("no_product"), F.lit("no_product")),
+        F.when(F.col("no_price"), F.lit("no_price")),
     )
     return checked.select(
         "invoice_id", "product_id", "quantity", "price_id", reason.alias("reason")

@@ -23,12 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.config import broadcast_if_small
+from starweave.config import KEY_LIST_BROADCAST_ROWS, broadcast_if_small
 from starweave.functions.calendar import day_key
 from starweave.functions.measures import age_in_years, line_amount
-
-# A list of ids is broadcast only up to this many rows (8 MB of BIGINT keys)
-KEY_LIST_BROADCAST_ROWS = 1_000_000
+from starweave.operators.lookups import missing_keys
 
 FACT_COLUMNS = (
     "customer_id",
@@ -59,7 +57,7 @@ def _lines_of_known_products(invoice_lines: DataFrame, product_ids: DataFrame) -
     if lines.isStreaming:
         return lines.join(known, "product_id", "left_semi")
     lines = lines.where(F.col("product_id").isNotNull())
-    unknown = lines.select("product_id").distinct().join(known, "product_id", "left_anti")
+    unknown = missing_keys(lines, "product_id", known)
     return lines.join(broadcast_if_small(unknown, KEY_LIST_BROADCAST_ROWS), "product_id", "left_anti")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starweave.config import broadcast_if_small
 from starweave.functions.measures import gross_value
+from starweave.operators.lookups import flag_missing
 from starweave.operators.olap import CUBE, ROLLUP, rank_desc, safe_ratio, subtotals, top_ranked
 from starweave.sources.tables import Mart
 
@@ -150,21 +151,16 @@ def revenue_year_over_year(mart: Mart) -> DataFrame:
 def unresolved_sales(mart: Mart) -> DataFrame:
     """Sales rows without a matching customer, product or time row, each with
     the first missing dimension: no_customer, no_product or no_time.  Repeats
-    are kept.  The dimension keys are deduplicated before the lookups, so a
-    repeated dimension row does not repeat a sale."""
-
-    def present(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return df.select(key).distinct().withColumn(flag, F.lit(True))
-
-    checked = (
-        mart.sales.join(present(mart.customers, "customer_id", "has_customer"), "customer_id", "left")
-        .join(present(mart.products, "product_id", "has_product"), "product_id", "left")
-        .join(broadcast_if_small(present(mart.time, "time_id", "has_time")), "time_id", "left")
-    )
+    are kept.  Only the distinct ids that fail are looked up from the sales
+    (see ``starweave.operators.lookups``), so the sales are not shuffled when
+    those lists are small."""
+    checked = flag_missing(mart.sales, "customer_id", mart.customers, "no_customer")
+    checked = flag_missing(checked, "product_id", mart.products, "no_product")
+    checked = flag_missing(checked, "time_id", mart.time, "no_time")
     reason = (
-        F.when(F.col("has_customer").isNull(), F.lit("no_customer"))
-        .when(F.col("has_product").isNull(), F.lit("no_product"))
-        .when(F.col("has_time").isNull(), F.lit("no_time"))
+        F.when(F.col("no_customer"), F.lit("no_customer"))
+        .when(F.col("no_product"), F.lit("no_product"))
+        .when(F.col("no_time"), F.lit("no_time"))
     )
     return checked.select(
         "customer_id", "product_id", "time_id", "quantity", "unit_price", reason.alias("reason")

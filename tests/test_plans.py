@@ -73,3 +73,18 @@ def test_lines_are_not_shuffled_by_product(spark, tables):
     before_scan = text[: text.index(line_scan)]
     nearest_exchange = before_scan.rsplit("Exchange hashpartitioning(", 1)[1]
     assert nearest_exchange.startswith("invoice_id")
+
+
+def test_quarantine_lookups_do_not_shuffle_lines(spark, tables):
+    from starweave.operators import audits
+
+    s = load_sources(spark, tables)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    line_scan = text.index("FileScan parquet [invoice_id#")
+    # between the top of the plan and the four-column line scan: joins only
+    assert "Exchange hashpartitioning" not in text[:line_scan].split("BroadcastExchange")[0]
+    assert text.count("BroadcastHashJoin") >= 3
