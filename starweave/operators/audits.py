@@ -77,11 +77,10 @@ def unresolved_invoice_lines(
 def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Distinct customer ids that no invoice references (undated invoices
     still count as references)."""
-    return (
-        customers.select("customer_id")
-        .join(invoices.select("customer_id"), "customer_id", "left_anti")
-        .distinct()
-    )
+    # invoice customer ids are deduplicated map-side first, so a customer on
+    # many invoices does not concentrate the anti-join
+    referenced = invoices.select("customer_id").distinct()
+    return customers.select("customer_id").join(referenced, "customer_id", "left_anti").distinct()
 
 
 def late_invoices(invoices: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:

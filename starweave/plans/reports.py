@@ -302,7 +302,7 @@ def segment_sizes(dim_customer: DataFrame) -> DataFrame:
 
 
 def unsold_products(products: DataFrame, fact: DataFrame) -> DataFrame:
-    """Product rows whose id occurs in no fact row."""
-    return products.select("product_id", "designation").join(
-        fact.select("product_id"), "product_id", "left_anti"
-    )
+    """Product rows whose id occurs in no fact row.  The fact's product ids
+    are deduplicated map-side first, so a hot product costs one row per task."""
+    sold = fact.select("product_id").distinct()
+    return products.select("product_id", "designation").join(sold, "product_id", "left_anti")
