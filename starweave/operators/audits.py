@@ -104,7 +104,7 @@ def customer_band_changes(
     """Customers whose age band differs between the dimension built from the
     invoices loaded before ``loaded_before`` and the one built from all of
     them.  This is why a refresh recomputes instead of appending."""
-    cutoff = F.lit(loaded_before).cast("timestamp_ntz")
+    cutoff = F.lit(loaded_before.isoformat(sep=" ")).cast("timestamp_ntz")
     before = customer_dimension(customers, invoices.where(F.col("loaded_at") < cutoff))
     after = customer_dimension(customers, invoices)
     b, a = before.alias("b"), after.alias("a")

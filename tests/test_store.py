@@ -13,7 +13,7 @@ from starweave.sources.tables import load_sources
 
 
 def loaded_before_cutoff():
-    return F.col("loaded_at") < F.lit(datetime(2011, 1, 1)).cast("timestamp_ntz")
+    return F.col("loaded_at") < F.lit("2011-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def counts(df):
