@@ -130,6 +130,27 @@ class WarehouseStore:
         version = self.current()
         return {table: self.read_paths(paths) for table, paths in version.paths.items()}
 
+    def replace_table(self, table: str, df: DataFrame) -> str:
+        """Store ``df`` as ``table`` in a new version that keeps every other
+        table of the current one, and publish it; returns the version."""
+        try:
+            current = self.current()
+        except NothingPublished:
+            current = Version("", {}, {})
+        version = self.new_version()
+        paths = {**{t: list(p) for t, p in current.paths.items()}, table: [self.write(df, version, table)]}
+        self.publish(version, paths, self.count_paths(paths, current.path_rows))
+        return version
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Temporary views, one per table of the current version, so that the
+        stored tables can be queried by name with ``spark.sql``."""
+        names = []
+        for table, df in self.read_current().items():
+            df.createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def upsert(
         self,
         version: str,

@@ -115,3 +115,13 @@ def test_upsert_writes_only_changes_and_compacts(spark, scratch):
     got = dict(map(tuple, store.read_upserted("t", "k").collect()))
     assert len(got) == 101 and got[7] == "e" and got[8] == "f" and got[500] == "d"
     assert fourth.rows["t"] == 101
+
+
+def test_replace_table_keeps_the_others_and_views_read_the_current_version(spark, scratch):
+    store = WarehouseStore(spark, scratch)
+    store.replace_table("a", spark.createDataFrame([(1,)], "x int"))
+    store.replace_table("b", spark.createDataFrame([(2,), (3,)], "y int"))
+    store.replace_table("a", spark.createDataFrame([(4,), (5,), (6,)], "x int"))
+    assert store.current().rows == {"a": 3, "b": 2}
+    assert sorted(store.register_views("stored_")) == ["stored_a", "stored_b"]
+    assert spark.sql("SELECT sum(x) FROM stored_a").first()[0] == 15
