@@ -29,26 +29,34 @@ REPORT_YEARS = (2009, 2010)
 
 
 def mart_star(mart: Mart, years: Sequence[int] | None = None) -> DataFrame:
-    """Sales joined to their customer, product and time rows, with ``sale``.
-
+    """Sales joined to their customer, product and time rows, one row per
+    (customer, product, year) with the sales' ``total`` (sum of non-NULL
+    sale values), ``priced`` (their number) and ``rows`` (all sales).
+
+    Sales are summed per customer, product and year before they meet the
+    customer and product tables, so those joins carry one row per
+    combination rather than one per sale; a repeated dimension row still
+    counts the combination's sales twice, exactly as it would each sale.
     ``years`` keeps only the sales of those years; the filter is applied to
-    the broadcast time table, so it prunes sales at the join."""
+    the broadcast time table, so it prunes sales at the first join."""
     time = mart.time.select("time_id", "year")
     if years is not None:
         time = time.where(F.col("year").isin(list(years)))
-    return (
+    per_combination = (
         mart.sales.select("customer_id", "product_id", "time_id", "quantity", "unit_price")
         .join(broadcast_if_small(time), "time_id")
-        .join(mart.customers.select("customer_id", "region"), "customer_id")
-        .join(mart.products.select("product_id", "name", "category"), "product_id")
-        .select(
-            "year",
-            "region",
-            "category",
-            "name",
-            gross_value(F.col("quantity"), F.col("unit_price")).alias("sale"),
+        .groupBy("customer_id", "product_id", "year")
+        .agg(
+            F.sum(gross_value(F.col("quantity"), F.col("unit_price"))).alias("total"),
+            F.count(gross_value(F.col("quantity"), F.col("unit_price"))).alias("priced"),
+            F.count(F.lit(1)).alias("rows"),
         )
     )
+    return (
+        per_combination.join(mart.customers.select("customer_id", "region"), "customer_id")
+        .join(mart.products.select("product_id", "name", "category"), "product_id")
+        .select("year", "region", "category", "name", "total", "priced", "rows")
+    )
 
 
 def _revenue(col: str) -> Column:
@@ -60,7 +68,7 @@ def _average_subtotals(mart: Mart, years: Sequence[int], kind: str) -> DataFrame
     detail = (
         mart_star(mart, years)
         .groupBy(*dims)
-        .agg(F.sum("sale").alias("total"), F.count("sale").alias("sales"))
+        .agg(F.sum("total").alias("total"), F.sum("priced").alias("sales"))
     )
     rolled = subtotals(
         detail, kind, dims, [F.sum("total").alias("total"), F.sum("sales").alias("sales")]
@@ -86,7 +94,7 @@ def avg_sale_cube(mart: Mart, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
 
 
 def _detail_revenue(mart: Mart, dims: Sequence[str]) -> DataFrame:
-    return mart_star(mart).groupBy(*dims).agg(_revenue("sale").alias("revenue"))
+    return mart_star(mart).groupBy(*dims).agg(_revenue("total").alias("revenue"))
 
 
 def yearly_rollup_rank(mart: Mart, k: int = 1) -> DataFrame:
@@ -120,7 +128,7 @@ def revenue_by_region_year(mart: Mart) -> DataFrame:
     return (
         mart_star(mart)
         .groupBy("year", "region")
-        .agg(F.count(F.lit(1)).alias("sales"), _revenue("sale").alias("revenue"))
+        .agg(F.sum("rows").cast("bigint").alias("sales"), _revenue("total").alias("revenue"))
     )
 
 
