@@ -29,33 +29,31 @@ REPORT_YEARS = (2009, 2010)
 
 
 def mart_star(mart: Mart, years: Sequence[int] | None = None) -> DataFrame:
-    """Sales joined to their customer, product and time rows, one row per
-    (customer, product, year) with the sales' ``total`` (sum of non-NULL
-    sale values), ``priced`` (their number) and ``rows`` (all sales).
-
-    Sales are summed per customer, product and year before they meet the
-    customer and product tables, so those joins carry one row per
-    combination rather than one per sale; a repeated dimension row still
-    counts the combination's sales twice, exactly as it would each sale.
-    ``years`` keeps only the sales of those years; the filter is applied to
-    the broadcast time table, so it prunes sales at the first join."""
+    """Sales joined to their customer, product and time rows, summed per
+    (year, region, category, name, product): ``total`` (sum of non-NULL sale
+    values), ``priced`` (their number) and ``rows`` (all combinations).
+
+    Sales meet the time table (broadcast) and the customers first; they are
+    then summed per (product, year, region), a table far smaller than the
+    sales because regions are few, and only those sums meet the products.
+    So the sales are shuffled once, by customer, and a product that carries a
+    large share of the sales reaches the product join as a handful of rows.
+    A repeated dimension row still counts its sales twice.  ``years`` keeps
+    only the sales of those years; the filter is applied to the broadcast time
+    table, so it prunes sales at the first join."""
     time = mart.time.select("time_id", "year")
     if years is not None:
         time = time.where(F.col("year").isin(list(years)))
-    per_combination = (
+    sale = gross_value(F.col("quantity"), F.col("unit_price"))
+    per_product = (
         mart.sales.select("customer_id", "product_id", "time_id", "quantity", "unit_price")
         .join(broadcast_if_small(time), "time_id")
-        .groupBy("customer_id", "product_id", "year")
-        .agg(
-            F.sum(gross_value(F.col("quantity"), F.col("unit_price"))).alias("total"),
-            F.count(gross_value(F.col("quantity"), F.col("unit_price"))).alias("priced"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        .join(mart.customers.select("customer_id", "region"), "customer_id")
+        .groupBy("product_id", "year", "region")
+        .agg(F.sum(sale).alias("total"), F.count(sale).alias("priced"), F.count(F.lit(1)).alias("rows"))
     )
-    return (
-        per_combination.join(mart.customers.select("customer_id", "region"), "customer_id")
-        .join(mart.products.select("product_id", "name", "category"), "product_id")
-        .select("year", "region", "category", "name", "total", "priced", "rows")
+    return per_product.join(mart.products.select("product_id", "name", "category"), "product_id").select(
+        "year", "region", "category", "name", "total", "priced", "rows"
     )
 
 
