@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import hilbert_shards, host_reputation
+from starweave.llm import hilbert_shards, host_reputation, inner_product_search, warc
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -37,3 +37,15 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by the rules, and where none fits by the reputation of its host."""
     pages = read(spark, tables, "pages").select("page_id", "url")
     return host_reputation.judge(pages, host_reputation.DEFAULT_RULES)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = inner_product_search.scaled_vectors(read(spark, tables, "embeddings"))
+    return inner_product_search.top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, read the archives back, and return length, digest and kind of every page."""
+    files = warc.write_archives(read(spark, tables, "pages"))
+    return warc.read_pages(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from starweave.config import fresh_dir
@@ -16,3 +17,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a shared folder, for tasks that read or write files themselves."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):  # as Hadoop prints it
+        uri = uri.replace("file:", "file://", 1)
+    return fs.FileSystem.from_uri(uri)
