@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import hilbert_shards, host_reputation, inner_product_search, warc
+from starweave.llm import hilbert_shards, host_reputation, inner_product_search, similarity_join, warc
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Archive all pages, read the archives back, and return length, digest and kind of every page."""
     files = warc.write_archives(read(spark, tables, "pages"))
     return warc.read_pages(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete")
+
+
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by 90 % common three-word shingles."""
+    return similarity_join.similar_documents(read(spark, tables, "documents"), words=3, percent=90)
