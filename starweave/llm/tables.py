@@ -15,7 +15,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     tasks and values like row numbers cannot change between two uses.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
