@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import hilbert_shards, host_reputation, inner_product_search, similarity_join, warc
+from starweave.llm import hilbert_shards, host_reputation, inner_product_search, packing, similarity_join, token_files, warc
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -54,3 +56,21 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by 90 % common three-word shingles."""
     return similarity_join.similar_documents(read(spark, tables, "documents"), words=3, percent=90)
+
+
+def vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; per piece its place and the digest of its ids."""
+    pieces = packing.document_pieces(read(spark, tables, "documents"), vocabulary(), end_id=2, capacity=1024)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, 1024)
+
+
+def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files, read them back, and return each one's place and the digest of its ids."""
+    files = token_files.write_token_files(read(spark, tables, "documents"), vocabulary(), end_id=0)
+    return token_files.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
