@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import hilbert_shards, host_reputation, inner_product_search, packing, similarity_join, token_files, warc
+from starweave.llm import (
+    hilbert_shards,
+    host_reputation,
+    inner_product_search,
+    language,
+    packing,
+    quality,
+    similarity_join,
+    token_files,
+    warc,
+)
+from starweave.llm.tables import stored
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -74,3 +85,25 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each one's place and the digest of its ids."""
     files = token_files.write_token_files(read(spark, tables, "documents"), vocabulary(), end_id=0)
     return token_files.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out() -> Column:
+    """Documents that no model learns from: a fixed quarter of them by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of them."""
+    described = stored(quality.with_statistics(read(spark, tables, "documents")), "statistics")
+    labels = read(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
+    trees = quality.train(described.filter(~held_out()).join(labels, "doc_id"))
+    scores = quality.scored(described, trees)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Main language of every document, learned from the languages of three quarters of them."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    languages = language.learn_languages(docs.filter(~held_out()))
+    found = language.with_languages(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
