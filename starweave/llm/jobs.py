@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import (
+    decontamination,
     hilbert_shards,
     host_reputation,
     inner_product_search,
@@ -66,7 +67,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by 90 % common three-word shingles."""
-    return similarity_join.similar_documents(read(spark, tables, "documents"), words=3, percent=90)
+    groups = similarity_join.similar_documents(read(spark, tables, "documents"), words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -107,3 +109,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     languages = language.learn_languages(docs.filter(~held_out()))
     found = language.with_languages(docs.select("doc_id", "text"), languages)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of its words found."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(docs, read(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

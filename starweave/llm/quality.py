@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.config import fresh_dir
@@ -149,3 +149,14 @@ def scored(described: DataFrame, trees: FlatTrees) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sent.value.score(rows))], names=["doc_id", "score"])
 
     return described.select("doc_id", "statistics").mapInArrow(score, f"doc_id {described.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def text_score(text: str, trees: FlatTrees, spark: SparkSession) -> Column:
+    """Score of the text column ``text``, for a filter over whole documents."""
+    sent = spark.sparkContext.broadcast(trees)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(sent.value.score(document_statistics(texts)))
+
+    return score(text)

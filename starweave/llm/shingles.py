@@ -21,14 +21,18 @@ LETTER = mix(np.arange(1, 257, dtype=np.uint64))
 LETTER[65:91] = LETTER[97:123]  # A-Z count as a-z
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+BETWEEN_BLANKS = np.ones(256, bool)  # bytes of a word: all but blanks and the controls 9 to 13
+BETWEEN_BLANKS[[9, 10, 11, 12, 13, 32]] = False
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])  # marks separate words too
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = BETWEEN_BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of some texts, and where each text's words begin and end.
 
     ``data`` holds the UTF-8 bytes of all texts and ``bounds`` their borders.  A
-    word is a run without blanks and without the controls 9 to 13.
+    word is a run of bytes that ``in_word`` marks.
     """
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    inside = in_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]

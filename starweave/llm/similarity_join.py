@@ -120,7 +120,7 @@ def described_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Bucket keys are given once for equal sets of a task.
     """
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, high long, low long, {', '.join(f'{p} long' for p in parities)}, keys array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, text_key long, n_shingles long, high long, low long, {', '.join(f'{p} long' for p in parities)}, keys array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -138,11 +138,17 @@ def described_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
             columns = [pa.array(column) for column in np.ascontiguousarray(rows.T).view(np.int64)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], *columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "text_key", "n_shingles", "high", "low", *parities, "keys"],
+                [batch["doc_id"], batch["row_key"], batch["text_key"], *columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "row_key", "text_key", "n_shingles", "high", "low", *parities, "keys"],
             )
 
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(describe, schema)
+    keyed = docs.select("doc_id", "text", row_key().alias("row_key"), F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(describe, schema)
+
+
+def row_key() -> Column:
+    """A number for the doc_id and text of a row, to find it again among the documents."""
+    return F.xxhash64("doc_id", "text")
 
 
 def may_be_similar(percent: int) -> Column:
@@ -201,13 +207,14 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` its doc_id, n_shingles and component_id.
+    """Per row of ``docs`` its doc_id, n_shingles, component_id, row_key and whether it ``leads``.
 
     Two documents are linked when their sets of ``words``-word shingles have at
     least ``percent`` % of their union in common.  component_id is the smallest
     doc_id that links lead to, the row's own included.  A text without words is
     linked with nothing.  A null doc_id names no component but still links others.
-    Rows that repeat a doc_id count as documents of their own.
+    Rows that repeat a doc_id count as documents of their own.  One row of each
+    component leads it; a text without words leads itself.
     """
     rows = stored(described_sets(docs, words, percent).withColumn("row_id", F.monotonically_increasing_id()), "described-sets")
     fields = ["n_shingles", "text_key", *[f"p{i}" for i in range(PARITY_WORDS)]]
@@ -244,9 +251,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     named = sets.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(names, "component").select("high", "low", "component_id")
+    named = named.join(names, "component").select("high", "low", "component", "component_id")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return rows.select("doc_id", "n_shingles", "high", "low").join(named, ["high", "low"], "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    leads = F.coalesce(F.col("row_id") == F.col("component"), F.lit(True))  # a component has the number of its first row
+    placed = rows.select("doc_id", "row_key", "row_id", "n_shingles", "high", "low").join(named, ["high", "low"], "left")
+    return placed.select("doc_id", "n_shingles", own.alias("component_id"), "row_key", leads.alias("leads"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component; a row repeated in full stays once."""
+    leading = similar_documents(docs, words, percent).filter("leads").select(F.col("row_key").alias("_row_key")).distinct()
+    kept = docs.withColumn("_row_key", row_key()).join(leading, "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
