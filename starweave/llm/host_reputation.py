@@ -41,6 +41,7 @@ DEFAULT_RULES = [
 TWO_LABEL_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za", "com.cn"]
 
 PRIOR_PAGES = 4.0  # weight of the parent's blocked share, in pages, where the data show no spread to estimate it from
+LEAST_PRIOR_PAGES = 2.0  # so that a single page never decides
 LARGEST_PRIOR_PAGES = 1000.0
 BLOCK_FROM = 0.5
 BOUND_DEVIATIONS = 1.645  # lower end of a one-sided 95 % interval
@@ -90,7 +91,7 @@ def _prior_pages(groups: DataFrame) -> float:
     if not got["most"]:
         return PRIOR_PAGES
     rho = got["over"] / got["most"]  # 0: children equal their parent; 1: each child is all good or all bad
-    return min(LARGEST_PRIOR_PAGES, max(0.0, 1 / rho - 1)) if rho > 0 else LARGEST_PRIOR_PAGES
+    return min(LARGEST_PRIOR_PAGES, max(LEAST_PRIOR_PAGES, 1 / rho - 1)) if rho > 0 else LARGEST_PRIOR_PAGES
 
 
 def host_bounds(outcomes: DataFrame) -> DataFrame:
@@ -107,18 +108,23 @@ def host_bounds(outcomes: DataFrame) -> DataFrame:
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    all_pages = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    overall = ((all_pages["bad"] or 0) + 0.5) / ((all_pages["n"] or 0) + 1)
 
-    def shrink(children: DataFrame) -> tuple[DataFrame, float]:
+    def shrink(children: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
+        """Share of each child, and ``evidence``: the pages behind it, its parent's up to the prior's weight."""
+        known = parents.select(*on, F.col("share").alias("prior"), F.col("evidence").alias("lent"))
+        children = children.join(known, on) if on else children.crossJoin(known)  # without a key, one row of parents
         pages = _prior_pages(children)
-        share = (F.col("bad") + F.col("prior") * pages) / F.greatest(F.col("n") + pages, F.lit(1e-9))
-        return children.withColumn("share", F.when(F.col("n") + pages > 0, share).otherwise(F.col("prior"))), pages
-
-    suffixes, _ = shrink(suffixes.withColumn("prior", F.lit(overall)))
-    domains, _ = shrink(domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
-    hosts, pages = shrink(hosts.join(domains.select("domain", "suffix", F.col("share").alias("prior")), ["domain", "suffix"]))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + pages + 1))
+        return children.select(
+            *[c for c in children.columns if c not in ("prior", "lent")],
+            ((F.col("bad") + F.col("prior") * pages) / (F.col("n") + pages)).alias("share"),
+            (F.col("n") + F.least("lent", F.lit(pages))).alias("evidence"),
+        )
+
+    top = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("evidence"), ((F.coalesce(F.sum("bad"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("n"), F.lit(0)) + 1)).alias("share"))
+    suffixes = shrink(suffixes, top, [])
+    domains = shrink(domains, suffixes, ["suffix"])
+    hosts = shrink(hosts, domains, ["domain", "suffix"])
+    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("evidence") + 1))
     return hosts.select(
         "host",
         F.col("n").alias("labelled_pages"),
