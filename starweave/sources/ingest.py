@@ -3,19 +3,21 @@
 Each raw table is read with the schema its files carry, and every declared
 column is converted with ``try_cast``.  A row is quarantined when its first
 column (the key) is NULL or when a non-NULL value cannot be held by the
-declared type; every other row is written unchanged, repeats, blanks and
+declared type without change (2.7 is no quantity, and a third decimal no price);
+every other row is written unchanged, repeats, blanks and
 dirty values included.  Quarantined rows are kept as JSON text with the table
 name and the rule they failed, in a table partitioned by source table.
 
-Writes replace whole tables (and, for the quarantine, whole per-table
-partitions), so running the load again after a stop leaves every table
-complete with each row once.
+Writes replace whole tables, and each table's part of the quarantine, so running
+the load again after a stop leaves every table complete with each row once.  A raw
+file without one of the declared columns stops the load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from starweave.sources.schemas import SOURCE_SCHEMAS
 from starweave.sources.tables import table_path
@@ -25,19 +27,31 @@ QUARANTINE_SCHEMA = "raw_row string, failed_rule string, table_name string"
 INGEST_SUMMARY_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
 
 
+def _same_value(source: Column, value: Column, raw_type: DataType, declared: DataType) -> Column:
+    """Whether the declared type holds the raw value itself, not a rounded or cut one."""
+    if raw_type == declared:
+        return F.lit(True)
+    if isinstance(declared, NumericType):
+        exact = "decimal(38,18)"  # text, fractions and whole numbers alike
+        return F.coalesce(source.try_cast(exact) == value.try_cast(exact), F.lit(False))
+    if isinstance(raw_type, StringType):
+        return F.lit(True)  # a date written in another form is still that date
+    return F.coalesce(value.try_cast(raw_type) == source, F.lit(False))
+
+
 def _checked(raw: DataFrame, name: str) -> DataFrame:
     """The declared columns plus ``failed_rule`` (NULL when the row is kept)."""
     schema = SOURCE_SCHEMAS[name]
     converted: list[Column] = []
     rules: list[Column] = []
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"raw {name} has no column {', '.join(missing)}")
     for i, field in enumerate(schema.fields):
-        if field.name in raw.columns:
-            source = F.col(field.name)
-            value = source.try_cast(field.dataType)
-            lost = source.isNotNull() & value.isNull()
-            rules.append(F.when(lost, F.lit(f"type:{field.name}")))
-        else:
-            value = F.lit(None).cast(field.dataType)
+        source = F.col(field.name)
+        value = source.try_cast(field.dataType)
+        changed = source.isNotNull() & (value.isNull() | ~_same_value(source, value, raw.schema[field.name].dataType, field.dataType))
+        rules.append(F.when(changed, F.lit(f"type:{field.name}")))
         if i == 0:
             rules.insert(0, F.when(value.isNull(), F.lit(f"null_key:{field.name}")))
         converted.append(value.alias(field.name))
@@ -63,11 +77,9 @@ def ingest_sources(spark: SparkSession, raw_root: str, source_root: str) -> Data
         ).parquet(target)
         (
             checked.where(F.col("failed_rule").isNotNull())
-            .select("raw_row", "failed_rule", F.lit(name).alias("table_name"))
+            .select("raw_row", "failed_rule")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(quarantine_path)
+            .parquet(f"{quarantine_path}/table_name={name}")
         )
         written = spark.read.parquet(target).count()
         rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).where(F.col("table_name") == name).count()
