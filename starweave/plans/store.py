@@ -16,10 +16,13 @@ refresh adds a folder of new fact rows instead of rewriting the fact.
 
 Keyed tables kept current by ``upsert`` are merged on read: each change
 set is written as a new folder holding only the changed keys' rows, and a
-reader keeps, for every key, the rows of the newest folder that has it
-(``read_upserted``).  A change set therefore costs its own size, not the
+reader keeps, for every key, the rows of the newest folder that has it.  A change set therefore costs its own size, not the
 table's; every ``compact_after`` change sets the folders are merged into one
-so that reads stay cheap.
+so that reads stay cheap.  The manifest records the key of such a table, so every
+reader merges it.
+
+Columns whose names begin with an underscore only lay out the files; readers do
+not see them.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "version string, published_at bigint, table_name string, path string, rows bigint, position int"
+MANIFEST_SCHEMA = "version string, published_at bigint, table_name string, path string, rows bigint, position int, merge_key string"
 COMPACT_AFTER = 16
 SEQUENCE_COLUMN = "_sequence"
 
@@ -46,6 +50,7 @@ class Version:
     name: str
     paths: dict[str, tuple[str, ...]]
     path_rows: dict[str, int]
+    keys: dict[str, str]  # of the tables kept by ``upsert``
 
     @property
     def rows(self) -> dict[str, int]:
@@ -95,24 +100,43 @@ class WarehouseStore:
             for p in ps
         }
 
-    def publish(self, version: str, paths: dict[str, Sequence[str]], path_rows: dict[str, int]) -> None:
+    def publish(
+        self,
+        version: str,
+        paths: dict[str, Sequence[str]],
+        path_rows: dict[str, int],
+        keys: dict[str, str] | None = None,
+    ) -> None:
         """Make ``version`` the current one, atomically for all its tables.
-        ``path_rows`` gives the row count of each folder."""
+        ``path_rows`` gives the row count of each folder, ``keys`` the key of
+        each table whose folders hold changes to the folders before them."""
         now = time.time_ns() // 1000
         entries = [
-            (version, now, table, path, path_rows[path], position)
+            (version, now, table, path, path_rows[path], position, (keys or {}).get(table))
             for table, table_paths in paths.items()
             for position, path in enumerate(table_paths)
         ]
         manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def current(self) -> Version:
-        """The most recently published version."""
+    def manifest(self) -> DataFrame:
+        """All publications so far."""
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception as exc:  # no manifest folder yet
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise NothingPublished(self.root) from exc
+
+    def has_published(self, version: str) -> bool:
+        try:
+            return bool(self.manifest().where(F.col("version") == version).head(1))
+        except NothingPublished:
+            return False
+
+    def current(self) -> Version:
+        """The most recently published version."""
+        manifest = self.manifest()
         latest = manifest.groupBy("version").agg(F.max("published_at").alias("at")).orderBy(
             F.desc("at"), F.desc("version")
         ).limit(1)
@@ -124,22 +148,31 @@ class WarehouseStore:
         for r in rows:
             paths.setdefault(r["table_name"], []).append(r["path"])
             counts[r["path"]] = r["rows"]
-        return Version(rows[0]["version"], {t: tuple(dict.fromkeys(p)) for t, p in paths.items()}, counts)
+        keys = {r["table_name"]: r["merge_key"] for r in rows if r["merge_key"]}
+        return Version(rows[0]["version"], {t: tuple(dict.fromkeys(p)) for t, p in paths.items()}, counts, keys)
 
-    def read_current(self) -> dict[str, DataFrame]:
-        version = self.current()
-        return {table: self.read_paths(paths) for table, paths in version.paths.items()}
+    def current_or_empty(self) -> Version:
+        try:
+            return self.current()
+        except NothingPublished:
+            return Version("", {}, {}, {})
 
-    def replace_table(self, table: str, df: DataFrame) -> str:
+    def read_current(self) -> dict[str, DataFrame]:
+        """The tables of the current version, each with the rows that hold now."""
+        version, tables = self.current(), {}
+        for table, paths in version.paths.items():
+            key = version.keys.get(table)
+            df = self.merge_folders(paths, key) if key else self.read_paths(paths)
+            tables[table] = df.select(*[c for c in df.columns if not c.startswith("_")])
+        return tables
+
+    def replace_table(self, table: str, df: DataFrame, version: str | None = None) -> str:
         """Store ``df`` as ``table`` in a new version that keeps every other
         table of the current one, and publish it; returns the version."""
-        try:
-            current = self.current()
-        except NothingPublished:
-            current = Version("", {}, {})
-        version = self.new_version()
+        current, version = self.current_or_empty(), version or self.new_version()
         paths = {**{t: list(p) for t, p in current.paths.items()}, table: [self.write(df, version, table)]}
-        self.publish(version, paths, self.count_paths(paths, current.path_rows))
+        keys = {t: k for t, k in current.keys.items() if t != table}
+        self.publish(version, paths, self.count_paths(paths, current.path_rows), keys)
         return version
 
     def register_views(self, prefix: str = "") -> list[str]:
@@ -156,8 +189,8 @@ class WarehouseStore:
         version: str,
         table: str,
         changes: DataFrame,
+        key: str,
         compact_after: int = COMPACT_AFTER,
-        key: str | None = None,
     ) -> None:
         """Publish ``version`` in which the rows of the keys present in
         ``changes`` are replaced by the rows of ``changes``.
@@ -165,19 +198,16 @@ class WarehouseStore:
         Only ``changes`` is written.  When the table then spans more than
         ``compact_after`` folders, they are merged (by ``key``) into one.
         Other tables of the current version are carried over unchanged."""
-        try:
-            current = self.current()
-        except NothingPublished:
-            current = Version("", {}, {})
+        current = self.current_or_empty()
         delta = self.table_path(version, table)
         changes.write.mode("overwrite").parquet(delta)
         folders = list(current.paths.get(table, ())) + [delta]
-        if key is not None and len(folders) > compact_after:
+        if len(folders) > compact_after:
             compacted = self.table_path(version, f"{table}.compacted")
             self.merge_folders(folders, key).write.mode("overwrite").parquet(compacted)
             folders = [compacted]
         paths = {**{t: list(p) for t, p in current.paths.items()}, table: folders}
-        self.publish(version, paths, self.count_paths(paths, current.path_rows))
+        self.publish(version, paths, self.count_paths(paths, current.path_rows), {**current.keys, table: key})
 
     def merge_folders(self, folders: Sequence[str], key: str) -> DataFrame:
         """Rows of ``folders`` (oldest first) with, per key, only the rows of
@@ -188,7 +218,3 @@ class WarehouseStore:
             tagged = part if tagged is None else tagged.unionByName(part)
         newest = tagged.groupBy(key).agg(F.max(SEQUENCE_COLUMN).alias(SEQUENCE_COLUMN))
         return tagged.join(newest, [key, SEQUENCE_COLUMN], "left_semi").drop(SEQUENCE_COLUMN)
-
-    def read_upserted(self, table: str, key: str) -> DataFrame:
-        """The current rows of a table maintained by ``upsert``."""
-        return self.merge_folders(self.current().paths[table], key)

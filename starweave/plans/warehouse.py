@@ -13,18 +13,20 @@ invoice can move a customer's age band.
 
 ``apply_invoice_changes`` merges a change set of newly loaded invoices into
 the current version: it updates the bands of the customers those invoices
-name, widens the calendar, and adds only the fact rows not already stored,
-so the result equals a full rebuild.  It keeps two small helper tables with
+name, widens the calendar, takes new products and places from the sources, and
+adds only the fact rows not already stored, so the result equals a full rebuild.  It keeps two small helper tables with
 each version: every invoiced customer's latest invoice date, and the first
 and last invoice dates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.config import broadcast_if_small
 from starweave.functions.calendar import day_key
 from starweave.operators import dimensions, quality
 from starweave.operators.facts import FACT_COLUMNS, sales_fact
@@ -37,10 +39,12 @@ from starweave.sources.tables import Mart, Sources, load_mart, load_sources
 CUSTOMER_LATEST = "customer_latest_invoice"
 # The stored fact is partitioned by the year of its day key, so that merging
 # new rows reads only the years a change set touches.
-FACT_PARTITION = "sale_year"
+FACT_PARTITION = "_sale_year"
 INVOICE_BOUNDS = "invoice_date_bounds"
 HELPER_TABLES = (CUSTOMER_LATEST, INVOICE_BOUNDS)
 
+EXCEPTIONS = "dimension_exceptions"
+
 SUMMARY_SCHEMA = "table_name string, rows bigint"
 REPORT_SUMMARY_SCHEMA = "report_name string, rows bigint"
 
@@ -82,6 +86,21 @@ def _write_fact(store: WarehouseStore, version: str, fact: DataFrame) -> str:
     return store.write(partitioned, version, "fact_sales", [FACT_PARTITION])
 
 
+def _fact_of_stored_dimensions(sources: Sources, dims: dict[str, DataFrame], invoices: DataFrame) -> DataFrame:
+    """The fact rows whose customer, place, product and day all occur in ``dims``.
+
+    Customers and invoices are narrowed to the stored keys before they meet the
+    lines, so the check costs joins of their size only.
+    """
+    customers = sources.customers.join(dims["dim_customer"].select("customer_id"), "customer_id", "left_semi").join(
+        dims["dim_place"].select(F.col("place_id").alias("customer_id")), "customer_id", "left_semi"
+    )
+    dated = invoices.withColumn("_day", day_key(F.col("invoice_date"))).join(
+        dims["dim_calendar"].select(F.col("day_id").alias("_day")), "_day", "left_semi"
+    )
+    return sales_fact(sources.invoice_lines, dated.drop("_day"), customers, sources.prices, dims["dim_product"])
+
+
 def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
     """Build and publish a complete new version; returns (table_name, rows).
 
@@ -89,6 +108,16 @@ def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root:
     sources = _sources(spark, sources)
     store = WarehouseStore(spark, warehouse_root)
     version = store.new_version()
+    paths, dims = _write_dimensions(store, version, sources)
+    fact = _fact_of_stored_dimensions(sources, dims, sources.invoices)
+    paths["fact_sales"] = [_write_fact(store, version, fact)]
+    return _audit_and_publish(store, version, paths)
+
+
+def _write_dimensions(
+    store: WarehouseStore, version: str, sources: Sources
+) -> tuple[dict[str, list[str]], dict[str, DataFrame]]:
+    """Write the four dimensions and the helper tables; returns their folders and the stored tables."""
     paths: dict[str, list[str]] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -97,15 +126,55 @@ def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root:
 
     latest = put(CUSTOMER_LATEST, dimensions.latest_invoice_dates(sources.invoices))
     bounds = put(INVOICE_BOUNDS, dimensions.invoice_date_bounds(sources.invoices))
-    put("dim_customer", dimensions.customer_rows_from_latest(sources.customers, latest))
-    dim_product = put("dim_product", dimensions.product_dimension(sources.products))
-    put("dim_place", dimensions.place_dimension(sources.customers))
-    put("dim_calendar", dimensions.calendar_from_bounds(bounds))
-    # The product check of the fact reads the stored product dimension, which
-    # has exactly the product ids of the products source.
-    fact = sales_fact(sources.invoice_lines, sources.invoices, sources.customers, sources.prices, dim_product)
-    paths["fact_sales"] = [_write_fact(store, version, fact)]
-    return _audit_and_publish(store, version, paths)
+    dims = {
+        "dim_customer": put("dim_customer", dimensions.customer_rows_from_latest(sources.customers, latest)),
+        "dim_product": put("dim_product", dimensions.product_dimension(sources.products)),
+        "dim_place": put("dim_place", dimensions.place_dimension(sources.customers)),
+        "dim_calendar": put("dim_calendar", dimensions.calendar_from_bounds(bounds)),
+    }
+    return paths, dims
+
+
+def store_dimensions(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> None:
+    """Store and publish the four dimensions as they are, duplicated keys included, to validate them."""
+    store = WarehouseStore(spark, warehouse_root)
+    version = store.new_version()
+    paths, _ = _write_dimensions(store, version, _sources(spark, sources))
+    store.publish(version, paths, store.count_paths(paths))
+
+
+REFRESHABLE = ("dim_customer", "dim_product", "dim_place", "dim_calendar", "fact_sales")
+
+
+def refresh_tables(spark: SparkSession, sources: Sources | str, warehouse_root: str, tables: Sequence[str]) -> DataFrame:
+    """Refresh only ``tables`` of the stored warehouse, one after the other.
+
+    A dimension is recomputed from the current sources, and the fact holds the
+    current sales whose keys all occur in the stored dimensions.  Each refreshed
+    table is published at once, the others stay as they are.  A dimension with a
+    duplicated key is not published.  Returns (table_name, rows, refreshed).
+    """
+    unknown = set(tables) - set(REFRESHABLE)
+    if unknown:
+        raise ValueError(f"no such warehouse table: {', '.join(sorted(unknown))}")
+    sources, store = _sources(spark, sources), WarehouseStore(spark, warehouse_root)
+    for table in tables:
+        current, version = store.current(), store.new_version()
+        paths = {t: list(p) for t, p in current.paths.items()}
+        if table == "fact_sales":
+            dims = {t: store.read_paths(p) for t, p in paths.items() if t.startswith("dim_")}
+            paths[table] = [_write_fact(store, version, _fact_of_stored_dimensions(sources, dims, sources.invoices))]
+        else:
+            made = {
+                "dim_customer": lambda: dimensions.customer_dimension(sources.customers, sources.invoices),
+                "dim_product": lambda: dimensions.product_dimension(sources.products),
+                "dim_place": lambda: dimensions.place_dimension(sources.customers),
+                "dim_calendar": lambda: dimensions.calendar_dimension(sources.invoices),
+            }[table]()
+            paths[table] = [store.write(made, version, table)]
+        _audit_and_publish(store, version, paths, current.path_rows)
+    rows = store.current().rows
+    return spark.createDataFrame([(t, rows[t], t in tables) for t in STAR_TABLES], f"{SUMMARY_SCHEMA}, refreshed boolean")
 
 
 def refresh_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
@@ -156,13 +225,16 @@ def apply_invoice_changes(
     )
     put("dim_calendar", dimensions.calendar_from_bounds(bounds))
 
-    candidates = sales_fact(
-        sources.invoice_lines, new_invoices, sources.customers, sources.prices, old["dim_product"]
-    )
+    dims = {
+        "dim_product": put("dim_product", dimensions.product_dimension(sources.products)),
+        "dim_place": put("dim_place", dimensions.place_dimension(sources.customers)),
+        **{t: store.read_paths(paths[t]) for t in ("dim_customer", "dim_calendar")},
+    }
+    candidates = _fact_of_stored_dimensions(sources, dims, new_invoices)
     # Only stored fact rows of the days the change set's invoices fall on can
     # equal a new row.  Their years (a handful, bounded by the calendar span)
-    # select the stored partitions to read; their days (bounded by the
-    # calendar) are broadcast to filter those partitions.
+    # select the stored partitions to read; their days filter
+    # those partitions.
     new_days = new_invoices.where(F.col("invoice_date").isNotNull()).select(
         day_key(F.col("invoice_date")).alias("day_id")
     ).distinct()
@@ -171,7 +243,7 @@ def apply_invoice_changes(
         old["fact_sales"]
         .where(F.col(FACT_PARTITION).isin(years))
         .drop(FACT_PARTITION)
-        .join(broadcast_if_small(new_days), "day_id", "left_semi")
+        .join(new_days, "day_id", "left_semi")
     )
     same_row = [candidates[c].eqNullSafe(stored_same_days[c]) for c in FACT_COLUMNS]
     new_rows = candidates.join(stored_same_days, same_row, "left_anti")
@@ -183,11 +255,8 @@ def apply_invoice_changes(
 
 
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """The tables of the current published version (the fact without its
-    storage partition column)."""
-    tables = WarehouseStore(spark, warehouse_root).read_current()
-    tables["fact_sales"] = tables["fact_sales"].drop(FACT_PARTITION)
-    return tables
+    """The tables of the current published version."""
+    return WarehouseStore(spark, warehouse_root).read_current()
 
 
 def _write_reports(spark: SparkSession, results: dict[str, DataFrame], report_root: str) -> DataFrame:
@@ -243,41 +312,38 @@ def run_dimension_validation(
     spark: SparkSession,
     warehouse_root: str,
     labels: dict[str, str] | None = None,
+    check_nulls: bool = True,
 ) -> DataFrame:
     """Validate the four hierarchies of the current version under their labels.
 
-    Stores, under ``<warehouse>/quality/``:
+    Stores, as tables of the store ``<warehouse>/quality``:
 
-    * ``dimension_exceptions``, partitioned by label.  Each run replaces the
-      partitions of its own labels only, so running again gives the same
-      table and other labels' findings stay;
-    * ``exception_rows/<dimension>``: the flagged rows of each dimension;
+    * ``dimension_exceptions``: the findings of every label.  Each run replaces
+      those of its own labels, also when it finds nothing, and keeps the others;
+    * ``exceptions_<dimension>``: the flagged rows of each dimension;
     * ``hierarchy_profile``: levels, parents, member and NULL counts.
 
     ``labels`` maps a hierarchy name (product, customer, place, calendar) to
-    its label.  Returns the stored findings of the labels of this run.
+    its label; ``check_nulls`` False leaves NULL levels out.  Returns the stored
+    findings of the labels of this run.
     """
-    w = read_warehouse(spark, warehouse_root)
+    dims = read_warehouse(spark, warehouse_root)
     labels = labels or {h.name: h.label for h in quality.HIERARCHIES}
-    quality_root = f"{warehouse_root.rstrip('/')}/quality"
-    exceptions_path = f"{quality_root}/dimension_exceptions"
+    results = WarehouseStore(spark, f"{warehouse_root.rstrip('/')}/quality")
     chosen = [h for h in quality.HIERARCHIES if h.name in labels]
-    found = None
-    for h in chosen:
-        part = quality.validate_hierarchy(w[h.table], h, labels[h.name])
-        found = part if found is None else found.unionByName(part)
-    (
-        found.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("label")
-        .parquet(exceptions_path)
+    found = reduce(
+        DataFrame.unionByName,
+        [quality.validate_hierarchy(dims[h.table], h, labels[h.name], check_nulls) for h in chosen],
     )
-    stored = spark.read.parquet(exceptions_path).where(F.col("label").isin(list(labels.values())))
+    own = F.col("label").isin(list(labels.values()))
+    if EXCEPTIONS in results.current_or_empty().paths:
+        found = found.unionByName(results.read_current()[EXCEPTIONS].where(~own))
+    results.replace_table(EXCEPTIONS, found)
+    stored = results.read_current()[EXCEPTIONS].where(own)
     for h in chosen:
-        quality.exception_rows(w[h.table], stored, h.key, labels[h.name]).write.mode("overwrite").parquet(
-            f"{quality_root}/exception_rows/{h.table}"
-        )
-    quality.profile_hierarchies(w, chosen).write.mode("overwrite").parquet(f"{quality_root}/hierarchy_profile")
+        flagged = quality.exception_rows(dims[h.table], stored, h.key, labels[h.name])
+        results.replace_table(f"exceptions_{h.table}", flagged)
+    results.replace_table("hierarchy_profile", quality.profile_hierarchies(dims, chosen))
     return stored.select(*quality.EXCEPTION_COLUMNS)
 
 

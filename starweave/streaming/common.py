@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starweave.plans.store import NothingPublished, WarehouseStore
-
+from starweave.plans.store import WarehouseStore
 
-def batch_version(batch_id: int) -> str:
-    """Version name of the stored result after micro-batch ``batch_id``;
-    names sort in batch order."""
-    return f"batch-{batch_id:012d}"
 
+def publishing_once(
+    store: WarehouseStore, table: str, publish: Callable[[DataFrame, str], None]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that calls ``publish`` (rows, version) once for each batch of a stream.
 
-def already_published(store: WarehouseStore, batch_id: int) -> bool:
-    """True when batch ``batch_id`` (or a later one) is already published,
-    i.e. the batch is being replayed after a restart."""
-    try:
-        return store.current().name >= batch_version(batch_id)
-    except NothingPublished:
-        return False
+    The version names the stream, its table and the batch, so streams and builds
+    can share one store.  A batch that comes again after a restart is read to its
+    end, which the stream's state needs, but not published again.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        version = f"stream-{stream}-{table}-{batch_id:012d}"
+        if store.has_published(version):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            publish(batch, version)
 
-def publish_table(store: WarehouseStore, batch_id: int, table: str, df: DataFrame) -> None:
-    version = batch_version(batch_id)
-    paths = {table: [store.write(df, version, table)]}
-    store.publish(version, paths, store.count_paths(paths))
+    return handle
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -17,7 +17,7 @@ from starweave.functions.measures import AMOUNT_TYPE
 from starweave.operators.facts import FACT_COLUMNS, resolved_lines
 from starweave.plans.store import WarehouseStore
 from starweave.sources.tables import Sources
-from starweave.streaming.common import already_published, publish_table
+from starweave.streaming.common import publishing_once
 
 DAY_REVENUE_TABLE = "revenue_by_day"
 
@@ -61,8 +61,8 @@ def start_day_revenue_stream(
 
     The running aggregate is small (one row per day); after every batch the
     complete result is published as a new version under ``result_root``, so
-    readers always see one consistent result, and a replayed batch is
-    skipped."""
+    readers always see one consistent result, and a replayed batch is not
+    published again."""
     per_day = (
         distinct_fact_stream(lines_stream, sources)
         .groupBy("day_id")
@@ -70,13 +70,12 @@ def start_day_revenue_stream(
     )
     store = WarehouseStore(lines_stream.sparkSession, result_root)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if not already_published(store, batch_id):
-            publish_table(store, batch_id, DAY_REVENUE_TABLE, batch)
+    def publish(batch: DataFrame, version: str) -> None:
+        store.replace_table(DAY_REVENUE_TABLE, batch, version)
 
     writer = (
         per_day.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(publishing_once(store, DAY_REVENUE_TABLE, publish))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:

@@ -9,11 +9,10 @@
   changed invoices' rows in the stored table.
 
 Both merges go through ``WarehouseStore.upsert``: a batch writes only the
-rows of the keys it changed, and readers resolve every key to its newest rows
-(``read_upserted``), so a batch costs its own size, not the table's; the
+rows of the keys it changed, and readers resolve every key to its newest rows, so a batch costs its own size, not the table's; the
 folders are compacted every few batches.  Each batch publishes the result
-as the version of that batch.  A batch replayed after a restart is skipped when its version is
-already published, so every row is applied once.
+as the version of that batch.  A batch that comes again after a restart is not
+published again, so every row is applied once.
 """
 
 from __future__ import annotations
@@ -24,17 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.operators.dimensions import customer_rows_from_latest, latest_invoice_dates
 from starweave.plans.store import WarehouseStore
-from starweave.streaming.common import already_published, batch_version
+from starweave.streaming.common import publishing_once, read_published
 
 DIM_CUSTOMER = "dim_customer"
 LATEST_INVOICES = "latest_invoices"
 
 
-def _upsert(store: WarehouseStore, table: str, key: str, batch_id: int, changed: DataFrame) -> None:
-    if not already_published(store, batch_id):
-        store.upsert(batch_version(batch_id), table, changed, key=key)
-
-
 def _start(updates: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
@@ -57,11 +51,11 @@ def start_customer_dimension_stream(
     dimension of all invoices received so far."""
     store = WarehouseStore(invoices_stream.sparkSession, result_root)
 
-    def merge(latest: DataFrame, batch_id: int) -> None:
-        changed = customer_rows_from_latest(customers, latest)
-        _upsert(store, DIM_CUSTOMER, "customer_id", batch_id, changed)
+    def merge(latest: DataFrame, version: str) -> None:
+        store.upsert(version, DIM_CUSTOMER, customer_rows_from_latest(customers, latest), "customer_id")
 
-    return _start(latest_invoice_dates(invoices_stream), merge, checkpoint_path, available_now)
+    handler = publishing_once(store, DIM_CUSTOMER, merge)
+    return _start(latest_invoice_dates(invoices_stream), handler, checkpoint_path, available_now)
 
 
 def latest_invoice_versions(invoices_stream: DataFrame) -> DataFrame:
@@ -84,17 +78,18 @@ def start_invoice_upsert_stream(
     """Merge arriving invoice rows by invoice_id into ``latest_invoices``."""
     store = WarehouseStore(invoices_stream.sparkSession, result_root)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        _upsert(store, LATEST_INVOICES, "invoice_id", batch_id, changed)
+    def merge(changed: DataFrame, version: str) -> None:
+        store.upsert(version, LATEST_INVOICES, changed, "invoice_id")
 
-    return _start(latest_invoice_versions(invoices_stream), merge, checkpoint_path, available_now)
+    handler = publishing_once(store, LATEST_INVOICES, merge)
+    return _start(latest_invoice_versions(invoices_stream), handler, checkpoint_path, available_now)
 
 
 def read_customer_dimension(spark, result_root: str) -> DataFrame:
     """The stored customer dimension of a customer dimension stream."""
-    return WarehouseStore(spark, result_root).read_upserted(DIM_CUSTOMER, "customer_id")
+    return read_published(spark, result_root, DIM_CUSTOMER)
 
 
 def read_latest_invoices(spark, result_root: str) -> DataFrame:
     """The stored latest invoice versions of an invoice upsert stream."""
-    return WarehouseStore(spark, result_root).read_upserted(LATEST_INVOICES, "invoice_id")
+    return read_published(spark, result_root, LATEST_INVOICES)

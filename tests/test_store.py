@@ -89,13 +89,79 @@ def counts_report(df):
     return {r.report_name: r.rows for r in df.collect()}
 
 
-def test_validation_run_replaces_its_labels(spark, sources, scratch):
-    warehouse.build_warehouse(spark, sources, scratch)
-    first = sorted(map(tuple, warehouse.run_dimension_validation(spark, scratch).collect()))
-    second = sorted(map(tuple, warehouse.run_dimension_validation(spark, scratch).collect()))
-    assert first == second
-    stored = spark.read.parquet(scratch + "/quality/dimension_exceptions").count()
-    assert stored == len(first)
+def test_validation_run_replaces_its_labels(spark, scratch):
+    # made up: one product name in two subcategories, which a corrected source no longer has
+    bad = golden.sources(spark, products=[(1, "Lait.Frais.A"), (2, "Lait.Frais.B"), (3, "Thon.Frais.")])
+    warehouse.store_dimensions(spark, bad, scratch)
+    first = warehouse.run_dimension_validation(spark, scratch).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(
+        map(tuple, warehouse.run_dimension_validation(spark, scratch).collect()), key=repr
+    )
+    found = {(r.row_key, r.relationship) for r in first if r.label == "test dim prod"}
+    assert {("1", "CHILD OF"), ("2", "CHILD OF")} <= found
+    kept = warehouse.run_dimension_validation(spark, scratch, {"product": "other label"}, check_nulls=False).collect()
+    assert {r.relationship for r in kept} == {"CHILD OF"}
+    warehouse.store_dimensions(spark, golden.sources(spark, products=[(1, "Lait.Frais.A")]), scratch)
+    again = warehouse.run_dimension_validation(spark, scratch).collect()
+    assert not [r for r in again if r.label == "test dim prod"]
+    stored = WarehouseStore(spark, scratch + "/quality").read_current()["dimension_exceptions"]
+    assert {r.label for r in stored.select("label").distinct().collect()} >= {"other label"}
+
+
+def test_validation_works_with_duplicated_keys(spark, scratch):
+    # a made-up second row for customer 1 with another sex
+    bad = golden.sources(spark, customers=golden.CUSTOMERS + [(1, "M", datetime(1980, 6, 15), "x,1,y,z")])
+    warehouse.store_dimensions(spark, bad, scratch)
+    assert warehouse.run_dimension_validation(spark, scratch).count() > 0
+
+
+def test_incremental_refresh_takes_new_products_and_customers(spark, scratch):
+    old = golden.sources(spark)
+    warehouse.build_warehouse(spark, old, scratch)
+    # made up: a new product, a new customer and their invoice
+    new_invoice = [(900, 900, datetime(2011, 5, 5), datetime(2011, 5, 6))]
+    new = golden.sources(
+        spark,
+        customers=golden.CUSTOMERS + [(900, "F", datetime(1970, 1, 1), "r,1,Lyon,France")],
+        products=golden.PRODUCTS + [(900, "Neuf.Cat.Sub")],
+        invoices=golden.INVOICES + new_invoice,
+        invoice_lines=golden.LINES + [(900, 900, 2, golden.PRICES[0][0])],
+    )
+    change = spark.createDataFrame(new_invoice, new.invoices.schema)
+    merged = counts(warehouse.apply_invoice_changes(spark, new, change, scratch))
+    assert merged == counts(warehouse.build_warehouse(spark, new, scratch + "-full"))
+    assert snapshot(spark, scratch) == snapshot(spark, scratch + "-full")
+
+
+def test_refresh_of_single_tables(spark, sources, scratch):
+    warehouse.build_warehouse(spark, sources.with_invoices(sources.invoices.where(loaded_before_cutoff())), scratch)
+    before = counts_of(spark, scratch)
+    done = {r.table_name: (r.rows, r.refreshed) for r in warehouse.refresh_tables(spark, sources, scratch, ["dim_customer", "fact_sales"]).collect()}
+    assert {t for t, (_, refreshed) in done.items() if refreshed} == {"dim_customer", "fact_sales"}
+    assert all(done[t][0] == before[t] for t in ("dim_product", "dim_place", "dim_calendar"))
+    tables = warehouse.read_warehouse(spark, scratch)
+    assert tables["fact_sales"].join(tables["dim_calendar"], "day_id", "left_anti").count() == 0
+    assert done["fact_sales"][0] >= before["fact_sales"]
+    with pytest.raises(ValueError, match="no such warehouse table"):
+        warehouse.refresh_tables(spark, sources, scratch, ["dim_moon"])
+
+
+def test_views_merge_changes_and_hide_layout_columns(spark, scratch):
+    warehouse.build_warehouse(spark, golden.sources(spark), scratch)
+    store = WarehouseStore(spark, scratch)
+    store.upsert("u1", "t", spark.createDataFrame([(1, "old"), (2, "kept")], "k int, v string"), "k")
+    store.upsert("u2", "t", spark.createDataFrame([(1, "new")], "k int, v string"), "k")
+    store.register_views("w_")
+    assert sorted(map(tuple, spark.sql("SELECT * FROM w_t").collect())) == [(1, "new"), (2, "kept")]
+    assert not [c for c in spark.table("w_fact_sales").columns if c.startswith("_")]
+
+
+def test_a_broken_manifest_is_no_empty_store(spark, scratch, tmp_path):
+    (tmp_path / "_published").mkdir()
+    (tmp_path / "_published" / "part.parquet").write_text("not a table")  # made up
+    with pytest.raises(Exception) as caught:
+        WarehouseStore(spark, scratch).current()
+    assert not isinstance(caught.value, NothingPublished)
 
 
 def test_upsert_writes_only_changes_and_compacts(spark, scratch):
@@ -106,13 +172,13 @@ def test_upsert_writes_only_changes_and_compacts(spark, scratch):
     store.upsert("v02", "t", spark.createDataFrame([(7, "b"), (7, "c"), (500, "d")], schema), key="k", compact_after=3)
     second = store.current()
     assert len(second.paths["t"]) == 2 and second.path_rows[second.paths["t"][1]] == 3
-    got = sorted(map(tuple, store.read_upserted("t", "k").collect()))
+    got = sorted(map(tuple, store.read_current()["t"].collect()))
     assert len(got) == 102 and (7, "b") in got and (7, "c") in got and (7, "a") not in got
     store.upsert("v03", "t", spark.createDataFrame([(7, "e")], schema), key="k", compact_after=3)
     store.upsert("v04", "t", spark.createDataFrame([(8, "f")], schema), key="k", compact_after=3)
     fourth = store.current()
     assert len(fourth.paths["t"]) == 1  # four folders exceeded the limit and were merged
-    got = dict(map(tuple, store.read_upserted("t", "k").collect()))
+    got = dict(map(tuple, store.read_current()["t"].collect()))
     assert len(got) == 101 and got[7] == "e" and got[8] == "f" and got[500] == "d"
     assert fourth.rows["t"] == 101
 

@@ -4,10 +4,12 @@ micro-batch; all rows are the made-up ones of ``golden``."""
 
 from datetime import datetime as dt
 from decimal import Decimal as D
-
+from pathlib import Path
 
 import golden
 from starweave.plans.star import build_star
+from starweave.plans.store import WarehouseStore
+from starweave.plans.warehouse import build_warehouse
 from starweave.sources.schemas import SOURCE_SCHEMAS
 from starweave.streaming import facts, upserts, watermarked
 from starweave.streaming.common import read_published, run_to_end
@@ -106,3 +108,38 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     assert got[dt(2010, 1, 20).date()] == (1, D("126"))
     assert dt(2010, 1, 5).date() not in got
     assert dt(2010, 1, 30).date() not in got  # still open when the stream ends
+
+
+def forget_last_commit(checkpoint):
+    """The state after a stop between publishing a batch and committing it."""
+    commits = sorted((p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    commits[-1].with_name(f".{commits[-1].name}.crc").unlink(missing_ok=True)
+
+
+def test_streams_restart_after_a_stop_before_the_commit(spark, scratch):
+    """Three streams and a built warehouse share one store."""
+    sources = golden.sources(spark)
+    build_warehouse(spark, sources, scratch)
+    for name in ("lines", "invoices"):
+        table = "invoice_lines" if name == "lines" else name
+        source = golden.LINES if name == "lines" else golden.INVOICES
+        land(spark, f"{scratch}-{name}", table, source[:3])
+        land(spark, f"{scratch}-{name}", table, source[3:])
+    invoices = lambda: stream(spark, f"{scratch}-invoices", "invoices")
+    lines = lambda: stream(spark, f"{scratch}-lines", "invoice_lines")
+    starts = {
+        "c": lambda at: upserts.start_customer_dimension_stream(invoices(), sources.customers, scratch, at),
+        "i": lambda at: upserts.start_invoice_upsert_stream(invoices(), scratch, at),
+        "d": lambda at: facts.start_day_revenue_stream(lines(), sources, scratch, at),
+    }
+    for name, start in starts.items():
+        run_to_end(start(f"{scratch}-{name}"))
+    before = {t: rows(df) for t, df in WarehouseStore(spark, scratch).read_current().items()}
+    for name, start in starts.items():
+        forget_last_commit(f"{scratch}-{name}")
+        run_to_end(start(f"{scratch}-{name}"))
+    after = {t: rows(df) for t, df in WarehouseStore(spark, scratch).read_current().items()}
+    assert after == before
+    assert after["dim_customer"] == rows(build_star(sources).dim_customer)
+    assert {"fact_sales", "latest_invoices", facts.DAY_REVENUE_TABLE} <= set(after)
