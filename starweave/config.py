@@ -1,55 +1,24 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimensions keyed by calendar day (the calendar, the mart's time table) hold
-# one row per day of the covered span.  They are broadcast only after a
-# bounded count confirms they stay under this many rows.
-DAY_TABLE_BROADCAST_ROWS = 200_000
-
-# Lists of problem keys (ids missing from a dimension, invoices that cannot
-# resolve) are broadcast only up to this many rows, about 8 MB of BIGINT keys.
-KEY_LIST_BROADCAST_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for the intermediate and stored tables of this session.
 
-    The cluster names it with ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a private temporary folder, because there every
-    task runs on this machine.
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) names it.  It
+    must be a folder that the driver and all executors see.
     """
     root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a cluster run needs a shared folder"
-        )
-    local = tempfile.mkdtemp(prefix="starweave-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/starweave/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DAY_TABLE_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; beyond the bound the join falls back to
-    a shuffle join chosen by the planner.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.measures import AMOUNT_TYPE, MICROS_PER_DAY, elapsed_micros, line_amount
 from starweave.operators.dimensions import customer_dimension
 from starweave.operators.facts import FACT_COLUMNS
-from starweave.operators.lookups import attach_by_key, flag_missing
+from starweave.operators.lookups import keys_of
 
 LATE_AFTER_DAYS = 30
 
@@ -24,22 +24,21 @@ LATE_AFTER_DAYS = 30
 UNRESOLVED_REASONS = ("no_invoice", "no_dated_invoice", "no_customer", "no_product", "no_price")
 
 
-def unresolved_invoice_lines(
+def line_reasons(
     invoice_lines: DataFrame,
     invoices: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     prices: DataFrame,
 ) -> DataFrame:
-    """Lines that yield no fact row, repeats kept, with the first reason.
+    """Every line, repeats kept, with the first ``reason`` why it yields no fact
+    row; NULL for a line that yields one.
 
-    Each check works on distinct key values: invoices are reduced to one
-    status per invoice id (any row? any dated row? any dated row with a known
-    customer?), and only the invoice, product and price ids that fail are
-    looked up from the lines (see ``starweave.operators.lookups``), so the
-    lines themselves are not shuffled when those lists are small.
+    The lines are read once and joined to one row per key: each invoice's status
+    (any row? any dated row? any dated row with a known customer?), and the
+    distinct product and price ids.
     """
-    known_customers = customers.select("customer_id").distinct().withColumn("known", F.lit(True))
+    known_customers = keys_of(customers, "customer_id", "known")
     invoice_status = (
         invoices.select("invoice_id", "customer_id", "invoice_date")
         .join(known_customers, "customer_id", "left")
@@ -49,29 +48,25 @@ def unresolved_invoice_lines(
             F.max(F.col("invoice_date").isNotNull() & F.col("known").isNotNull()).alias("resolved"),
         )
     )
-    invoice_problem = (
+    reason = (
         F.when(F.col("dated").isNull(), F.lit("no_invoice"))
         .when(~F.col("dated"), F.lit("no_dated_invoice"))
         .when(~F.col("resolved"), F.lit("no_customer"))
+        .when(F.col("has_product").isNull(), F.lit("no_product"))
+        .when(F.col("has_price").isNull(), F.lit("no_price"))
     )
-    failing_invoices = (
-        invoice_lines.select("invoice_id")
-        .distinct()
+    return (
+        invoice_lines.select("invoice_id", "product_id", "quantity", "price_id")
         .join(invoice_status, "invoice_id", "left")
-        .select("invoice_id", invoice_problem.alias("invoice_reason"))
-        .where(F.col("invoice_reason").isNotNull())
+        .join(keys_of(products, "product_id", "has_product"), "product_id", "left")
+        .join(keys_of(prices, "price_id", "has_price"), "price_id", "left")
+        .select("invoice_id", "product_id", "quantity", "price_id", reason.alias("reason"))
     )
-    checked = attach_by_key(invoice_lines, "invoice_id", failing_invoices)
-    checked = flag_missing(checked, "product_id", products, "no_product")
-    checked = flag_missing(checked, "price_id", prices, "no_price")
-    reason = F.coalesce(
-        F.col("invoice_reason"),
-        F.when(F.col("no_product"), F.lit("no_product")),
-        F.when(F.col("no_price"), F.lit("no_price")),
-    )
-    return checked.select(
-        "invoice_id", "product_id", "quantity", "price_id", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+
+
+def unresolved_invoice_lines(lines_with_reasons: DataFrame) -> DataFrame:
+    """Lines that yield no fact row, from ``line_reasons``."""
+    return lines_with_reasons.where(F.col("reason").isNotNull())
 
 
 def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -83,13 +78,17 @@ def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> Dat
     return customers.select("customer_id").join(referenced, "customer_id", "left_anti").distinct()
 
 
+def is_late(after_days: int = LATE_AFTER_DAYS) -> Column:
+    """Whether an invoices row was loaded more than ``after_days`` days after its date."""
+    delay = elapsed_micros(F.col("invoice_date"), F.col("loaded_at"))
+    return F.coalesce(delay > F.lit(after_days * MICROS_PER_DAY), F.lit(False))
+
+
 def late_invoices(invoices: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Invoice rows loaded more than ``after_days`` days after their date,
     with the delay in (fractional) days."""
     delay = elapsed_micros(F.col("invoice_date"), F.col("loaded_at"))
-    return invoices.where(
-        F.col("invoice_date").isNotNull() & (delay > F.lit(after_days * MICROS_PER_DAY))
-    ).select(
+    return invoices.where(is_late(after_days)).select(
         "invoice_id",
         "customer_id",
         "invoice_date",
@@ -213,7 +212,7 @@ def source_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
-def revenue_reconciliation(invoice_lines: DataFrame, unresolved: DataFrame, all_lines: DataFrame) -> DataFrame:
+def revenue_reconciliation(lines_with_reasons: DataFrame, all_lines: DataFrame) -> DataFrame:
     """(stage, rows, revenue) from the source lines to the distinct fact.
 
     * ``invoice_lines``: every source line (no revenue: a line may have no
@@ -223,8 +222,9 @@ def revenue_reconciliation(invoice_lines: DataFrame, unresolved: DataFrame, all_
     * ``fact_sales``: the distinct tuples, with their amounts;
     * ``collapsed``: what the fact's DISTINCT removes, rows and revenue.
 
-    The last three come from one aggregation of the resolved lines by fact
-    tuple (copies merged map-side), so the fact is never built twice.
+    The first two are counted in one pass over ``line_reasons``.  The last three
+    come from one aggregation of the resolved lines by fact tuple (copies merged
+    map-side), so the lines are read twice in all.
     """
     no_revenue = F.lit(None).cast(AMOUNT_TYPE)
     tuples = all_lines.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("lines"))
@@ -251,11 +251,14 @@ def revenue_reconciliation(invoice_lines: DataFrame, unresolved: DataFrame, all_
         )
     )
 
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"), no_revenue.alias("revenue"))
-
-    return (
-        counted("invoice_lines", invoice_lines)
-        .unionByName(counted("unresolved_lines", unresolved))
-        .unionByName(stages.select("stage", F.col("rows").cast("bigint").alias("rows"), "revenue"))
+    sources = lines_with_reasons.agg(
+        F.count(F.lit(1)).alias("lines"), F.count("reason").alias("unresolved")
+    ).select(
+        F.inline(
+            F.array(
+                row("invoice_lines", F.col("lines"), no_revenue),
+                row("unresolved_lines", F.col("unresolved"), no_revenue),
+            )
+        )
     )
+    return sources.unionByName(stages)

@@ -10,23 +10,22 @@ keeps every combination instead.
 
 Plan: the fact is the widest join of the warehouse.  Columns are pruned to
 what the tuple needs before every join, invoices are joined to customers
-before they meet the lines, and the product check broadcasts the (normally
-empty) list of unknown products, so the line-sized data is shuffled only by
-invoice, by price and for the DISTINCT, which runs on the nine output
-columns with map-side partial aggregation, so repeated tuples are merged
-before they are shuffled.  Adaptive execution splits skewed join partitions
+before they meet the lines, and the lines are read once.  The joins carry no hints: the
+planner broadcasts products and prices while they are small.  The DISTINCT runs
+on the nine output columns with map-side partial aggregation, so repeated tuples
+are merged before they are shuffled.  Adaptive execution splits skewed join partitions
 (hot products, the counter-sales customer).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.config import KEY_LIST_BROADCAST_ROWS, broadcast_if_small
 from starweave.functions.calendar import day_key
 from starweave.functions.measures import age_in_years, line_amount
-from starweave.operators.lookups import missing_keys
 
 FACT_COLUMNS = (
     "customer_id",
@@ -41,43 +40,27 @@ FACT_COLUMNS = (
 )
 
 
-def _lines_of_known_products(invoice_lines: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """The lines whose product exists.
-
-    Rather than shuffling every line by product (where one product may hold
-    a large share of the lines), the product ids of the lines are reduced to
-    their distinct values (merged map-side), the ones missing from
-    ``product_ids`` are found with a join of product-sized data, and that
-    list, normally tiny, is broadcast to drop the lines it names.  A list too
-    large to broadcast falls back to a shuffled anti-join.  A stream cannot be
-    counted ahead, so streamed lines use a plain semi-join.
-    """
-    lines = invoice_lines.select("invoice_id", "product_id", "quantity", "price_id")
-    known = product_ids.select("product_id")
-    if lines.isStreaming:
-        return lines.join(known, "product_id", "left_semi")
-    lines = lines.where(F.col("product_id").isNotNull())
-    unknown = missing_keys(lines, "product_id", known)
-    return lines.join(broadcast_if_small(unknown, KEY_LIST_BROADCAST_ROWS), "product_id", "left_anti")
-
-
 def resolved_lines(
     invoice_lines: DataFrame,
     invoices: DataFrame,
     customers: DataFrame,
     prices: DataFrame,
     product_ids: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every resolved combination of line, dated invoice, customer and price,
     with the fact's nine columns.  ``product_ids`` is any table with a
-    ``product_id`` column listing the existing products."""
-    lines = _lines_of_known_products(invoice_lines, product_ids)
+    ``product_id`` column listing the existing products.  ``keep`` names further
+    columns of the result: price_id, or any of ``invoices``."""
+    lines = invoice_lines.select("invoice_id", "product_id", "quantity", "price_id").join(
+        product_ids.select("product_id"), "product_id", "left_semi"
+    )
     # Invoices meet their customers before the lines arrive: that join
     # shuffles invoice-sized data, and the lines are then shuffled only by
     # product, invoice and price.
     dated_invoices = (
         invoices.where(F.col("invoice_date").isNotNull())
-        .select("invoice_id", "customer_id", "invoice_date")
+        .select("invoice_id", "customer_id", "invoice_date", *[c for c in keep if c != "price_id"])
         .join(customers.select("customer_id", "birth_date"), "customer_id")
     )
     joined = lines.join(dated_invoices, "invoice_id").join(
@@ -93,6 +76,7 @@ def resolved_lines(
         F.col("unit_price"),
         F.col("discount_pct"),
         age_in_years(F.col("birth_date"), F.col("invoice_date")).alias("age"),
+        *keep,
     )
 
 

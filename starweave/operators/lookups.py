@@ -1,37 +1,15 @@
-"""Key lookups that do not shuffle the large table.
-
-Checking a large table's keys against a dimension with a plain join shuffles
-every large-table row by that key, and one hot key (a product on a tenth of
-all lines) then lands in one task.  Here the large table's keys are first
-reduced to their distinct values (merged map-side), compared with the
-dimension (a join of dimension-sized data), and only the keys that fail,
-normally a short list, are broadcast back into the large table.  When that
-list exceeds its bound the lookup falls back to a shuffled join.
-"""
+"""Existence checks of keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.config import KEY_LIST_BROADCAST_ROWS, broadcast_if_small
-
-
-def missing_keys(df: DataFrame, key: str, reference: DataFrame) -> DataFrame:
-    """Distinct values of ``df.key`` that are NULL or absent from
-    ``reference.key``."""
-    return df.select(key).distinct().join(reference.select(key), key, "left_anti")
-
-
-def attach_by_key(df: DataFrame, key: str, lookup: DataFrame, max_rows: int = KEY_LIST_BROADCAST_ROWS) -> DataFrame:
-    """Left-join ``lookup`` (one row per key value, NULL key included) to
-    ``df`` on ``key``, NULLs equal, broadcasting it when it is small."""
-    small = broadcast_if_small(lookup.withColumnRenamed(key, "_lookup_key"), max_rows)
-    return df.join(small, df[key].eqNullSafe(small["_lookup_key"]), "left").drop("_lookup_key")
 
+def keys_of(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Each distinct ``key`` of ``df`` once, with ``flag`` true.
 
-def flag_missing(df: DataFrame, key: str, reference: DataFrame, flag: str) -> DataFrame:
-    """``df`` with boolean ``flag``: true where ``key`` is NULL or absent from
-    ``reference``."""
-    missing = missing_keys(df, key, reference).withColumn(flag, F.lit(True))
-    return attach_by_key(df, key, missing).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    A left join leaves ``flag`` NULL where the key is missing, and never multiplies
+    the rows that are checked.
+    """
+    return df.select(key).distinct().withColumn(flag, F.lit(True))

@@ -14,7 +14,7 @@ Plan: all edges of a hierarchy are checked in one pass.  The dimension is
 unpivoted into (edge, child value, parent value) rows, one aggregate per
 (edge, child value) keeps the values with more than one parent (min <> max,
 with partial aggregation before the shuffle), and one semi-join with that
-list, broadcast after a size check, brings back the offending rows.  No
+list brings back the offending rows.  No
 window partitioned by a level is used, so a level with few values (an age
 band, a sex) never funnels its rows into few tasks.
 """
@@ -26,8 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.config import KEY_LIST_BROADCAST_ROWS, broadcast_if_small
-
 
 @dataclass(frozen=True)
 class Hierarchy:
@@ -80,8 +78,11 @@ def _edge_rows(dim: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     )
 
 
-def validate_hierarchy(dim: DataFrame, hierarchy: Hierarchy, label: str | None = None) -> DataFrame:
-    """Findings of one hierarchy on its dimension, tagged with ``label``."""
+def validate_hierarchy(
+    dim: DataFrame, hierarchy: Hierarchy, label: str | None = None, check_nulls: bool = True
+) -> DataFrame:
+    """Findings of one hierarchy on its dimension, tagged with ``label``.
+    ``check_nulls`` False leaves out the ``NOT NULL`` findings."""
     label = hierarchy.label if label is None else label
     edge_rows = _edge_rows(dim, hierarchy)
     conflicts = (
@@ -91,18 +92,15 @@ def validate_hierarchy(dim: DataFrame, hierarchy: Hierarchy, label: str | None =
         .where(F.col("low") != F.col("high"))
         .select("level", "child")
     )
-    # The conflicting values are a short list (at most one row per child
-    # value): broadcast it, size checked, so rows of a level with few values
-    # (an age band, a sex) are never funnelled into few shuffle tasks.
-    child_of = edge_rows.join(
-        broadcast_if_small(conflicts, KEY_LIST_BROADCAST_ROWS), ["level", "child"], "left_semi"
-    ).select(
+    child_of = edge_rows.join(conflicts, ["level", "child"], "left_semi").select(
         F.lit(label).alias("label"),
         "row_key",
         F.lit("CHILD OF").alias("relationship"),
         "level",
         "parent_level",
     )
+    if not check_nulls:
+        return child_of.distinct()
     null_levels = F.array(
         *[F.when(F.col(level).isNull(), F.lit(level)) for level in hierarchy.levels[1:]]
     )

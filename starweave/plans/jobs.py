@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.config import fresh_dir
-from starweave.operators import approx, audits, quality, segments
+from starweave.operators import approx, audits, quality, segments, studies
 from starweave.operators.facts import resolved_lines
 from starweave.plans import mart as mart_reports
 from starweave.plans import reports, warehouse
@@ -360,9 +360,9 @@ def mart_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_validation_run(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then validate, store and describe its four hierarchies."""
+    """Store the four dimensions, then validate and describe their hierarchies."""
     warehouse_root = fresh_dir(spark, "warehouse")
-    warehouse.build_warehouse(spark, load_sources(spark, root), warehouse_root)
+    warehouse.store_dimensions(spark, root, warehouse_root)
     return warehouse.run_dimension_validation(spark, warehouse_root)
 
 
@@ -377,9 +377,8 @@ def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the invoice lines that cannot enter the fact, with the reason."""
     s = load_sources(spark, root)
     path = fresh_dir(spark, "unresolved-lines")
-    audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices).write.parquet(
-        path
-    )
+    reasons = audits.line_reasons(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
+    audits.unresolved_invoice_lines(reasons).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -392,11 +391,47 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows and revenue at each stage from source lines to the distinct fact."""
     s = load_sources(spark, root)
-    unresolved = audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
+    reasons = audits.line_reasons(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
     lines = resolved_lines(s.invoice_lines, s.invoices, s.customers, s.prices, s.products)
-    return audits.revenue_reconciliation(s.invoice_lines, unresolved, lines)
+    return audits.revenue_reconciliation(reasons, lines)
 
 
 def customer_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     """Size and mean recency, frequency and revenue of each customer segment."""
     return segments.segment_profile(customer_clusters(spark, root))
+
+
+# --- studies -------------------------------------------------------------
+
+def place_revenue_by_country_code(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per country code, beside the revenue its code would have with trimmed country names."""
+    star = _star(spark, root)
+    return studies.place_revenue_by_country_code(star.fact_sales, star.dim_place)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-sale month who buy again in later months, and their revenue."""
+    star = _star(spark, root)
+    return studies.customer_cohort_retention(star.fact_sales, star.dim_calendar)
+
+
+def price_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Price ids whose rows disagree, with the fact rows that only one version yields."""
+    return studies.price_version_conflicts(load_sources(spark, root))
+
+
+def late_invoice_revenue_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the fact revenue that only invoices loaded over thirty days late bring in."""
+    s = load_sources(spark, root)
+    return studies.late_invoice_revenue_impact(s, s.invoices.withColumn("late", audits.is_late()))
+
+
+def customer_band_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each invoiced customer belonged to each age band."""
+    s = load_sources(spark, root)
+    return studies.customer_band_history(s.customers, s.invoices)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence and lift of product pairs on at least one in a thousand invoices."""
+    return studies.products_bought_together(load_sources(spark, root).invoice_lines)

@@ -5,9 +5,8 @@ time row: a repeated dimension row counts its sales twice, and NULL or
 unmatched ids drop out.  A sale's value is quantity x unit price, exact,
 without discount; it is NULL when either is NULL.
 
-The time table has one row per day and is broadcast after a bounded size
-check; customers and products grow with the data and are left to the
-planner (broadcast when their measured size allows, shuffle otherwise).
+The joins carry no hints: the planner broadcasts a table while its measured size
+allows, and shuffles it otherwise.
 Subtotal reports aggregate to the detail grain before ROLLUP / CUBE.
 """
 
@@ -18,9 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.config import broadcast_if_small
 from starweave.functions.measures import gross_value
-from starweave.operators.lookups import flag_missing
+from starweave.operators.lookups import keys_of
 from starweave.operators.olap import CUBE, ROLLUP, rank_desc, safe_ratio, subtotals, top_ranked
 from starweave.sources.tables import Mart
 
@@ -33,13 +31,13 @@ def mart_star(mart: Mart, years: Sequence[int] | None = None) -> DataFrame:
     (year, region, category, name, product): ``total`` (sum of non-NULL sale
     values), ``priced`` (their number) and ``rows`` (all combinations).
 
-    Sales meet the time table (broadcast) and the customers first; they are
+    Sales meet the time table and the customers first; they are
     then summed per (product, year, region), a table far smaller than the
     sales because regions are few, and only those sums meet the products.
     So the sales are shuffled once, by customer, and a product that carries a
     large share of the sales reaches the product join as a handful of rows.
     A repeated dimension row still counts its sales twice.  ``years`` keeps
-    only the sales of those years; the filter is applied to the broadcast time
+    only the sales of those years; the filter is applied to the time
     table, so it prunes sales at the first join."""
     time = mart.time.select("time_id", "year")
     if years is not None:
@@ -47,7 +45,7 @@ def mart_star(mart: Mart, years: Sequence[int] | None = None) -> DataFrame:
     sale = gross_value(F.col("quantity"), F.col("unit_price"))
     per_product = (
         mart.sales.select("customer_id", "product_id", "time_id", "quantity", "unit_price")
-        .join(broadcast_if_small(time), "time_id")
+        .join(time, "time_id")
         .join(mart.customers.select("customer_id", "region"), "customer_id")
         .groupBy("product_id", "year", "region")
         .agg(F.sum(sale).alias("total"), F.count(sale).alias("priced"), F.count(F.lit(1)).alias("rows"))
@@ -157,17 +155,16 @@ def revenue_year_over_year(mart: Mart) -> DataFrame:
 def unresolved_sales(mart: Mart) -> DataFrame:
     """Sales rows without a matching customer, product or time row, each with
     the first missing dimension: no_customer, no_product or no_time.  Repeats
-    are kept.  Only the distinct ids that fail are looked up from the sales
-    (see ``starweave.operators.lookups``), so the sales are not shuffled when
-    those lists are small."""
-    checked = flag_missing(mart.sales, "customer_id", mart.customers, "no_customer")
-    checked = flag_missing(checked, "product_id", mart.products, "no_product")
-    checked = flag_missing(checked, "time_id", mart.time, "no_time")
+    are kept, and the sales are read once."""
     reason = (
-        F.when(F.col("no_customer"), F.lit("no_customer"))
-        .when(F.col("no_product"), F.lit("no_product"))
-        .when(F.col("no_time"), F.lit("no_time"))
+        F.when(F.col("has_customer").isNull(), F.lit("no_customer"))
+        .when(F.col("has_product").isNull(), F.lit("no_product"))
+        .when(F.col("has_time").isNull(), F.lit("no_time"))
+    )
+    return (
+        mart.sales.join(keys_of(mart.customers, "customer_id", "has_customer"), "customer_id", "left")
+        .join(keys_of(mart.products, "product_id", "has_product"), "product_id", "left")
+        .join(keys_of(mart.time, "time_id", "has_time"), "time_id", "left")
+        .select("customer_id", "product_id", "time_id", "quantity", "unit_price", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return checked.select(
-        "customer_id", "product_id", "time_id", "quantity", "unit_price", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())

@@ -549,3 +549,85 @@ UNION ALL SELECT 'fact_sales', count(*), CAST(sum(amount) AS DECIMAL(38,6)) FROM
 UNION ALL SELECT 'collapsed', (SELECT count(*) FROM fact_all) - (SELECT count(*) FROM fact),
     CAST(coalesce((SELECT sum(amount) FROM fact_all), 0) - coalesce((SELECT sum(amount) FROM fact), 0)
          AS DECIMAL(38,6))"""
+
+# --- studies ------------------------------------------------------------------
+
+PLACE_REVENUE_BY_COUNTRY_CODE = _with("fact", "dim_place") + """, pairs AS (
+    SELECT p.country_code, substr(trim(p.country, ' '), 1, 3) AS trimmed_code, f.amount
+    FROM fact f JOIN dim_place p ON f.place_id = p.place_id),
+trimmed AS (SELECT trimmed_code, sum(amount) AS total FROM pairs GROUP BY trimmed_code)
+SELECT p.country_code, p.trimmed_code, CAST(sum(p.amount) AS DECIMAL(38,6)) AS revenue,
+       CAST(max(t.total) AS DECIMAL(38,6)) AS trimmed_revenue
+FROM pairs p JOIN trimmed t ON p.trimmed_code IS NOT DISTINCT FROM t.trimmed_code
+GROUP BY p.country_code, p.trimmed_code"""
+
+CUSTOMER_COHORT_RETENTION = _with("fact", "dim_calendar") + """, active AS (
+    SELECT f.customer_id, c.year * 12 + c.month - 1 AS m, f.amount
+    FROM fact f JOIN dim_calendar c ON f.day_id = c.day_id),
+firsts AS (SELECT customer_id, min(m) AS first FROM active GROUP BY customer_id),
+sizes AS (SELECT first, count(*) AS size FROM firsts GROUP BY first)
+SELECT CAST(make_date(a.first // 12, a.first % 12 + 1, 1) AS DATE) AS cohort_month,
+       CAST(b.m - a.first AS INTEGER) AS months_since, count(DISTINCT b.customer_id) AS customers,
+       s.size AS cohort_size, count(DISTINCT b.customer_id) / s.size AS retention,
+       CAST(sum(b.amount) AS DECIMAL(38,6)) AS revenue
+FROM firsts a JOIN active b ON a.customer_id = b.customer_id JOIN sizes s ON s.first = a.first
+GROUP BY a.first, b.m, s.size"""
+
+_PRICED = """SELECT c.customer_id, l.product_id, l.quantity, p.unit_price, p.discount_pct, l.price_id, i.loaded_at, i.invoice_date,
+           CAST(dayofyear(i.invoice_date) AS VARCHAR) || '-' || CAST(year(i.invoice_date) AS VARCHAR) AS day_id,
+           CAST(l.quantity * p.unit_price * (1 - p.discount_pct * 0.01) AS DECIMAL(38,6)) AS amount,
+           CAST((epoch_us(i.invoice_date) - epoch_us(c.birth_date)) // 31557600000000 AS INTEGER) AS age
+    FROM invoice_lines l
+    JOIN invoices i ON l.invoice_id = i.invoice_id AND i.invoice_date IS NOT NULL
+    JOIN customers c ON c.customer_id = i.customer_id
+    JOIN prices p ON p.price_id = l.price_id
+    WHERE l.product_id IN (SELECT product_id FROM products)"""
+
+PRICE_VERSION_CONFLICTS = f"""WITH priced AS ({_PRICED}),
+versions AS (SELECT DISTINCT price_id, unit_price, discount_pct FROM prices WHERE price_id IS NOT NULL),
+repeated AS (SELECT price_id, count(*) AS versions FROM versions GROUP BY price_id HAVING count(*) > 1),
+single AS (
+    SELECT unit_price, discount_pct, min(price_id) AS price_id
+    FROM priced GROUP BY customer_id, product_id, day_id, quantity, unit_price, discount_pct, age
+    HAVING count(DISTINCT price_id) = 1)
+SELECT v.price_id, v.unit_price, v.discount_pct, r.versions, count(s.price_id) AS added_rows
+FROM versions v JOIN repeated r ON v.price_id = r.price_id
+LEFT JOIN single s ON s.price_id = v.price_id AND s.unit_price IS NOT DISTINCT FROM v.unit_price
+    AND s.discount_pct IS NOT DISTINCT FROM v.discount_pct
+GROUP BY v.price_id, v.unit_price, v.discount_pct, r.versions"""
+
+LATE_INVOICE_REVENUE_IMPACT = f"""WITH priced AS ({_PRICED}),
+rows_of AS (
+    SELECT day_id, amount, bool_and(epoch_us(loaded_at) - epoch_us(invoice_date) > 2592000000000) AS late
+    FROM priced GROUP BY customer_id, product_id, day_id, quantity, unit_price, discount_pct, age, amount)
+SELECT CAST(split_part(day_id, '-', 2) AS INTEGER) AS year,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN NOT late THEN amount END), 0) AS DECIMAL(38,6)) AS on_time_revenue,
+       CAST(coalesce(sum(amount), 0) - coalesce(sum(CASE WHEN NOT late THEN amount END), 0) AS DECIMAL(38,6)) AS late_revenue,
+       count(CASE WHEN late THEN 1 END) AS late_rows
+FROM rows_of GROUP BY 1"""
+
+CUSTOMER_BAND_HISTORY = """WITH people AS (
+    SELECT DISTINCT customer_id, sex, birth_date FROM customers
+    WHERE customer_id IN (SELECT customer_id FROM invoices WHERE customer_id IS NOT NULL)),
+aged AS (
+    SELECT p.customer_id, p.sex, p.birth_date, i.invoice_date,
+           CAST((epoch_us(i.invoice_date) - epoch_us(p.birth_date)) // 31557600000000 AS INTEGER) AS age
+    FROM people p LEFT JOIN invoices i ON i.customer_id = p.customer_id AND i.invoice_date IS NOT NULL),
+banded AS (
+    SELECT customer_id, sex, birth_date,
+           CASE WHEN age < 30 THEN '<30 ans' WHEN age <= 45 THEN '30-45 ans'
+                WHEN age <= 60 THEN '46-60 ans' ELSE '>60 ans' END AS age_band, min(invoice_date) AS valid_from
+    FROM aged GROUP BY 1, 2, 3, 4)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_id, sex, birth_date ORDER BY valid_from) AS valid_to FROM banded"""
+
+PRODUCTS_BOUGHT_TOGETHER = """WITH items AS (SELECT DISTINCT invoice_id, product_id FROM invoice_lines),
+n AS (SELECT count(DISTINCT invoice_id) AS n FROM items),
+single AS (SELECT product_id, count(*) AS c FROM items GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS baskets
+    FROM items a JOIN items b ON a.invoice_id = b.invoice_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT p.product_id, p.other_product_id, p.baskets, p.baskets / s.c AS confidence,
+       (p.baskets / s.c) / (o.c / n.n) AS lift
+FROM pairs p JOIN single s ON s.product_id = p.product_id JOIN single o ON o.product_id = p.other_product_id, n
+WHERE 1000 * p.baskets >= n.n"""

@@ -5,8 +5,7 @@ Every report first aggregates the fact on the key of the dimension it needs
 shuffle, and only then joins the dimension.  A hot product or customer is
 merged map-side into one partial row per task, and the dimension join handles
 one row per key instead of one per sale.  Calendar attributes come from
-joining the calendar, which has one row per day and is broadcast after a
-bounded size check.
+joining the calendar, which has one row per day.
 
 All revenues are exact decimal sums of the fact's amount: NULL amounts are
 skipped and a group whose amounts are all NULL has revenue NULL.
@@ -17,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.config import broadcast_if_small
 from starweave.functions.calendar import date_of
 from starweave.functions.measures import AMOUNT_TYPE, gross_value
 from starweave.operators.olap import ROLLUP, CUBE, rank_desc, safe_ratio, subtotals, top_ranked
@@ -35,7 +33,7 @@ def _by_day(fact: DataFrame) -> DataFrame:
 
 
 def _days(dim_calendar: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(dim_calendar.select("day_id", *cols))
+    return dim_calendar.select("day_id", *cols)
 
 
 def _by_product(fact: DataFrame) -> DataFrame:
@@ -245,8 +243,8 @@ def revenue_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
 def customer_purchase_summary(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Per customer: fact rows, total quantity, revenue, first and last sale day.
 
-    The calendar (one row per day) is broadcast into the fact scan, so the
-    fact is shuffled once, by customer."""
+    The calendar has one row per day, so the planner broadcasts it and the fact
+    is shuffled once, by customer."""
     days = _days(dim_calendar, "year", "day_of_year").select(
         "day_id", date_of(F.col("year"), F.col("day_of_year")).alias("day")
     )

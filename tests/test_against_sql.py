@@ -16,7 +16,7 @@ NAMES = sorted(
 )
 # Jobs that start by publishing a warehouse: the odd tables repeat customer
 # keys in the customer dimension, so publication must be refused there.
-BUILDS_FIRST = {"warehouse_build", "warehouse_report_run", "dimension_validation_run"}
+BUILDS_FIRST = {"warehouse_build", "warehouse_report_run"}
 
 
 def test_every_sql_backed_job_is_covered():

@@ -1,22 +1,4 @@
-from starweave.config import broadcast_if_small, fresh_dir, work_root
-
-
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_under_the_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in plan(hinted)
-        too_big = big.join(broadcast_if_small(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in plan(too_big)
-        assert hinted.count() == too_big.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+from starweave.config import fresh_dir, work_root
 
 
 def test_fresh_dirs_live_under_the_checkpoint_folder(spark):
