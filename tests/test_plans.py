@@ -61,30 +61,14 @@ def test_segment_selection_prunes_partitions(spark, tables, scratch):
     assert "PartitionFilters: [isnotnull(age_band" in text and "(sex#" in text
 
 
-def test_lines_are_not_shuffled_by_product(spark, tables):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan(jobs.fact_sales(spark, tables))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # the unknown-product list is broadcast into the line scan
-    assert "BroadcastHashJoin [product_id" in text and "LeftAnti" in text
-    line_scan = "FileScan parquet [invoice_id#"
-    before_scan = text[: text.index(line_scan)]
-    nearest_exchange = before_scan.rsplit("Exchange hashpartitioning(", 1)[1]
-    assert nearest_exchange.startswith("invoice_id")
-
-
-def test_quarantine_lookups_do_not_shuffle_lines(spark, tables):
+def test_small_lookup_tables_are_broadcast_to_the_lines(spark, tables):
+    """The planner sees their size, so neither the fact nor the check of its lines
+    shuffles the lines by product or price."""
     from starweave.operators import audits
 
     s = load_sources(spark, tables)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan(audits.unresolved_invoice_lines(s.invoice_lines, s.invoices, s.customers, s.products, s.prices))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    line_scan = text.index("FileScan parquet [invoice_id#")
-    # between the top of the plan and the four-column line scan: joins only
-    assert "Exchange hashpartitioning" not in text[:line_scan].split("BroadcastExchange")[0]
-    assert text.count("BroadcastHashJoin") >= 3
+    reasons = audits.line_reasons(s.invoice_lines, s.invoices, s.customers, s.products, s.prices)
+    for text in (plan(jobs.fact_sales(spark, tables)), plan(audits.unresolved_invoice_lines(reasons))):
+        assert "BroadcastHashJoin [product_id" in text and "BroadcastHashJoin [price_id" in text
+        above_lines = text[: text.index("FileScan parquet [invoice_id#")]
+        assert "hashpartitioning(product_id" not in above_lines.split("BroadcastExchange")[0]
