@@ -169,12 +169,18 @@ class WarehouseStore:
     def replace_table(self, table: str, df: DataFrame, version: str | None = None) -> str:
         """Store ``df`` as ``table`` in a new version that keeps every other
         table of the current one, and publish it; returns the version."""
-        current, version = self.current_or_empty(), version or self.new_version()
-        paths = {**{t: list(p) for t, p in current.paths.items()}, table: [self.write(df, version, table)]}
-        keys = {t: k for t, k in current.keys.items() if t != table}
-        self.publish(version, paths, self.count_paths(paths, current.path_rows), keys)
+        version = version or self.new_version()
+        self.replace_folders(version, {table: [self.write(df, version, table)]})
         return version
 
+    def replace_folders(self, version: str, folders: dict[str, Sequence[str]]) -> None:
+        """Publish ``version`` with these folders of some tables and every other
+        table as in the current version."""
+        current = self.current_or_empty()
+        paths = {**{t: list(p) for t, p in current.paths.items()}, **folders}
+        keys = {t: k for t, k in current.keys.items() if t not in folders}
+        self.publish(version, paths, self.count_paths(paths, current.path_rows), keys)
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Temporary views, one per table of the current version, so that the
         stored tables can be queried by name with ``spark.sql``."""

@@ -81,9 +81,18 @@ def _sale_year(day_id) -> F.Column:
     return F.substring_index(day_id, "-", -1).cast("int")
 
 
+def with_sale_year(fact: DataFrame) -> DataFrame:
+    """``fact`` with the year by which its files are laid out."""
+    return fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id")))
+
+
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fact rows of ``rows`` that equal no row of ``stored``."""
+    return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS], "left_anti")
+
+
 def _write_fact(store: WarehouseStore, version: str, fact: DataFrame) -> str:
-    partitioned = fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id")))
-    return store.write(partitioned, version, "fact_sales", [FACT_PARTITION])
+    return store.write(with_sale_year(fact), version, "fact_sales", [FACT_PARTITION])
 
 
 def _fact_of_stored_dimensions(sources: Sources, dims: dict[str, DataFrame], invoices: DataFrame) -> DataFrame:
@@ -245,9 +254,7 @@ def apply_invoice_changes(
         .drop(FACT_PARTITION)
         .join(new_days, "day_id", "left_semi")
     )
-    same_row = [candidates[c].eqNullSafe(stored_same_days[c]) for c in FACT_COLUMNS]
-    new_rows = candidates.join(stored_same_days, same_row, "left_anti")
-    delta_path = _write_fact(store, version, new_rows)
+    delta_path = _write_fact(store, version, not_stored(candidates, stored_same_days))
     # an empty partitioned write leaves no files, hence the explicit schema
     if spark.read.schema(old["fact_sales"].schema).parquet(delta_path).limit(1).count() > 0:
         paths["fact_sales"] = list(current.paths["fact_sales"]) + [delta_path]

@@ -1,10 +1,10 @@
 """The sales fact and daily revenue kept current while invoice lines arrive.
 
-Each micro-batch of lines is resolved against the static invoices,
-customers, prices and products exactly as the batch fact does, then passed
-through a streaming DISTINCT on the nine fact columns.  The DISTINCT's state
-remembers every tuple already emitted, so a line whose tuple is stored adds
-nothing, whatever the arrival order or batching.
+Each micro-batch of lines is resolved against the static invoices, customers,
+prices and products exactly as the batch fact does.  Its distinct rows are compared
+with the stored fact of the years they fall in, and only new ones are added.  So a
+line whose row is stored adds nothing, whatever the arrival order or batching, and
+the stream keeps no state of its own that would grow with the fact.
 """
 
 from __future__ import annotations
@@ -14,40 +14,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starweave.functions.measures import AMOUNT_TYPE
-from starweave.operators.facts import FACT_COLUMNS, resolved_lines
-from starweave.plans.store import WarehouseStore
+from starweave.operators.facts import sales_fact
+from starweave.plans.store import COMPACT_AFTER, WarehouseStore
+from starweave.plans.warehouse import FACT_PARTITION, not_stored, with_sale_year
 from starweave.sources.tables import Sources
 from starweave.streaming.common import publishing_once
 
+FACT_TABLE = "fact_sales"
 DAY_REVENUE_TABLE = "revenue_by_day"
 
 
-def distinct_fact_stream(lines_stream: DataFrame, sources: Sources) -> DataFrame:
-    """Streaming DataFrame of new distinct fact tuples."""
-    rows = resolved_lines(
-        lines_stream, sources.invoices, sources.customers, sources.prices, sources.products
-    )
-    return rows.dropDuplicates(list(FACT_COLUMNS))
+def _add_to_fact(store: WarehouseStore, version: str, lines: DataFrame, sources: Sources) -> tuple[list[str], DataFrame | None]:
+    """Write the fact rows that ``lines`` add; returns the fact's folders and the new rows, None if there are none."""
+    folders = list(store.current_or_empty().paths.get(FACT_TABLE, ()))
+    rows = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products)
+    rows = with_sale_year(rows).persist()
+    if folders:
+        years = [r[0] for r in rows.select(FACT_PARTITION).distinct().collect()]  # bounded by the calendar
+        rows_to_add = not_stored(rows, store.read_paths(folders).where(F.col(FACT_PARTITION).isin(years)))
+    else:
+        rows_to_add = rows
+    added = store.write(rows_to_add, version, FACT_TABLE, [FACT_PARTITION])
+    rows.unpersist()
+    new = store.spark.read.schema(rows.schema).parquet(added)  # an empty partitioned write leaves no files
+    if not new.head(1):
+        return folders, None
+    folders.append(added)
+    if len(folders) > COMPACT_AFTER:
+        folders = [store.write(store.read_paths(folders), version, f"{FACT_TABLE}.compacted", [FACT_PARTITION])]
+    return folders, new
+
+
+def _start(lines_stream: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = lines_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_fact_stream(
     lines_stream: DataFrame,
     sources: Sources,
-    output_path: str,
+    result_root: str,
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each new distinct fact tuple once to the Parquet table at
-    ``output_path``.  The file sink commits each batch exactly once."""
-    writer = (
-        distinct_fact_stream(lines_stream, sources)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(output_path)
+    """Add each new distinct fact row once to ``fact_sales`` under ``result_root``,
+    which may be a built warehouse."""
+    store = WarehouseStore(lines_stream.sparkSession, result_root)
+
+    def merge(lines: DataFrame, version: str) -> None:
+        folders, _ = _add_to_fact(store, version, lines, sources)
+        if folders:
+            store.replace_folders(version, {FACT_TABLE: folders})
+
+    return _start(lines_stream, publishing_once(store, FACT_TABLE, merge), checkpoint_path, available_now)
 
 
 def start_day_revenue_stream(
@@ -57,27 +78,23 @@ def start_day_revenue_stream(
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep (day_id, fact_rows, revenue) of the distinct fact tuples current.
-
-    The running aggregate is small (one row per day); after every batch the
-    complete result is published as a new version under ``result_root``, so
-    readers always see one consistent result, and a replayed batch is not
-    published again."""
-    per_day = (
-        distinct_fact_stream(lines_stream, sources)
-        .groupBy("day_id")
-        .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("amount").cast(AMOUNT_TYPE).alias("revenue"))
-    )
+    """Keep (day_id, fact_rows, revenue) of the distinct fact rows current.
+
+    The days get what each batch adds to the fact, and both tables are published
+    together, so readers always see one consistent result.  Needs a ``result_root``
+    whose fact no other job writes."""
     store = WarehouseStore(lines_stream.sparkSession, result_root)
 
-    def publish(batch: DataFrame, version: str) -> None:
-        store.replace_table(DAY_REVENUE_TABLE, batch, version)
+    def merge(lines: DataFrame, version: str) -> None:
+        folders, new = _add_to_fact(store, version, lines, sources)
+        if new is None:
+            return
+        days = new.groupBy("day_id").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("amount").alias("revenue"))
+        if DAY_REVENUE_TABLE in store.current_or_empty().paths:
+            days = days.unionByName(store.read_current()[DAY_REVENUE_TABLE])
+        days = days.groupBy("day_id").agg(
+            F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue")
+        )
+        store.replace_folders(version, {FACT_TABLE: folders, DAY_REVENUE_TABLE: [store.write(days, version, DAY_REVENUE_TABLE)]})
 
-    writer = (
-        per_day.writeStream.outputMode("complete")
-        .foreachBatch(publishing_once(store, DAY_REVENUE_TABLE, publish))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(lines_stream, publishing_once(store, DAY_REVENUE_TABLE, merge), checkpoint_path, available_now)

@@ -37,7 +37,7 @@ def test_fact_stream_collapses_across_batches_and_resumes(spark, scratch):
     land(spark, landing, "invoice_lines", lines[4:] + lines[:1])
     run_to_end(facts.start_fact_stream(stream(spark, landing, "invoice_lines"), sources, out, ckpt))
     expected = build_star(sources).fact_sales
-    got = spark.read.parquet(out)
+    got = read_published(spark, out, facts.FACT_TABLE)
     assert got.count() == 6
     assert rows(got) == rows(expected)
 
@@ -131,7 +131,7 @@ def test_streams_restart_after_a_stop_before_the_commit(spark, scratch):
     starts = {
         "c": lambda at: upserts.start_customer_dimension_stream(invoices(), sources.customers, scratch, at),
         "i": lambda at: upserts.start_invoice_upsert_stream(invoices(), scratch, at),
-        "d": lambda at: facts.start_day_revenue_stream(lines(), sources, scratch, at),
+        "f": lambda at: facts.start_fact_stream(lines(), sources, scratch, at),
     }
     for name, start in starts.items():
         run_to_end(start(f"{scratch}-{name}"))
@@ -142,4 +142,21 @@ def test_streams_restart_after_a_stop_before_the_commit(spark, scratch):
     after = {t: rows(df) for t, df in WarehouseStore(spark, scratch).read_current().items()}
     assert after == before
     assert after["dim_customer"] == rows(build_star(sources).dim_customer)
-    assert {"fact_sales", "latest_invoices", facts.DAY_REVENUE_TABLE} <= set(after)
+    assert after["fact_sales"] == rows(build_star(sources).fact_sales)  # the stream brought the lines again
+    assert "latest_invoices" in after
+
+
+def test_day_revenue_restarts_after_a_stop_before_the_commit(spark, scratch):
+    sources = golden.sources(spark)
+    for part in (golden.LINES[:3], golden.LINES[2:]):
+        land(spark, f"{scratch}-lines", "invoice_lines", part)
+
+    def run():
+        lines = stream(spark, f"{scratch}-lines", "invoice_lines")
+        run_to_end(facts.start_day_revenue_stream(lines, sources, scratch, f"{scratch}-c"))
+        return rows(read_published(spark, scratch, facts.DAY_REVENUE_TABLE))
+
+    first = run()
+    forget_last_commit(f"{scratch}-c")
+    assert run() == first
+    assert sum(r[1] for r in first) == build_star(sources).fact_sales.count()
