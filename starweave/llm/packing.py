@@ -2,7 +2,8 @@
 
 Each document goes where the sum, over all gaps, of the squared number of open
 sequences with that gap becomes smallest.  That keeps sequences of every gap at
-hand, so later documents find one they fill exactly.
+hand, so later documents find one they fill exactly.  Long documents come first,
+and a new sequence is opened only when no open one has room.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.tables import stored
-from starweave.llm.token_ids import TextEncoder
+from starweave.llm.token_ids import worker_encoder
 
 BLOCK_PIECES = 16_384  # pieces packed by one task; the sequences it leaves open are packed again together
-PASSES = 4
+NO_ROOM = 1 << 60
 CLOSED_GAP = 4  # a sequence with at most this many free places is not opened again
 
 
@@ -33,13 +34,13 @@ def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
-                for doc, ids in enumerate(encoder.encode(part["text"].fill_null("").to_pylist())):
-                    ids += end
+                for doc, ids in enumerate(encoder.encode(part["text"])):
+                    ids = ids.tobytes() + end
                     total = len(ids) // 4
                     ends = range(total % capacity or capacity, total + 1, capacity)
                     rows += [(doc, i, max(0, e - capacity), e, ids[4 * max(0, e - capacity) : 4 * e]) for i, e in enumerate(ends)]
@@ -65,11 +66,11 @@ def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np
     for i, length in enumerate(lengths.tolist()):
         own = open_with[length:]
         # Taking a sequence of gap g changes the sum by 1 - 2 n(g), and by 1 + 2 n(g - length) if places are left.
-        change = np.where(own > 0, 2 * (open_with[: capacity - length] - own) + 2, 1 << 60)
+        change = np.where(own > 0, 2 * (open_with[: capacity - length] - own) + 2, NO_ROOM)
         if own[0]:
             change[0] = 1 - 2 * own[0]
         best = int(change.argmin())
-        if change[best] < 2 * open_with[capacity - length] + 1:
+        if change[best] < NO_ROOM:
             gap = best + length
             open_with[gap] -= 1
             chosen = waiting[gap].pop()
@@ -84,29 +85,15 @@ def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np
     return sequence, offset, np.array(gaps, np.int64)
 
 
-def pack_block(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``place_by_squares``, for one block: longest first, then what lies in open sequences again."""
-    sequence, offset, gap = (np.zeros(len(lengths), np.int64) for _ in range(3))
-    left, used = np.argsort(-lengths, kind="stable"), 0
-    for _ in range(PASSES):
-        if not len(left):
-            break
-        own, at, gaps = place_by_squares(lengths[left], capacity)
-        sequence[left], offset[left], gap[left] = own + used, at, gaps[own]
-        used += len(gaps)
-        left = left[gaps[own] > CLOSED_GAP]
-    return sequence, offset, gap
-
-
 def block_packer(capacity: int, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Packs the pieces (id, length) of a block; ``turn`` keeps its sequence ids apart from those of other turns."""
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        sequence, offset, gap = pack_block(group["length"].to_numpy(), capacity)
+        group = group.sort_values(["length", "id"], ascending=[False, True])
+        sequence, offset, gaps = place_by_squares(group["length"].to_numpy(), capacity)
         # The smallest piece id of a sequence names it: no other sequence of this turn has that piece.
         first = group.groupby(sequence)["id"].transform("min")
-        return group.assign(sequence_id=first * 4 + turn, offset=offset, gap=gap)[["id", "length", "sequence_id", "offset", "gap"]]
+        return group.assign(sequence_id=first * 4 + turn, offset=offset, gap=gaps[sequence])[["id", "length", "sequence_id", "offset", "gap"]]
 
     return packed
 
@@ -125,7 +112,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     for turn in (1, 2):
         blocks = max(1, -(-left.count() // BLOCK_PIECES))
-
         block = F.pmod(F.xxhash64("id"), F.lit(blocks))
         packed = left.groupBy(block.alias("block")).applyInPandas(
             block_packer(capacity, turn), "id long, length long, sequence_id long, offset long, gap long"

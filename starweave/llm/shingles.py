@@ -40,11 +40,15 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = BETW
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    lengths = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    return run_hashes(np.where(inside, LETTER[data], np.uint64(0)), starts), np.searchsorted(starts, bounds)
+
+
+def run_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of every run of ``letters`` from one of ``starts`` to the next; zeros at its end do not count."""
+    lengths = np.diff(np.append(starts, len(letters)))
+    place = np.arange(starts[0], len(letters)) - np.repeat(starts, lengths)
     powers = np.multiply.accumulate(np.full(lengths.max(), STEP))
-    letters = np.where(inside[starts[0] :], LETTER[data[starts[0] :]] * powers[place], np.uint64(0))
-    return mix(np.add.reduceat(letters, starts - starts[0])), np.searchsorted(starts, bounds)
+    return mix(np.add.reduceat(letters[starts[0] :] * powers[place], starts - starts[0]))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starweave.config import fresh_dir
 from starweave.llm.tables import open_folder, stored
-from starweave.llm.token_ids import TextEncoder
+from starweave.llm.token_ids import worker_encoder
 
 BATCH_SEQUENCES = 256
 FILES = "part int, tokens_file string, documents_file string, tokens long"
@@ -90,16 +90,16 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, length: int
         writer = index = None
         for batch in batches:
             if writer is None:
-                encoder = TextEncoder(vocabulary)
+                encoder = worker_encoder(vocabulary)
                 tokens, documents = (files.open_output_stream(f"{path}/{name}", compression=None) for name in names)
                 writer = SequenceWriter(tokens, length, np.dtype(np.uint16 if max(end_id, len(encoder.begins_word)) <= 1 << 16 else np.uint32))
                 index = pa.ipc.new_file(documents, pa.schema([("doc_id", batch["doc_id"].type), ("start", pa.int64()), ("count", pa.int64())]))
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
                 starts, before = [], writer.total
-                for data in encoder.encode(some["text"].fill_null("").to_pylist()):
+                for ids in encoder.encode(some["text"]):
                     starts.append(writer.total)
-                    writer.add(np.append(np.frombuffer(data, "<u4"), np.uint32(end_id)))
+                    writer.add(np.append(ids, np.uint32(end_id)))
                 counts = np.diff([*starts, writer.total]) if starts else np.zeros(0, np.int64)
                 index.write_batch(pa.RecordBatch.from_arrays([some["doc_id"], pa.array(starts, pa.int64()), pa.array(counts, pa.int64())], names=["doc_id", "start", "count"]))
         if writer is not None:

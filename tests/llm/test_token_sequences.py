@@ -27,8 +27,11 @@ def test_words_give_the_ids_of_the_text(vocabulary, tokenizer):
     rng = random.Random(5)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", " \n", "'s", "12", "!!", "<|endoftext|>", "\u3000", "中文", "\x1c", "\r\n", "😀"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
-    found = TextEncoder(vocabulary).encode(texts)
-    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = TextEncoder(vocabulary)
+    for _ in range(2):  # the second time all words are known
+        found = encoder.encode(pa.array(texts))
+        assert [ids.tolist() for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array([None, ''], pa.string()))] == [[], []]
 
 
 def test_pieces_and_sequences(spark, vocabulary, tokenizer, odd_documents):
