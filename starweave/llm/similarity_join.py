@@ -29,9 +29,9 @@ from starweave.llm.components import connected_components
 from starweave.llm.shingles import STEP, mix, shingle_sets
 from starweave.llm.tables import stored
 
-PARITY_WORDS = 8
+PARITY_WORDS = 8  # enough for sets of up to 64 * PARITY_WORDS shingles; larger ones have more in ``wide``
 LISTED, LOOKED_UP = 1, 2  # roles of a segment in its bucket, kept in the two lowest bits of its key
-CHANCE_WEIGHT = 20.0  # cost of a bucket shared by chance, in segments
+CHANCE_WEIGHT = 10.0  # cost of a bucket shared by chance, in segments
 SHARED_PART = 0.5  # part of its shingles that an unrelated document is taken to share
 NEEDED_BITS = 24  # a fixed 2 MB map of the texts whose shingles are needed again
 
@@ -120,32 +120,44 @@ def described_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Bucket keys are given once for equal sets of a task.
     """
     parities = [f"p{i}" for i in range(PARITY_WORDS)]
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, text_key long, n_shingles long, high long, low long, {', '.join(f'{p} long' for p in parities)}, keys array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, text_key long, n_shingles long, high long, low long, {', '.join(f'{p} long' for p in parities)}, wide array<long>, keys array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
-            rows, keys = np.zeros((len(batch), 3 + PARITY_WORDS), np.uint64), []
+            rows, wide, keys = np.zeros((len(batch), 3 + PARITY_WORDS), np.uint64), [], []
             for i, shingles in enumerate(shingle_sets(batch["text"], words)):
                 spread = mix(shingles + STEP)
                 print_ = (int(spread.sum()), int(mix(spread).sum()))
-                bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
                 rows[i, 0], rows[i, 1], rows[i, 2] = len(shingles), *print_
-                rows[i, 3:] = np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
+                rows[i, 3:] = parities_of(shingles, PARITY_WORDS)
+                words_needed = 1 << ((len(shingles) - 1) // 64).bit_length() if len(shingles) else 0
+                wide.append(parities_of(shingles, words_needed if words_needed > PARITY_WORDS else 0))
                 keys.append(segment_keys(shingles, spread, percent) if len(shingles) and print_ not in seen else np.zeros(0, np.uint64))
                 seen.add(print_)
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
             columns = [pa.array(column) for column in np.ascontiguousarray(rows.T).view(np.int64)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], batch["text_key"], *columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "row_key", "text_key", "n_shingles", "high", "low", *parities, "keys"],
+                [batch["doc_id"], batch["row_key"], batch["text_key"], *columns, lists_of(wide), lists_of(keys)],
+                names=["doc_id", "row_key", "text_key", "n_shingles", "high", "low", *parities, "wide", "keys"],
             )
 
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"), F.xxhash64("text").alias("text_key"))
     return keyed.mapInArrow(describe, schema)
 
 
+def parities_of(shingles: np.ndarray, words: int) -> np.ndarray:
+    """For each of ``64 * words`` values of the hashes' bits, whether an odd number of shingles has it."""
+    if not words:
+        return shingles[:0]
+    counts = np.bincount(((shingles >> np.uint64(20)) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def lists_of(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64)))
+
+
 def row_key() -> Column:
     """A number for the doc_id and text of a row, to find it again among the documents."""
     return F.xxhash64("doc_id", "text")
@@ -155,7 +167,19 @@ def may_be_similar(percent: int) -> Column:
     """Whether sizes and parities of the sets ``a`` and ``b`` allow a link; never false for a similar pair."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
     differing = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITY_WORDS)])
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differing * (100 + percent) <= (a + b) * (100 - percent))
+
+    def allowed(differing: Column) -> Column:
+        return differing * (100 + percent) <= (a + b) * (100 - percent)
+
+    # Large sets have a number of words that is a power of two; the longer list folds onto the shorter.
+    words = F.least(F.size("a.wide"), F.size("b.wide"))
+
+    def folded(wide: str) -> Column:
+        halves = F.zip_with(F.slice(wide, F.lit(1), words), F.slice(wide, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(wide) > words, halves).otherwise(F.col(wide))
+
+    wide = F.aggregate(F.zip_with(folded("a.wide"), folded("b.wide"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & allowed(differing) & F.when(words > 0, allowed(wide)).otherwise(True)
 
 
 def needed_texts(sets: DataFrame) -> np.ndarray:
@@ -217,15 +241,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     component leads it; a text without words leads itself.
     """
     rows = stored(described_sets(docs, words, percent).withColumn("row_id", F.monotonically_increasing_id()), "described-sets")
-    fields = ["n_shingles", "text_key", *[f"p{i}" for i in range(PARITY_WORDS)]]
+    fields = ["n_shingles", "text_key", "wide", *[f"p{i}" for i in range(PARITY_WORDS)]]
     sets = stored(
         rows.filter("n_shingles > 0").groupBy("high", "low").agg(F.min("row_id").alias("id"), F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in fields]),
         "distinct-sets",
     )
 
-    keys = rows.select("row_id", "high", "low", F.explode("keys").alias("key"))
-    keys = keys.select("row_id", "high", "low", F.shiftright("key", 2).alias("bucket"), F.col("key").bitwiseAND(3).cast("int").alias("role"))
-    buckets = stored(shared_buckets(keys).join(sets.select("high", "low", "id"), ["high", "low"]).groupBy("bucket", "id").agg(F.bit_or("role").alias("role")), "buckets")
+    keys = stored(shared_buckets(rows.select("row_id", F.explode("keys").alias("key"))), "shared-buckets")
+    set_of = rows.select("row_id", "high", "low").join(sets.select("high", "low", "id"), ["high", "low"])
+    bucket, role = F.shiftright("key", 2).alias("bucket"), F.col("key").bitwiseAND(3).cast("int").alias("role")
+    buckets = keys.join(set_of, "row_id").select("id", bucket, role).groupBy("bucket", "id").agg(F.bit_or("role").alias("role"))
+    buckets = stored(buckets, "buckets")
 
     first = buckets.filter(F.col("role").bitwiseAND(LISTED) != 0).groupBy("bucket").agg(F.min("id").alias("b"))
     to_first = buckets.join(first, "bucket").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
@@ -266,7 +292,7 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` whose bucket has another row."""
+    """The rows of ``keys`` (row_id, key) whose bucket has another row."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_shared = None, False  # the row before this batch, not yet passed on
@@ -274,12 +300,12 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             table = pa.Table.from_batches([batch] if last is None else [last, batch])
-            bucket = table["bucket"].to_numpy()
+            bucket = table["key"].to_numpy() >> 2
             same = np.append(last_shared, bucket[1:] == bucket[:-1])
             last, last_shared = batch.slice(len(batch) - 1), bool(same[-1])
             yield from table.slice(0, len(table) - 1).filter(pa.array(same[:-1] | same[1:])).to_batches()
         if last_shared:
             yield last
 
-    in_order = keys.select("high", "low", "bucket", "role").repartition("bucket").sortWithinPartitions("bucket")
-    return in_order.mapInArrow(keep, "high long, low long, bucket long, role int")
+    in_order = keys.repartition(F.shiftright("key", 2)).sortWithinPartitions("key")
+    return in_order.mapInArrow(keep, "row_id long, key long")

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from starweave.llm.components import connected_components
-from starweave.llm.similarity_join import one_of_each_group, similar_documents
+from starweave.llm.similarity_join import PARITY_WORDS, may_be_similar, one_of_each_group, parities_of, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,3 +78,22 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 109)}
+
+
+def test_parities_never_discard_similar_sets(spark):
+    """Sets around the size from which more parities are kept, and around the next power of two."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for i, size in enumerate([500, 512, 513, 560, 1020, 1024, 1025, 1200, 5000] * 3):
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.unique(np.concatenate([a[int(size * 0.1) :], rng.integers(0, 2**63, int(size * 0.08), np.uint64)]))
+        c = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        for side in (a, b, c):
+            words = 1 << ((len(side) - 1) // 64).bit_length()
+            wide = parities_of(side, words if words > PARITY_WORDS else 0).view(np.int64).tolist()
+            rows.append((i, "abc"[len(rows) % 3], len(side), wide, *parities_of(side, PARITY_WORDS).view(np.int64).tolist()))
+    sets = spark.createDataFrame(rows, "pair int, side string, n_shingles long, wide array<long>, " + ", ".join(f"p{i} long" for i in range(PARITY_WORDS)))
+    sides = {side: sets.filter(F.col("side") == side) for side in "abc"}
+    near = sides["a"].alias("a").join(sides["b"].alias("b"), (F.col("a.pair") == F.col("b.pair")) & may_be_similar(80))
+    far = sides["a"].alias("a").join(sides["c"].alias("b"), (F.col("a.pair") == F.col("b.pair")) & may_be_similar(80))
+    assert (near.count(), far.count()) == (27, 0)
