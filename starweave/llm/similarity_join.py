@@ -9,7 +9,7 @@ least one of them, so no link is missed.
 
 Sets that share a segment form a bucket.  A group of near copies shares thousands
 of buckets, so its pairs are never listed.  First every set is compared with one
-set of its bucket, which joins nearly all near copies into components.  After that
+central set of its bucket, which joins nearly all near copies into components.  After that
 only pairs from different components remain.  Bit parities of the sets bound the
 difference from below and discard nearly all other pairs before the shingles
 themselves are compared.
@@ -253,7 +253,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     buckets = keys.join(set_of, "row_id").select("id", bucket, role).groupBy("bucket", "id").agg(F.bit_or("role").alias("role"))
     buckets = stored(buckets, "buckets")
 
-    first = buckets.filter(F.col("role").bitwiseAND(LISTED) != 0).groupBy("bucket").agg(F.min("id").alias("b"))
+    # Of a group of near copies the least edited one is in the most buckets, and most others are similar to it.
+    places = buckets.groupBy("id").agg(F.count("*").alias("places"))
+    listed = buckets.filter(F.col("role").bitwiseAND(LISTED) != 0).join(places, "id")
+    first = listed.groupBy("bucket").agg(F.max(F.struct("places", "id")).alias("first")).select("bucket", F.col("first.id").alias("b"))
     to_first = buckets.join(first, "bucket").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
     a, b = sets.alias("a"), sets.alias("b")
     likely = to_first.alias("p").join(a, F.col("p.a") == F.col("a.id")).join(b, F.col("p.b") == F.col("b.id")).filter(may_be_similar(percent))
