@@ -86,8 +86,8 @@ def segment_keys(shingles: np.ndarray, spread: np.ndarray, percent: int) -> np.n
         if largest * 100 < size * percent:
             continue  # no set of that band is large enough
         points = largest_difference(size + min(size, largest), percent) + 1
-        if points == 1 and band == own:
-            continue  # partners of this set's size or less are equal to it; they are found as copies
+        if band == own and size * 100 // percent == size:
+            continue  # no larger set is similar to it, and smaller ones only from the band below; equal sets are found as copies
         exact, loose = band_segments(percent, largest)
         count = exact + loose
         place = (shingles % np.uint64(count)).astype(np.int64)

@@ -61,6 +61,16 @@ def test_same_groups_as_all_pairs(spark, size, percent):
     assert got == groups(rows, size, percent)
 
 
+@pytest.mark.parametrize(("size", "percent", "n_words"), [(3, 90, 11), (5, 80, 8)])
+def test_text_with_one_word_added(spark, size, percent, n_words):
+    """The smaller set has no similar set of its own size or less, only the larger one."""
+    text = " ".join(f"w{i}" for i in range(n_words))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} more")], "doc_id long, text string")
+    found = similar_documents(docs, size, percent).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(1, n_words - size + 1, 1), (2, n_words - size + 2, 1)]
+    assert one_of_each_group(docs, size, percent).count() == 1
+
+
 def test_odd_rows_keep_one_of_each_group(spark, odd_documents):
     found = similar_documents(odd_documents, 3, 90).collect()
     assert len(found) == odd_documents.count()
