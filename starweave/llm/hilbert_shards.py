@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from starweave.llm.tables import stored
 
@@ -19,9 +20,8 @@ POSITION_BITS = 33  # row number inside a partition, as monotonically_increasing
 
 
 def text_order(value: Column) -> Column:
-    """A BIGINT that orders strings by their first seven UTF-8 bytes."""
-    prefix = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0")
-    return F.conv(prefix, 16, 10).cast("long")
+    """The UTF-8 bytes of strings, which order them by their whole length."""
+    return value.cast("binary")
 
 
 def hilbert_index(levels: list[Column], bits: int) -> Column:
@@ -74,13 +74,40 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     return F.transform(gray, position)[0]
 
 
+def rows_before(parts: DataFrame) -> tuple[Column, int]:
+    """For each ``part`` the ``rows`` of all parts before it, as a map, and the rows of all; there are few parts."""
+    before, seen = [], 0
+    for p in parts.orderBy("part").collect():
+        before += [F.lit(p["part"]), F.lit(seen).cast("long")]
+        seen += p["rows"]
+    return F.create_map(*before), seen
+
+
+def text_cuts(texts: DataFrame, levels: int) -> list[bytes]:
+    """The at most ``levels`` values of the column ``text`` at which its rows fall into about equal parts."""
+    counted = texts.filter("text IS NOT NULL").groupBy("text").agg(F.count("*").alias("rows"))
+    run = stored(counted.repartitionByRange("text").withColumn("part", F.spark_partition_id()), "text-counts")
+    before, total = rows_before(run.groupBy("part").agg(F.sum("rows").alias("rows")))
+    if not total:
+        return []
+    in_part = Window.partitionBy("part").orderBy("text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = run.withColumn("upto", F.sum("rows").over(in_part) + before[F.col("part")])
+    cuts = placed.filter(f"upto * {levels} DIV {total} > (upto - rows) * {levels} DIV {total}")
+    return [bytes(c["text"]) for c in cuts.select("text").collect()]
+
+
 def quantile_levels(df: DataFrame, dims: list[Column], bits: int) -> list[Column]:
     """Each dimension as a level from 0 to 2**bits - 1 holding about equally many rows.
 
-    The cut points come from one aggregate over the whole table; null is level 0.
+    The cut points of all numbers come from one aggregate over the whole table,
+    those of each text from the counts of its values; null is level 0.
     """
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(d, shares, 1000).alias(f"d{i}") for i, d in enumerate(dims)]).first()
+    types = [field.dataType for field in df.select(*[d.alias(f"d{i}") for i, d in enumerate(dims)]).schema]
+    texts = [isinstance(t, BinaryType) for t in types]
+    numbers = [F.percentile_approx(d, shares, 1000) for d, text in zip(dims, texts) if not text]
+    found = iter(df.agg(*numbers).first() if numbers else [])
+    cuts = [text_cuts(df.select(d.alias("text")), 1 << bits) if text else next(found) for d, text in zip(dims, texts)]
     return [
         F.coalesce(F.size(F.filter(F.array(*map(F.lit, sorted(set(own)))), lambda c: c < d)), F.lit(0)) if own else F.lit(0)
         for own, d in zip(cuts, dims)
@@ -90,7 +117,7 @@ def quantile_levels(df: DataFrame, dims: list[Column], bits: int) -> list[Column
 def shard_by_curve(df: DataFrame, dims: list[Column], ties: list[Column], shards: int, bits: int = 4) -> DataFrame:
     """All rows of ``df`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0).
 
-    ``dims`` are numeric expressions to prune by and ``ties`` orders rows of the
+    ``dims`` are numbers, or texts by ``text_order``, to prune by and ``ties`` orders rows of the
     same curve cell.  Row counts of any two shards differ by one at most,
     whatever keys the rows share.  An empty table gives no rows; with fewer rows
     than shards some shards stay empty.  Columns of ``df`` called ``shard`` or
@@ -108,15 +135,10 @@ def shard_by_curve(df: DataFrame, dims: list[Column], ties: list[Column], shards
     placed = stored(run.select("row", F.monotonically_increasing_id().alias("place")), "curve-order")
 
     part = F.shiftrightunsigned("place", POSITION_BITS)
-    parts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("rows")).orderBy("part").collect()  # a row per partition
-    total = sum(p["rows"] for p in parts)
-    before, seen = [], 0
-    for p in parts:
-        before += [F.lit(p["part"]), F.lit(seen)]
-        seen += p["rows"]
+    before, total = rows_before(placed.groupBy(part.alias("part")).agg(F.count("*").alias("rows")))
     if not total:
         return placed.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    rank = F.create_map(*before)[part].cast("long") + F.col("place").bitwiseAND((1 << POSITION_BITS) - 1)
+    rank = before[part] + F.col("place").bitwiseAND((1 << POSITION_BITS) - 1)
     ranked = placed.select("row", rank.alias("rank"))
     shard = F.expr(f"CAST(rank * {shards} DIV {total} AS INT)")
     return ranked.select("row", "rank", shard.alias("shard")).select(

@@ -26,6 +26,12 @@ def test_even_shards_of_small_boxes(spark):
     assert placed.select("id").distinct().count() == 1003
 
 
+def test_texts_with_a_common_beginning(spark):
+    rows = spark.range(800).select("id", F.concat(F.lit("crawl-2023-"), (F.col("id") % 8).cast("string")).alias("source"))
+    placed = shard_by_curve(rows, [text_order(F.col("source")), F.lit(1)], [F.col("id")], shards=8)
+    assert [r.n for r in placed.groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()] == [1] * 8
+
+
 def test_equal_rows_and_no_rows(spark, odd_documents, no_documents):
     same = spark.range(90).select(F.lit(1).alias("id"))
     assert {r["count"] for r in shard_by_curve(same, [F.col("id")], [F.col("id")], 4).groupBy("shard").count().collect()} == {22, 23}
