@@ -6,6 +6,9 @@ already has.  For the others the first coordinates after a rotation, which puts
 the directions of largest variance first, give a partial product; Cauchy-Schwarz
 bounds what the remaining coordinates can add.  Only pairs whose bound still
 reaches the k-th best score are computed in full.
+
+Products with a vector too long for exact doubles are narrowed down in doubles,
+with a margin for rounding, and then computed in integers of any size.
 """
 
 from __future__ import annotations
@@ -30,17 +33,21 @@ EXACT_BELOW = 2.0**53  # integers up to here are exact in a double
 def scaled_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """vec_id, v (each component x as floor(scale * x)) and squared length of the usable rows.
 
-    Left out are null ids, null or empty vectors, vectors with a null, infinite
-    or NaN component, and vectors too long for exact products (squared length
-    from 2**53).  Shorter vectors count as filled up with zeros.
+    Left out are null ids, null or empty vectors, and vectors with a null,
+    infinite or NaN component.  Vectors with fewer components count as filled up
+    with zeros.  ``top_products`` stops at a component that overflows a double
+    once it is scaled.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+
+    def floor(x: Column) -> Column:  # from 2**53 doubles are whole, and may not fit a BIGINT
+        return F.when(F.abs(x) < EXACT_BELOW, F.floor(x).cast("double")).otherwise(x)
+
+    whole = F.transform("embedding", lambda x: floor(x.cast("double") * scale))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
         .select("vec_id", whole.alias("v"))
         .withColumn("squared", F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-        .filter(F.col("squared") < EXACT_BELOW)
     )
 
 
@@ -80,31 +87,41 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     Returns query_id, rank from 1, vec_id and score; equal scores rank the
     smaller vec_id first.  Rows with the query's own id are no candidates, so a
     repeated id never finds itself; a repeated query row is answered once.  With
-    fewer than ``k`` candidates all are returned.
+    fewer than ``k`` candidates all are returned.  A score that does not fit a
+    BIGINT is null; its rank is right all the same.
     """
     spark = vectors.sparkSession
     longest_first = F.desc("squared")
     placed = stored(vectors.repartitionByRange(longest_first).sortWithinPartitions(longest_first), "vectors")
     queries = placed.filter(is_query).dropDuplicates(["vec_id", "v"])
-    counts = placed.agg(F.max(F.size("v")).alias("width")).first()
+    counts = placed.agg(F.max(F.size("v")).alias("width"), F.max("squared").alias("squared")).first()
+    any_long = (counts["squared"] or 0) >= EXACT_BELOW
+    short = placed.filter(F.col("squared") < EXACT_BELOW)
     width, n_queries = counts["width"] or 1, queries.count()
-    turn = rotation(placed, width)
-    head = placed.orderBy(longest_first).limit(HEAD).toPandas()
+    turn = rotation(short, width) if short.head(1) else np.eye(width)
+    head = short.orderBy(longest_first).limit(HEAD).toPandas()
     head_x, head_ids = matrix(head["v"], width), head["vec_id"].to_numpy()
     blocks = max(1, -(-n_queries // QUERY_BLOCK))
 
     def search(block: int) -> DataFrame:
         own = queries.filter(F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks)) == block).toPandas()
         q, ids = matrix(own["v"], width), own["vec_id"].to_numpy()
+        all_q, long_q = q, own["squared"].to_numpy() >= EXACT_BELOW
+        q = np.where(long_q[:, None], 0, q)
         first = np.where(ids[:, None] == head_ids[None, :], -np.inf, q @ head_x.T)
         least = np.partition(first, -k, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(q), -np.inf)
+        least[long_q] = np.inf  # these are left to long_scores
         sent = spark.sparkContext.broadcast((q, ids, least, q @ turn, turn))
-        return placed.select("vec_id", "v", "squared").mapInPandas(
+        found = short.select("vec_id", "v", "squared").mapInPandas(
             lambda batches: score(batches, *sent.value, k), "query int, query_id long, vec_id long, score long"
-        ).withColumn("block", F.lit(block))
+        ).withColumns({"side": F.lit(0), "digits": F.lit(None).cast("string")})
+        if any_long:
+            sent_all = spark.sparkContext.broadcast((all_q, ids, long_q))
+            found = found.unionAll(placed.select("vec_id", "v", "squared").mapInPandas(lambda batches: long_scores(batches, *sent_all.value, k), found.schema))
+        return found.withColumn("block", F.lit(block))
 
     best = reduce(DataFrame.unionAll, [search(b) for b in range(blocks)])
-    order = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("block", "query").orderBy(F.desc("side"), F.desc("score"), F.desc("digits"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -140,3 +157,40 @@ def score(
             full = full[full["size"] == k]
             least[full.index] = np.maximum(least[full.index], full["min"])
     yield best.assign(query_id=ids[best["query"]])[["query", "query_id", "vec_id", "score"]]
+
+
+def long_scores(batches: Iterator[pd.DataFrame], q: np.ndarray, ids: np.ndarray, long_q: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """Candidates for the best ``k`` among the products in which the query or the other vector is long.
+
+    ``side`` is 1 or -1 for products above or below the range of a BIGINT, which
+    ``digits`` orders; others have a score.
+    """
+    width = q.shape[1]
+    unit_q = q / np.maximum(np.abs(q).max(1, initial=0), 1)[:, None]  # no product of these overflows
+    least = np.full(len(q), -np.inf)
+    for batch in batches:
+        for start in range(0, len(batch), RUN):
+            run = batch.iloc[start : start + RUN]
+            x, vec_ids = matrix(run["v"], width), run["vec_id"].to_numpy()
+            if not np.isfinite(x).all():
+                raise OverflowError("a vector has a component that overflows a double once it is scaled")
+            largest = np.maximum(np.abs(x).max(1), 1)
+            about = unit_q @ (x / largest[:, None] / width).T * largest
+            margin = 1e-15 * (width + 8) * largest
+            wanted = (long_q[:, None] | (run["squared"].to_numpy() >= EXACT_BELOW)) & (ids[:, None] != vec_ids)
+            if len(run) >= k:
+                surely = np.where(wanted, about - margin, -np.inf)
+                least = np.maximum(least, np.partition(surely, -k, axis=1)[:, -k])
+            i, j = np.nonzero(wanted & (about + margin >= least[:, None]))
+            exact = [sum(int(a) * int(b) for a, b in zip(q[m], x[n])) for m, n in zip(i, j)]
+            side = [(e >= 2**63) - (e < -(2**63)) for e in exact]
+            yield pd.DataFrame(
+                {
+                    "query": i.astype(np.int32),
+                    "query_id": ids[i],
+                    "vec_id": vec_ids[j],
+                    "score": pd.array([None if s else e for e, s in zip(exact, side)], "Int64"),
+                    "side": np.array(side, np.int32),
+                    "digits": pd.Series([f"{e + (1 << 2399):0600x}" if s else None for e, s in zip(exact, side)], dtype=object),
+                }
+            )

@@ -1,5 +1,7 @@
 """Searches against the products of all pairs."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 from starweave.llm.inner_product_search import scaled_vectors, top_products
@@ -27,3 +29,18 @@ def test_few_and_no_vectors(spark):
     rows = top_products(scaled_vectors(table), F.col("vec_id") == 0, 10).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in rows] == [(1, 2 * 1024**2), (2, -(1024**2))]
     assert top_products(scaled_vectors(table.limit(0)), F.col("vec_id") == 0, 10).count() == 0
+
+
+def test_long_vectors(spark):
+    """Lengths around and far beyond those whose products are exact in doubles."""
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(300, 6)) * 10.0 ** rng.integers(0, 8, (300, 1))).tolist()
+    vectors[7], vectors[8] = [1e30] * 6, [-1e160] * 6
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").repartition(3)
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products(scaled_vectors(table), F.col("vec_id") % 20 == 0, 10).collect()}
+    whole = [[math.floor(x * 1024) for x in v] for v in vectors]
+    expected = {}
+    for q in range(0, 300, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        expected |= {(q, rank): (i, -s if -(2**63) <= -s < 2**63 else None) for rank, (s, i) in enumerate(scores[:10], 1)}
+    assert got == expected
