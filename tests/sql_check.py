@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from decimal import Decimal
 
 import duckdb
@@ -21,9 +22,9 @@ TABLES = (
 )
 
 
-def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, tables_dir: str, tables: Sequence[str] = TABLES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
