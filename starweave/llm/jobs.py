@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm import (
+    bisector_clusters,
     decontamination,
+    exact_copies,
     hilbert_shards,
     host_reputation,
     inner_product_search,
@@ -16,6 +18,7 @@ from starweave.llm import (
     packing,
     quality,
     similarity_join,
+    source_divergence,
     token_files,
     warc,
 )
@@ -116,3 +119,26 @@ def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(docs, read(spark, tables, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence.audit_sources(read(spark, tables, "documents"), least_docs=10, top_terms=10)
+
+
+def exact_document_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with equal texts, A-Z in any case; the latest of each group stays."""
+    docs = read(spark, tables, "documents")
+    return exact_copies.mark_copies(docs, exact_copies.lower_ascii(F.col("text")), keep_largest=True)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Sixteen clusters of all vectors after three moves of their centroids, with the digest of each centroid."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    members, clusters = bisector_clusters.cluster_vectors(read(spark, tables, "embeddings"), first, k=16, rounds=3, width=64, scale=64)
+    digits = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    total = F.sum("inertia").over(Window.partitionBy())  # over the sixteen clusters
+    figures = clusters.select(
+        "cluster", F.col("inertia").cast("long").alias("cluster_inertia"), total.cast("long").alias("inertia"), F.sha2(digits, 256).alias("centroid_sha256")
+    )
+    return members.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
