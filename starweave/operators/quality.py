@@ -79,11 +79,18 @@ def _edge_rows(dim: DataFrame, hierarchy: Hierarchy) -> DataFrame:
 
 
 def validate_hierarchy(
-    dim: DataFrame, hierarchy: Hierarchy, label: str | None = None, check_nulls: bool = True
+    dim: DataFrame,
+    hierarchy: Hierarchy,
+    label: str | None = None,
+    check_nulls: bool = True,
+    reported: DataFrame | None = None,
 ) -> DataFrame:
     """Findings of one hierarchy on its dimension, tagged with ``label``.
-    ``check_nulls`` False leaves out the ``NOT NULL`` findings."""
+    ``check_nulls`` False leaves out the ``NOT NULL`` findings.  Only rows of
+    ``reported`` are flagged if it is given, such as the new rows of a refresh; whether
+    a value has several parents is still decided by the whole dimension."""
     label = hierarchy.label if label is None else label
+    reported = dim if reported is None else reported
     edge_rows = _edge_rows(dim, hierarchy)
     conflicts = (
         edge_rows.where(F.col("child").isNotNull() & F.col("parent").isNotNull())
@@ -92,7 +99,7 @@ def validate_hierarchy(
         .where(F.col("low") != F.col("high"))
         .select("level", "child")
     )
-    child_of = edge_rows.join(conflicts, ["level", "child"], "left_semi").select(
+    child_of = _edge_rows(reported, hierarchy).join(conflicts, ["level", "child"], "left_semi").select(
         F.lit(label).alias("label"),
         "row_key",
         F.lit("CHILD OF").alias("relationship"),
@@ -105,7 +112,7 @@ def validate_hierarchy(
         *[F.when(F.col(level).isNull(), F.lit(level)) for level in hierarchy.levels[1:]]
     )
     not_null = (
-        dim.select(
+        reported.select(
             F.col(hierarchy.key).cast("string").alias("row_key"),
             F.explode(F.array_compact(null_levels)).alias("level"),
         )

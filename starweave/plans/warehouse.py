@@ -14,9 +14,10 @@ invoice can move a customer's age band.
 ``apply_invoice_changes`` merges a change set of newly loaded invoices into
 the current version: it updates the bands of the customers those invoices
 name, widens the calendar, takes new products and places from the sources, and
-adds only the fact rows not already stored, so the result equals a full rebuild.  It keeps two small helper tables with
-each version: every invoiced customer's latest invoice date, and the first
-and last invoice dates.
+adds only the fact rows not already stored, so the result equals a full rebuild as
+long as only invoices and what they name are new.  It keeps two small helper tables
+with each version: every invoiced customer's latest invoice date, and the first and
+last invoice dates.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ from pyspark.sql import functions as F
 
 from starweave.functions.calendar import day_key
 from starweave.operators import dimensions, quality
-from starweave.operators.facts import FACT_COLUMNS, sales_fact
+from starweave.operators.facts import sales_fact
+from starweave.operators.lookups import rows_not_in
 from starweave.plans import mart as mart_reports
 from starweave.plans import reports
 from starweave.plans.star import STAR_TABLES
-from starweave.plans.store import WarehouseStore
+from starweave.plans.store import Version, WarehouseStore, until_published
 from starweave.sources.tables import Mart, Sources, load_mart, load_sources
 
 CUSTOMER_LATEST = "customer_latest_invoice"
@@ -54,23 +56,20 @@ class DuplicateKeys(RuntimeError):
 
 
 def _audit_and_publish(
-    store: WarehouseStore, version: str, paths: dict[str, list[str]], known_rows: dict[str, int] | None = None
-) -> DataFrame:
-    """Audit the dimension keys of a fully written version, then publish it."""
-    audit = quality.audit_keys(
-        {
-            "dim_customer": (store.read_paths(paths["dim_customer"]), "customer_id"),
-            "dim_calendar": (store.read_paths(paths["dim_calendar"]), "day_id"),
-        }
-    ).collect()
-    failed = [r for r in audit if not r["passed"]]
+    store: WarehouseStore, version: str, tables: dict[str, list[str]], since: Version
+) -> Version:
+    """Audit the customer and calendar keys among the written ``tables``, then publish them."""
+    keys = {"dim_customer": "customer_id", "dim_calendar": "day_id"}
+    checked = {t: (store.read_paths(tables[t]), key) for t, key in keys.items() if t in tables}
+    failed = [r for r in quality.audit_keys(checked).collect() if not r["passed"]] if checked else []
     if failed:
         detail = ", ".join(f"{r['table_name']}.{r['key_column']}: {r['duplicated_keys']}" for r in failed)
         raise DuplicateKeys(f"duplicated keys, version {version} not published ({detail})")
-    path_rows = store.count_paths(paths, known_rows)
-    store.publish(version, paths, path_rows)
-    rows = {t: sum(path_rows[p] for p in paths[t]) for t in STAR_TABLES}
-    return store.spark.createDataFrame([(t, rows[t]) for t in STAR_TABLES], SUMMARY_SCHEMA)
+    return store.publish(version, tables, since)
+
+
+def _summary(spark: SparkSession, version: Version) -> DataFrame:
+    return spark.createDataFrame([(t, version.rows[t]) for t in STAR_TABLES], SUMMARY_SCHEMA)
 
 
 def _sources(spark: SparkSession, sources: Sources | str) -> Sources:
@@ -86,11 +85,6 @@ def with_sale_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_PARTITION, _sale_year(F.col("day_id")))
 
 
-def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fact rows of ``rows`` that equal no row of ``stored``."""
-    return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS], "left_anti")
-
-
 def _write_fact(store: WarehouseStore, version: str, fact: DataFrame) -> str:
     return store.write(with_sale_year(fact), version, "fact_sales", [FACT_PARTITION])
 
@@ -113,14 +107,19 @@ def _fact_of_stored_dimensions(sources: Sources, dims: dict[str, DataFrame], inv
 def build_warehouse(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> DataFrame:
     """Build and publish a complete new version; returns (table_name, rows).
 
-    ``sources`` is the folder of the source tables or the loaded tables."""
+    ``sources`` is the folder of the source tables or the loaded tables.  If another
+    job changes one of the tables during the build, the build starts again."""
     sources = _sources(spark, sources)
     store = WarehouseStore(spark, warehouse_root)
-    version = store.new_version()
-    paths, dims = _write_dimensions(store, version, sources)
-    fact = _fact_of_stored_dimensions(sources, dims, sources.invoices)
-    paths["fact_sales"] = [_write_fact(store, version, fact)]
-    return _audit_and_publish(store, version, paths)
+
+    def build() -> Version:
+        since, version = store.current_or_empty(), store.new_version()
+        paths, dims = _write_dimensions(store, version, sources)
+        fact = _fact_of_stored_dimensions(sources, dims, sources.invoices)
+        paths["fact_sales"] = [_write_fact(store, version, fact)]
+        return _audit_and_publish(store, version, paths, since)
+
+    return _summary(spark, until_published(build))
 
 
 def _write_dimensions(
@@ -144,12 +143,16 @@ def _write_dimensions(
     return paths, dims
 
 
-def store_dimensions(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> None:
+def store_dimensions(spark: SparkSession, sources: Sources | str, warehouse_root: str) -> Version:
     """Store and publish the four dimensions as they are, duplicated keys included, to validate them."""
-    store = WarehouseStore(spark, warehouse_root)
-    version = store.new_version()
-    paths, _ = _write_dimensions(store, version, _sources(spark, sources))
-    store.publish(version, paths, store.count_paths(paths))
+    sources, store = _sources(spark, sources), WarehouseStore(spark, warehouse_root)
+
+    def build() -> Version:
+        since, version = store.current_or_empty(), store.new_version()
+        paths, _ = _write_dimensions(store, version, sources)
+        return store.publish(version, paths, since)
+
+    return until_published(build)
 
 
 REFRESHABLE = ("dim_customer", "dim_product", "dim_place", "dim_calendar", "fact_sales")
@@ -167,12 +170,12 @@ def refresh_tables(spark: SparkSession, sources: Sources | str, warehouse_root:
     if unknown:
         raise ValueError(f"no such warehouse table: {', '.join(sorted(unknown))}")
     sources, store = _sources(spark, sources), WarehouseStore(spark, warehouse_root)
-    for table in tables:
+
+    def refresh(table: str) -> Version:
         current, version = store.current(), store.new_version()
-        paths = {t: list(p) for t, p in current.paths.items()}
         if table == "fact_sales":
-            dims = {t: store.read_paths(p) for t, p in paths.items() if t.startswith("dim_")}
-            paths[table] = [_write_fact(store, version, _fact_of_stored_dimensions(sources, dims, sources.invoices))]
+            dims = {t: store.read_paths(p) for t, p in current.paths.items() if t.startswith("dim_")}
+            path = _write_fact(store, version, _fact_of_stored_dimensions(sources, dims, sources.invoices))
         else:
             made = {
                 "dim_customer": lambda: dimensions.customer_dimension(sources.customers, sources.invoices),
@@ -180,8 +183,11 @@ def refresh_tables(spark: SparkSession, sources: Sources | str, warehouse_root:
                 "dim_place": lambda: dimensions.place_dimension(sources.customers),
                 "dim_calendar": lambda: dimensions.calendar_dimension(sources.invoices),
             }[table]()
-            paths[table] = [store.write(made, version, table)]
-        _audit_and_publish(store, version, paths, current.path_rows)
+            path = store.write(made, version, table)
+        return _audit_and_publish(store, version, {table: [path]}, current)
+
+    for table in tables:
+        until_published(lambda: refresh(table))
     rows = store.current().rows
     return spark.createDataFrame([(t, rows[t], t in tables) for t in STAR_TABLES], f"{SUMMARY_SCHEMA}, refreshed boolean")
 
@@ -198,13 +204,18 @@ def apply_invoice_changes(
     """Merge ``new_invoices`` (and their lines) into the current version.
 
     ``sources`` are the source tables; only ``new_invoices`` are read from the
-    invoices side.  Applying the same change set again changes nothing.
+    invoices side.  Products, places and prices may be new too, but lines of invoices
+    merged earlier are not looked at again: where such a line resolves only now,
+    refresh the warehouse.  Applying the same change set again changes nothing.
     """
     store = WarehouseStore(spark, warehouse_root)
-    current = store.current()
+    return _summary(spark, until_published(lambda: _merge_invoices(store, sources, new_invoices)))
+
+
+def _merge_invoices(store: WarehouseStore, sources: Sources, new_invoices: DataFrame) -> Version:
+    current, version = store.current(), store.new_version()
     old = {t: store.read_paths(p) for t, p in current.paths.items()}
-    version = store.new_version()
-    paths: dict[str, list[str]] = {t: list(p) for t, p in current.paths.items()}
+    paths: dict[str, list[str]] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
         paths[name] = [store.write(df, version, name)]
@@ -216,29 +227,28 @@ def apply_invoice_changes(
         old[CUSTOMER_LATEST].unionByName(changed_latest).groupBy("customer_id").agg(F.max("latest").alias("latest")),
     )
     changed_ids = changed_latest.select("customer_id")
-    put(
-        "dim_customer",
-        old["dim_customer"]
-        .join(changed_ids, "customer_id", "left_anti")
-        .unionByName(
-            dimensions.customer_rows_from_latest(
-                sources.customers, latest.join(changed_ids, "customer_id", "left_semi")
-            )
+    dims = {
+        "dim_customer": put(
+            "dim_customer",
+            old["dim_customer"]
+            .join(changed_ids, "customer_id", "left_anti")
+            .unionByName(
+                dimensions.customer_rows_from_latest(
+                    sources.customers, latest.join(changed_ids, "customer_id", "left_semi")
+                )
+            ),
         ),
-    )
+        "dim_product": put("dim_product", dimensions.product_dimension(sources.products)),
+        "dim_place": put("dim_place", dimensions.place_dimension(sources.customers)),
+    }
     bounds = put(
         INVOICE_BOUNDS,
         old[INVOICE_BOUNDS]
         .unionByName(dimensions.invoice_date_bounds(new_invoices))
         .agg(F.min("first").alias("first"), F.max("last").alias("last")),
     )
-    put("dim_calendar", dimensions.calendar_from_bounds(bounds))
+    dims["dim_calendar"] = put("dim_calendar", dimensions.calendar_from_bounds(bounds))
 
-    dims = {
-        "dim_product": put("dim_product", dimensions.product_dimension(sources.products)),
-        "dim_place": put("dim_place", dimensions.place_dimension(sources.customers)),
-        **{t: store.read_paths(paths[t]) for t in ("dim_customer", "dim_calendar")},
-    }
     candidates = _fact_of_stored_dimensions(sources, dims, new_invoices)
     # Only stored fact rows of the days the change set's invoices fall on can
     # equal a new row.  Their years (a handful, bounded by the calendar span)
@@ -254,11 +264,10 @@ def apply_invoice_changes(
         .drop(FACT_PARTITION)
         .join(new_days, "day_id", "left_semi")
     )
-    delta_path = _write_fact(store, version, not_stored(candidates, stored_same_days))
-    # an empty partitioned write leaves no files, hence the explicit schema
-    if spark.read.schema(old["fact_sales"].schema).parquet(delta_path).limit(1).count() > 0:
-        paths["fact_sales"] = list(current.paths["fact_sales"]) + [delta_path]
-    return _audit_and_publish(store, version, paths, current.path_rows)
+    delta_path = _write_fact(store, version, rows_not_in(candidates, stored_same_days))
+    if store.read_paths([delta_path]).head(1):
+        paths["fact_sales"] = [*current.paths["fact_sales"], delta_path]
+    return _audit_and_publish(store, version, paths, current)
 
 
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
@@ -320,10 +329,11 @@ def run_dimension_validation(
     warehouse_root: str,
     labels: dict[str, str] | None = None,
     check_nulls: bool = True,
+    changed_since: int | None = None,
 ) -> DataFrame:
     """Validate the four hierarchies of the current version under their labels.
 
-    Stores, as tables of the store ``<warehouse>/quality``:
+    Stores, as tables of the store ``<warehouse>/quality``, published together:
 
     * ``dimension_exceptions``: the findings of every label.  Each run replaces
       those of its own labels, also when it finds nothing, and keeps the others;
@@ -331,27 +341,38 @@ def run_dimension_validation(
     * ``hierarchy_profile``: levels, parents, member and NULL counts.
 
     ``labels`` maps a hierarchy name (product, customer, place, calendar) to
-    its label; ``check_nulls`` False leaves NULL levels out.  Returns the stored
-    findings of the labels of this run.
+    its label; ``check_nulls`` False leaves NULL levels out.  With ``changed_since``,
+    the number of an earlier publication, only rows that it does not hold are
+    reported; their parents are still compared over the whole dimension.  Returns the
+    stored findings of the labels of this run.
     """
-    dims = read_warehouse(spark, warehouse_root)
+    warehouse, results = WarehouseStore(spark, warehouse_root), WarehouseStore(spark, f"{warehouse_root.rstrip('/')}/quality")
+    dims = warehouse.read_current()
+    before = {} if changed_since is None else warehouse.read_version(warehouse.published(changed_since))
     labels = labels or {h.name: h.label for h in quality.HIERARCHIES}
-    results = WarehouseStore(spark, f"{warehouse_root.rstrip('/')}/quality")
     chosen = [h for h in quality.HIERARCHIES if h.name in labels]
-    found = reduce(
-        DataFrame.unionByName,
-        [quality.validate_hierarchy(dims[h.table], h, labels[h.name], check_nulls) for h in chosen],
-    )
+    reported = {h.table: rows_not_in(dims[h.table], before[h.table]) if before else None for h in chosen}
     own = F.col("label").isin(list(labels.values()))
-    if EXCEPTIONS in results.current_or_empty().paths:
-        found = found.unionByName(results.read_current()[EXCEPTIONS].where(~own))
-    results.replace_table(EXCEPTIONS, found)
-    stored = results.read_current()[EXCEPTIONS].where(own)
-    for h in chosen:
-        flagged = quality.exception_rows(dims[h.table], stored, h.key, labels[h.name])
-        results.replace_table(f"exceptions_{h.table}", flagged)
-    results.replace_table("hierarchy_profile", quality.profile_hierarchies(dims, chosen))
-    return stored.select(*quality.EXCEPTION_COLUMNS)
+
+    def validate() -> str:
+        since, version = results.current_or_empty(), results.new_version()
+        found = reduce(
+            DataFrame.unionByName,
+            [quality.validate_hierarchy(dims[h.table], h, labels[h.name], check_nulls, reported[h.table]) for h in chosen],
+        )
+        if EXCEPTIONS in since.paths:
+            found = found.unionByName(results.read_version(since)[EXCEPTIONS].where(~own))
+        paths = {EXCEPTIONS: [results.write(found, version, EXCEPTIONS)]}
+        stored = results.read_paths(paths[EXCEPTIONS]).where(own)
+        for h in chosen:
+            table = f"exceptions_{h.table}"
+            flagged = quality.exception_rows(dims[h.table], stored, h.key, labels[h.name])
+            paths[table] = [results.write(flagged, version, table)]
+        paths["hierarchy_profile"] = [results.write(quality.profile_hierarchies(dims, chosen), version, "hierarchy_profile")]
+        results.publish(version, paths, since)
+        return paths[EXCEPTIONS][0]
+
+    return results.read_paths([until_published(validate)]).where(own).select(*quality.EXCEPTION_COLUMNS)
 
 
 def store_customer_segments(dim_customer: DataFrame, path: str) -> None:

@@ -10,23 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 from starweave.plans.store import WarehouseStore
 
 
+Batch = tuple[str, int]
+
+
 def publishing_once(
-    store: WarehouseStore, table: str, publish: Callable[[DataFrame, str], None]
+    store: WarehouseStore, table: str, publish: Callable[[DataFrame, str, Batch], None]
 ) -> Callable[[DataFrame, int], None]:
-    """A batch handler that calls ``publish`` (rows, version) once for each batch of a stream.
+    """A batch handler that calls ``publish`` (rows, version, batch) once for each batch of a stream.
 
-    The version names the stream, its table and the batch, so streams and builds
-    can share one store.  A batch that comes again after a restart is read to its
-    end, which the stream's state needs, but not published again.
+    The store remembers each stream's last batch, under the stream's own name, so
+    streams and builds can share one store.  A batch that comes again after a restart
+    is read to its end, which the stream's state needs, but not published again.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        version = f"stream-{stream}-{table}-{batch_id:012d}"
-        if store.has_published(version):
-            batch.write.format("noop").mode("overwrite").save()
+    def handle(rows: DataFrame, number: int) -> None:
+        stream = f"{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{table}"
+        if store.has_applied(stream, number):
+            rows.write.format("noop").mode("overwrite").save()
         else:
-            publish(batch, version)
+            publish(rows, f"stream-{stream}-{number:012d}", (stream, number))
 
     return handle
 

@@ -15,38 +15,66 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.functions.measures import AMOUNT_TYPE
 from starweave.operators.facts import sales_fact
-from starweave.plans.store import COMPACT_AFTER, WarehouseStore
-from starweave.plans.warehouse import FACT_PARTITION, not_stored, with_sale_year
+from starweave.operators.lookups import rows_not_in
+from starweave.plans.store import COMPACT_AFTER, Version, WarehouseStore, until_published
+from starweave.plans.warehouse import FACT_PARTITION, with_sale_year
 from starweave.sources.tables import Sources
-from starweave.streaming.common import publishing_once
+from starweave.streaming.common import Batch, publishing_once
 
 FACT_TABLE = "fact_sales"
 DAY_REVENUE_TABLE = "revenue_by_day"
 
 
-def _add_to_fact(store: WarehouseStore, version: str, lines: DataFrame, sources: Sources) -> tuple[list[str], DataFrame | None]:
-    """Write the fact rows that ``lines`` add; returns the fact's folders and the new rows, None if there are none."""
-    folders = list(store.current_or_empty().paths.get(FACT_TABLE, ()))
-    rows = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products)
-    rows = with_sale_year(rows).persist()
+def _new_rows(store: WarehouseStore, current: Version, version: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
+    """Write those of ``rows`` that ``current`` does not hold; returns the fact's folders and the new rows."""
+    folders = list(current.paths.get(FACT_TABLE, ()))
     if folders:
         years = [r[0] for r in rows.select(FACT_PARTITION).distinct().collect()]  # bounded by the calendar
-        rows_to_add = not_stored(rows, store.read_paths(folders).where(F.col(FACT_PARTITION).isin(years)))
-    else:
-        rows_to_add = rows
-    added = store.write(rows_to_add, version, FACT_TABLE, [FACT_PARTITION])
-    rows.unpersist()
-    new = store.spark.read.schema(rows.schema).parquet(added)  # an empty partitioned write leaves no files
-    if not new.head(1):
-        return folders, None
-    folders.append(added)
+        rows = rows_not_in(rows, store.read_paths(folders).where(F.col(FACT_PARTITION).isin(years)))
+    by_year = rows.hint("rebalance", FACT_PARTITION)  # few files for each year, several where it is large
+    added = store.write(by_year, version, FACT_TABLE, [FACT_PARTITION])
+    new = store.read_paths([added])
+    if new.head(1):
+        folders.append(added)
     if len(folders) > COMPACT_AFTER:
         folders = [store.write(store.read_paths(folders), version, f"{FACT_TABLE}.compacted", [FACT_PARTITION])]
     return folders, new
 
 
-def _start(lines_stream: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
-    writer = lines_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
+def _days_with(store: WarehouseStore, current: Version, version: str, new: DataFrame) -> str:
+    """Write the stored daily revenue with the ``new`` fact rows added; returns its folder."""
+    days = new.groupBy("day_id").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("amount").alias("revenue"))
+    if DAY_REVENUE_TABLE in current.paths:
+        days = days.unionByName(store.read_paths(current.paths[DAY_REVENUE_TABLE]))
+    days = days.groupBy("day_id").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue")
+    )
+    return store.write(days, version, DAY_REVENUE_TABLE)
+
+
+def _start(
+    lines_stream: DataFrame, sources: Sources, store: WarehouseStore, table: str, checkpoint_path: str, available_now: bool
+) -> StreamingQuery:
+    """Add each batch's new rows to the fact, and to the daily revenue if that is ``table``."""
+
+    def merge(lines: DataFrame, version: str, batch: Batch) -> None:
+        fact = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products)
+        rows = with_sale_year(fact).persist()
+
+        def add() -> None:
+            current = store.current_or_empty()
+            folders, new = _new_rows(store, current, version, rows)
+            if not folders:
+                return
+            tables = {FACT_TABLE: folders}
+            if table == DAY_REVENUE_TABLE:
+                tables[table] = [_days_with(store, current, version, new)]
+            store.publish(version, tables, current, batch=batch)
+
+        until_published(add)
+        rows.unpersist()
+
+    writer = lines_stream.writeStream.foreachBatch(publishing_once(store, table, merge)).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -60,15 +88,9 @@ def start_fact_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Add each new distinct fact row once to ``fact_sales`` under ``result_root``,
-    which may be a built warehouse."""
+    which may be a built warehouse or the store of other streams."""
     store = WarehouseStore(lines_stream.sparkSession, result_root)
-
-    def merge(lines: DataFrame, version: str) -> None:
-        folders, _ = _add_to_fact(store, version, lines, sources)
-        if folders:
-            store.replace_folders(version, {FACT_TABLE: folders})
-
-    return _start(lines_stream, publishing_once(store, FACT_TABLE, merge), checkpoint_path, available_now)
+    return _start(lines_stream, sources, store, FACT_TABLE, checkpoint_path, available_now)
 
 
 def start_day_revenue_stream(
@@ -84,17 +106,4 @@ def start_day_revenue_stream(
     together, so readers always see one consistent result.  Needs a ``result_root``
     whose fact no other job writes."""
     store = WarehouseStore(lines_stream.sparkSession, result_root)
-
-    def merge(lines: DataFrame, version: str) -> None:
-        folders, new = _add_to_fact(store, version, lines, sources)
-        if new is None:
-            return
-        days = new.groupBy("day_id").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("amount").alias("revenue"))
-        if DAY_REVENUE_TABLE in store.current_or_empty().paths:
-            days = days.unionByName(store.read_current()[DAY_REVENUE_TABLE])
-        days = days.groupBy("day_id").agg(
-            F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue")
-        )
-        store.replace_folders(version, {FACT_TABLE: folders, DAY_REVENUE_TABLE: [store.write(days, version, DAY_REVENUE_TABLE)]})
-
-    return _start(lines_stream, publishing_once(store, DAY_REVENUE_TABLE, merge), checkpoint_path, available_now)
+    return _start(lines_stream, sources, store, DAY_REVENUE_TABLE, checkpoint_path, available_now)

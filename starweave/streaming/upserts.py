@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.operators.dimensions import customer_rows_from_latest, latest_invoice_dates
 from starweave.plans.store import WarehouseStore
-from starweave.streaming.common import publishing_once, read_published
+from starweave.streaming.common import Batch, publishing_once, read_published
 
 DIM_CUSTOMER = "dim_customer"
 LATEST_INVOICES = "latest_invoices"
@@ -51,8 +51,8 @@ def start_customer_dimension_stream(
     dimension of all invoices received so far."""
     store = WarehouseStore(invoices_stream.sparkSession, result_root)
 
-    def merge(latest: DataFrame, version: str) -> None:
-        store.upsert(version, DIM_CUSTOMER, customer_rows_from_latest(customers, latest), "customer_id")
+    def merge(latest: DataFrame, version: str, batch: Batch) -> None:
+        store.upsert(version, DIM_CUSTOMER, customer_rows_from_latest(customers, latest), "customer_id", batch=batch)
 
     handler = publishing_once(store, DIM_CUSTOMER, merge)
     return _start(latest_invoice_dates(invoices_stream), handler, checkpoint_path, available_now)
@@ -78,8 +78,8 @@ def start_invoice_upsert_stream(
     """Merge arriving invoice rows by invoice_id into ``latest_invoices``."""
     store = WarehouseStore(invoices_stream.sparkSession, result_root)
 
-    def merge(changed: DataFrame, version: str) -> None:
-        store.upsert(version, LATEST_INVOICES, changed, "invoice_id")
+    def merge(changed: DataFrame, version: str, batch: Batch) -> None:
+        store.upsert(version, LATEST_INVOICES, changed, "invoice_id", batch=batch)
 
     handler = publishing_once(store, LATEST_INVOICES, merge)
     return _start(latest_invoice_versions(invoices_stream), handler, checkpoint_path, available_now)

@@ -1,13 +1,15 @@
 """Publishing, staleness, failed builds and incremental refresh of the store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 import golden
+from starweave.operators.facts import FACT_COLUMNS
 from starweave.plans import warehouse
-from starweave.plans.store import NothingPublished, WarehouseStore
+from starweave.plans.store import NothingPublished, WarehouseStore, until_published
 from starweave.sources.tables import load_sources
 
 
@@ -158,7 +160,7 @@ def test_views_merge_changes_and_hide_layout_columns(spark, scratch):
 
 def test_a_broken_manifest_is_no_empty_store(spark, scratch, tmp_path):
     (tmp_path / "_published").mkdir()
-    (tmp_path / "_published" / "part.parquet").write_text("not a table")  # made up
+    (tmp_path / "_published" / "000000000001.json").write_text("not a list of tables")  # made up
     with pytest.raises(Exception) as caught:
         WarehouseStore(spark, scratch).current()
     assert not isinstance(caught.value, NothingPublished)
@@ -191,3 +193,67 @@ def test_replace_table_keeps_the_others_and_views_read_the_current_version(spark
     assert store.current().rows == {"a": 3, "b": 2}
     assert sorted(store.register_views("stored_")) == ["stored_a", "stored_b"]
     assert spark.sql("SELECT sum(x) FROM stored_a").first()[0] == 15
+
+
+def test_publications_of_other_tables_are_kept(spark, scratch):
+    a, b = WarehouseStore(spark, scratch), WarehouseStore(spark, scratch)
+    a.replace_table("a", spark.range(3))
+    started = a.current()
+    mine = a.write(spark.range(5), "mine", "a")
+    b.replace_table("b", spark.range(6))  # between a's reading and its publication
+    a.publish("mine", {"a": [mine]}, started)
+    assert b.current().rows == {"a": 5, "b": 6}
+    assert b.published(started.number).rows == {"a": 3}
+
+
+def test_a_second_writer_of_the_same_table_works_again(spark, scratch):
+    store, other, tries = WarehouseStore(spark, scratch), WarehouseStore(spark, scratch), []
+
+    def add_ten_rows():
+        current = store.current_or_empty()
+        folder = store.write(spark.range(10), f"try-{len(tries)}", "t")
+        if not tries:
+            other.replace_table("t", spark.range(3))
+        tries.append(current.rows)
+        return store.publish("added", {"t": [*current.paths.get("t", ()), folder]}, current)
+
+    assert until_published(add_ten_rows).rows == {"t": 13}
+    assert tries == [{}, {"t": 3}]
+
+
+def test_parallel_changes_are_all_there(spark, scratch):
+    def change(i):
+        WarehouseStore(spark, scratch).upsert(f"u{i}", f"t{i % 2}", spark.createDataFrame([(i, "x")], "k int, v string"), "k")
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(change, range(12)))
+    assert WarehouseStore(spark, scratch).current().number == 12
+    stored = WarehouseStore(spark, scratch).read_current()
+    assert [sorted(r.k for r in stored[t].collect()) for t in ("t0", "t1")] == [[0, 2, 4, 6, 8, 10], [1, 3, 5, 7, 9, 11]]
+
+
+def test_a_warehouse_without_sales(spark, scratch):
+    unsold = golden.sources(spark, invoice_lines=[])
+    expected = {"dim_customer": 5, "dim_product": 7, "dim_place": 6, "dim_calendar": 361, "fact_sales": 0}
+    assert counts(warehouse.build_warehouse(spark, unsold, scratch)) == expected
+    assert counts(warehouse.refresh_warehouse(spark, unsold, scratch)) == expected
+    assert counts(warehouse.refresh_tables(spark, unsold, scratch, ["fact_sales"])) == expected
+    assert warehouse.read_warehouse(spark, scratch)["fact_sales"].columns == list(FACT_COLUMNS)
+    change = golden.sources(spark).invoices
+    assert counts(warehouse.apply_invoice_changes(spark, golden.sources(spark), change, scratch))["fact_sales"] > 0
+
+
+def test_validation_of_changed_rows_only(spark, scratch):
+    # made up: name Lait gets a second subcategory; row 1 is as before, 2 is changed, 3 is new, 4 has no conflict
+    before = [(1, "Lait.Frais.A"), (2, "Lait.Frais.A"), (4, "Thon.Frais.C")]
+    after = [(1, "Lait.Frais.A"), (2, "Lait.Frais.B"), (3, "Lait.Frais."), (4, "Thon.Frais.C"), (5, "Riz.Frais.C"), (6, "Lait.Frais.B")]
+    earlier = warehouse.store_dimensions(spark, golden.sources(spark, products=before), scratch)
+    warehouse.store_dimensions(spark, golden.sources(spark, products=after), scratch)
+    found = warehouse.run_dimension_validation(spark, scratch, {"product": "new products"}, False, earlier.number)
+    assert sorted(map(tuple, found.collect())) == [
+        ("new products", "2", "CHILD OF", "name", "subcategory"),
+        ("new products", "3", "CHILD OF", "name", "subcategory"),
+        ("new products", "6", "CHILD OF", "name", "subcategory"),
+    ]
+    flagged = WarehouseStore(spark, scratch + "/quality").read_current()["exceptions_dim_product"]
+    assert {r.product_id for r in flagged.collect()} == {2, 3, 6}
