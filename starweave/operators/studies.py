@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.functions.calendar import date_of
 from starweave.functions.measures import AMOUNT_TYPE, age_band, age_in_years
 from starweave.operators.facts import FACT_COLUMNS, resolved_lines
 from starweave.sources.tables import Sources
@@ -170,3 +171,66 @@ def products_bought_together(invoice_lines: DataFrame, least_per_mille: int = 1)
             (confidence / (F.col("other_baskets") / F.lit(n))).alias("lift"),
         )
     )
+
+
+def repurchase_curve(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """How long customers take to buy again after their first, second and each later purchase.
+
+    A purchase is a day with sales of the customer.  Customers who have not come back
+    by the end of the calendar count as waiting up to then: ``at_risk`` holds every wait
+    that lasted at least ``days``, and ``still_waiting`` is the product of the shares
+    that did not end on each day so far (the product-limit estimate).
+    """
+    days = dim_calendar.select("day_id", date_of(F.col("year"), F.col("day_of_year")).alias("day"))
+    last = days.agg(F.max("day").alias("last"))  # one row
+    by_time = Window.partitionBy("customer_id").orderBy("day")  # a row per day at most
+    waits = (
+        fact.select("customer_id", "day_id")
+        .distinct()
+        .join(days, "day_id")
+        .select("day", F.row_number().over(by_time).alias("purchase_number"), F.lead("day").over(by_time).alias("next"))
+        .join(F.broadcast(last))
+        .groupBy("purchase_number", F.datediff(F.coalesce("next", "last"), "day").alias("days"))
+        .agg(F.count(F.lit(1)).alias("waits"), F.count("next").alias("returned"))
+    )
+    numbered = Window.partitionBy("purchase_number")  # a row per length of wait
+    at_risk = waits.withColumn("at_risk", F.sum("waits").over(numbered.orderBy(F.desc("days")))).where("returned > 0")
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(numbered.orderBy("days"))
+    return at_risk.select("purchase_number", "days", "at_risk", "returned", left.alias("still_waiting"))
+
+
+def discount_response(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """How many more units a sale of each product has for a further percentage point of discount.
+
+    The slope of quantity over discount comes from sums that add up, kept in whole
+    hundredths of a point.  ``effect`` draws it towards the slope within the category,
+    the more the less the product's discounts vary, so a product with a single discount
+    has its category's effect.
+    """
+    x, y = (F.col("discount_pct") * 100).cast("decimal(20,0)"), F.col("quantity").cast("decimal(20,0)")
+
+    def whole(value):
+        return F.sum(value).cast("decimal(19,0)")
+
+    n = F.col("sales")
+    spread = (n * F.col("xx") - F.col("x") * F.col("x")).cast("double") / n / 10_000
+    joint = (n * F.col("xy") - F.col("x") * F.col("y")).cast("double") / n / 100
+    products = (
+        fact.where((F.col("quantity") > 0) & F.col("discount_pct").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("sales"), whole(x).alias("x"), whole(y).alias("y"), whole(x * x).alias("xx"), whole(x * y).alias("xy"))
+        .join(dim_product.select("product_id", "category"), "product_id")
+        .select("product_id", "category", "sales", spread.alias("d"), joint.alias("q"))
+    )
+    varied = F.when(F.col("d") != 0, F.col("d"))
+    categories = products.groupBy(F.col("category").alias("own_category")).agg(
+        (F.sum(F.when(F.col("d") != 0, F.col("q"))) / F.sum(varied)).alias("category_effect"), F.avg(varied).alias("w")
+    )
+    return products.join(categories, F.col("category").eqNullSafe(F.col("own_category"))).select(
+        "product_id",
+        "category",
+        "sales",
+        (F.when(F.col("d") != 0, F.col("q")) / varied).alias("own_effect"),
+        "category_effect",
+        ((F.col("q") + F.col("w") * F.col("category_effect")) / (F.col("d") + F.col("w"))).alias("effect"),
+    )

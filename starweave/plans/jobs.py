@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.config import fresh_dir
-from starweave.operators import approx, audits, quality, segments, studies
+from starweave.config import fresh_dir, work_root
+from starweave.operators import approx, audits, discovery, place_names, quality, segments, shifts, studies
 from starweave.operators.facts import resolved_lines
 from starweave.plans import mart as mart_reports
-from starweave.plans import reports, warehouse
+from starweave.plans import cube, reports, warehouse
 from starweave.plans.star import Star, build_star
+from starweave.plans.store import WarehouseStore
 from starweave.sources.ingest import ingest_sources
 from starweave.sources.tables import load_mart, load_sources
 
@@ -235,6 +236,11 @@ def mart_unresolved_sales(spark: SparkSession, root: str) -> DataFrame:
     return mart_reports.unresolved_sales(load_mart(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's ten segments of region, category and name that depart most from the general change."""
+    return mart_reports.revenue_change_drivers(load_mart(spark, root))
+
+
 # --- audits --------------------------------------------------------------
 
 def customers_without_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +323,12 @@ def hierarchy_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.profile_hierarchies(_star(spark, root).tables())
 
 
+def hierarchy_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of each dimension determine which others, but for one row in twenty."""
+    star = _star(spark, root)
+    return discovery.discover_hierarchies({h.name: (star.tables()[h.table], h.key) for h in quality.HIERARCHIES})
+
+
 # --- approximate aggregates ----------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -373,6 +385,21 @@ def customer_segment_lookup(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.customer_segment(spark, path, "30-45 ans", "F")
 
 
+def sales_cube_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store the cube of sales over the time, product and place hierarchies."""
+    return cube.store_sales_cube(spark, _star(spark, root).tables(), fresh_dir(spark, "warehouse"))
+
+
+def place_name_standardization(spark: SparkSession, root: str) -> DataFrame:
+    """Store a standard name for every spelling of a city or country, and the places with these names."""
+    work_root(spark)  # for the checkpoints
+    places, store = _star(spark, root).dim_place, WarehouseStore(spark, fresh_dir(spark, "warehouse"))
+    store.replace_table("place_names", place_names.standard_names(places))
+    names = store.read_current()["place_names"]
+    store.replace_table("dim_place", place_names.with_standard_names(places, names))
+    return names
+
+
 def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the invoice lines that cannot enter the fact, with the reason."""
     s = load_sources(spark, root)
@@ -401,6 +428,12 @@ def customer_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_profile(customer_clusters(spark, root))
 
 
+def customer_reach_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers behind every subtotal of the sales cube."""
+    star = _star(spark, root)
+    return cube.customer_reach(star.fact_sales, star.dim_calendar, star.dim_product, star.dim_place)
+
+
 # --- studies -------------------------------------------------------------
 
 def place_revenue_by_country_code(spark: SparkSession, root: str) -> DataFrame:
@@ -435,3 +468,21 @@ def customer_band_history(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Confidence and lift of product pairs on at least one in a thousand invoices."""
     return studies.products_bought_together(load_sources(spark, root).invoice_lines)
+
+
+def repurchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long customers take to buy again after each purchase, counting those still waiting."""
+    star = _star(spark, root)
+    return studies.repurchase_curve(star.fact_sales, star.dim_calendar)
+
+
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    """Further units per sale for each percentage point of discount, per product."""
+    star = _star(spark, root)
+    return studies.discount_response(star.fact_sales, star.dim_product)
+
+
+def revenue_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each category's monthly revenue kept its level."""
+    star = _star(spark, root)
+    return shifts.revenue_level_shifts(star.fact_sales, star.dim_product, star.dim_calendar)

@@ -168,3 +168,46 @@ def unresolved_sales(mart: Mart) -> DataFrame:
         .select("customer_id", "product_id", "time_id", "quantity", "unit_price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+SEGMENT = ("region", "category", "name")
+
+
+def revenue_change_drivers(mart: Mart, k: int = 10) -> DataFrame:
+    """For each year, the ``k`` segments whose revenue departs most from the general change.
+
+    A segment fixes one or more of region, category and product name.  ``excess`` is its
+    revenue less what it would have if it had changed like the whole mart since the year
+    before.  A segment that holds the same sales as one fixing fewer columns is left out,
+    as the shorter description says it all.  Ties share a rank.
+    """
+    detail = mart_star(mart).groupBy("year", *SEGMENT).agg(F.coalesce(_revenue("total"), F.lit(0)).alias("revenue"), F.sum("rows").alias("rows"))
+    totals = detail.groupBy("year").agg(F.sum("revenue").alias("total"))
+    before = totals.select((F.col("year") + 1).alias("year"), F.col("total").alias("total_before")).where("total_before != 0")
+    growth = totals.join(before, "year").select("year", (F.col("total").cast("double") / F.col("total_before").cast("double")).alias("growth"))
+
+    none = F.lit(0).cast(REVENUE_TYPE)
+    as_now = F.struct("year", F.col("revenue").alias("revenue"), none.alias("previous"))
+    as_before = F.struct((F.col("year") + 1).alias("year"), none.alias("revenue"), F.col("revenue").alias("previous"))
+    sets = [[c for i, c in enumerate(SEGMENT) if fixed >> i & 1] for fixed in range(1, 1 << len(SEGMENT))]
+    segments = (
+        detail.select(*SEGMENT, "rows", F.inline(F.array(as_now, as_before)))
+        .groupingSets([["year", *columns] for columns in sets], "year", *SEGMENT)
+        .agg(_revenue("revenue").alias("revenue"), _revenue("previous").alias("previous_revenue"), F.sum("rows").alias("rows"), F.grouping_id().alias("grouping_id"))
+        .join(growth, "year")
+        .withColumn("segment", F.struct("grouping_id", *SEGMENT))
+    )
+
+    def without(column: str) -> Column:
+        """The segment that leaves ``column`` open, NULL if it is open already or the only one fixed."""
+        bit = 1 << (len(SEGMENT) - 1 - SEGMENT.index(column))
+        open_already = F.col("grouping_id").bitwiseAND(bit) != 0
+        wider = F.struct((F.col("grouping_id") + bit).alias("grouping_id"), *[F.when(F.lit(c != column), F.col(c)).alias(c) for c in SEGMENT])
+        return F.when(~open_already & (F.col("grouping_id") + bit < (1 << len(SEGMENT)) - 1), wider)
+
+    wider = segments.select("year", "rows", F.col("segment").alias("narrow"), F.explode(F.array_compact(F.array(*map(without, SEGMENT)))).alias("segment"))
+    repeated = wider.join(segments.select("year", "rows", "segment"), ["year", "rows", "segment"], "left_semi")
+    own = segments.join(repeated.select("year", F.col("narrow").alias("segment")), ["year", "segment"], "left_anti")
+    excess = F.col("revenue").cast("double") - F.col("previous_revenue").cast("double") * F.col("growth")
+    ranked = top_ranked(own.withColumn("excess", excess).withColumn("size", F.abs("excess")), "size", k, ["year"])
+    return ranked.select("year", *SEGMENT, "grouping_id", "previous_revenue", "revenue", "excess", "rank")

@@ -631,3 +631,118 @@ SELECT p.product_id, p.other_product_id, p.baskets, p.baskets / s.c AS confidenc
        (p.baskets / s.c) / (o.c / n.n) AS lift
 FROM pairs p JOIN single s ON s.product_id = p.product_id JOIN single o ON o.product_id = p.other_product_id, n
 WHERE 1000 * p.baskets >= n.n"""
+
+# --- the sales cube -----------------------------------------------------------
+
+_CUBE_SETS = ", ".join(
+    "(" + ", ".join([*["year", "quarter", "month"][:t], *["category", "subcategory"][:p], *["country"][:l]]) + ")"
+    for t in range(4) for p in range(3) for l in range(2)
+)
+_CUBE = _with("fact", "dim_calendar", "dim_product", "dim_place") + """
+SELECT CAST(3 - grouping(year) - grouping(quarter) - grouping(month) AS INTEGER) AS time_depth,
+       CAST(2 - grouping(category) - grouping(subcategory) AS INTEGER) AS product_depth,
+       CAST(1 - grouping(country) AS INTEGER) AS place_depth,
+       year, quarter, month, category, subcategory, country, {measures}
+FROM fact JOIN dim_calendar USING (day_id) JOIN dim_product USING (product_id) JOIN dim_place USING (place_id)
+GROUP BY GROUPING SETS ({sets})"""
+SALES_CUBE_BUILD = _CUBE.format(
+    measures="CAST(sum(amount) AS DECIMAL(38,6)) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS rows",
+    sets=_CUBE_SETS,
+)
+CUSTOMER_REACH_CUBE = _CUBE.format(measures="count(DISTINCT customer_id) AS customers", sets=_CUBE_SETS)
+
+# --- changed dimension rows after the invoices loaded from 2011 on --------------
+
+_DIMENSION_COLUMNS = {
+    "dim_product": ("product_id", PRODUCT_LEVELS, "test dim prod"),
+    "dim_customer": ("customer_id", CUSTOMER_LEVELS, "test dim client"),
+    "dim_place": ("place_id", PLACE_LEVELS, "test dim lieu"),
+    "dim_calendar": ("day_id", CALENDAR_LEVELS, "test dim temps"),
+}
+
+
+def _changed_conflicts(dim: str) -> str:
+    key, levels, label = _DIMENSION_COLUMNS[dim]
+    before = _with(dim).replace("FROM invoices", "FROM earlier_invoices").removeprefix("WITH ")
+    after = _with(dim)
+    edges = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS level, '{p}' AS parent_level, CAST({c} AS VARCHAR) AS child, CAST({p} AS VARCHAR) AS parent, "
+        f"CAST({key} AS VARCHAR) AS row_key, {dim} IN (SELECT fresh FROM fresh) AS is_new FROM {dim}"
+        for c, p in zip([key, *levels], levels)
+    )
+    return f"""SELECT '{label}' AS label, row_key, 'CHILD OF' AS relationship, level, parent_level FROM (
+{after}, fresh AS (
+  SELECT * FROM {dim} EXCEPT
+  (WITH earlier_invoices AS (SELECT * FROM invoices WHERE loaded_at < TIMESTAMP '2011-01-01'), {before} SELECT * FROM {dim})),
+edges AS ({edges})
+SELECT DISTINCT e.row_key, e.level, e.parent_level FROM edges e
+JOIN (SELECT level, child FROM edges WHERE child IS NOT NULL AND parent IS NOT NULL
+      GROUP BY level, child HAVING count(DISTINCT parent) > 1) USING (level, child)
+WHERE is_new)"""
+
+
+DIMENSION_CHANGE_VALIDATION = "\nUNION ALL\n".join(map(_changed_conflicts, _DIMENSION_COLUMNS))
+
+# --- studies of customers, discounts and changes ---------------------------------
+
+REPURCHASE_CURVE = _with("fact", "dim_calendar") + """, days AS (
+    SELECT day_id, make_date(year, 1, 1) + (day_of_year - 1) AS day FROM dim_calendar),
+buys AS (SELECT DISTINCT customer_id, day FROM fact JOIN days USING (day_id)),
+waits AS (
+    SELECT CAST(row_number() OVER own AS INTEGER) AS purchase_number, lead(day) OVER own AS back,
+           CAST(coalesce(lead(day) OVER own, (SELECT max(day) FROM days)) - day AS INTEGER) AS days
+    FROM buys WINDOW own AS (PARTITION BY customer_id ORDER BY day)),
+ended AS (
+    SELECT purchase_number, days, count(*) AS returned FROM waits WHERE back IS NOT NULL GROUP BY ALL),
+risks AS (
+    SELECT e.purchase_number, e.days, e.returned,
+           (SELECT count(*) FROM waits w WHERE w.purchase_number = e.purchase_number AND w.days >= e.days) AS at_risk
+    FROM ended e)
+SELECT purchase_number, days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY purchase_number ORDER BY days) AS still_waiting
+FROM risks"""
+
+DISCOUNT_RESPONSE = _with("fact", "dim_product") + """, used AS (
+    SELECT product_id, category, CAST(discount_pct AS DOUBLE) AS x, quantity AS y,
+           avg(CAST(discount_pct AS DOUBLE)) OVER own AS mx, avg(quantity) OVER own AS my,
+           min(discount_pct) OVER own <> max(discount_pct) OVER own AS varied
+    FROM fact JOIN dim_product USING (product_id) WHERE quantity > 0 AND discount_pct IS NOT NULL
+    WINDOW own AS (PARTITION BY product_id)),
+per_product AS (
+    SELECT product_id, category, count(*) AS sales,
+           CASE WHEN bool_and(varied) THEN sum((x - mx) * (x - mx)) ELSE 0 END AS d,
+           CASE WHEN bool_and(varied) THEN sum((x - mx) * (y - my)) ELSE 0 END AS q
+    FROM used GROUP BY product_id, category),
+effects AS (
+    SELECT *, sum(q) OVER same / nullif(sum(d) OVER same, 0) AS category_effect,
+           avg(nullif(d, 0)) OVER same AS w
+    FROM per_product WINDOW same AS (PARTITION BY category))
+SELECT product_id, category, sales, q / nullif(d, 0) AS own_effect, category_effect,
+       (q + w * category_effect) / (d + w) AS effect
+FROM effects"""
+
+REVENUE_CHANGE_DRIVERS = _with("star") + """, yearly AS (
+    SELECT year, coalesce(sum(sale), 0) AS total FROM star GROUP BY year),
+growth AS (
+    SELECT y.year, CAST(y.total AS DOUBLE) / CAST(p.total AS DOUBLE) AS growth
+    FROM yearly y JOIN yearly p ON p.year = y.year - 1 WHERE p.total <> 0),
+sides AS (
+    SELECT year, region, category, name, sale AS now, 0 AS before FROM star
+    UNION ALL SELECT year + 1, region, category, name, 0, sale FROM star),
+segments AS (
+    SELECT year, region, category, name, grouping(region, category, name) AS grouping_id, count(*) AS n,
+           CAST(coalesce(sum(before), 0) AS DECIMAL(38,2)) AS previous_revenue, CAST(coalesce(sum(now), 0) AS DECIMAL(38,2)) AS revenue
+    FROM sides GROUP BY GROUPING SETS ((year, region), (year, category), (year, name), (year, region, category),
+        (year, region, name), (year, category, name), (year, region, category, name))),
+own AS (
+    SELECT s.*, CAST(revenue AS DOUBLE) - CAST(previous_revenue AS DOUBLE) * growth AS excess
+    FROM segments s JOIN growth USING (year)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM segments w
+        WHERE w.year = s.year AND w.n = s.n AND w.grouping_id <> s.grouping_id AND (w.grouping_id & s.grouping_id) = s.grouping_id
+          AND (w.grouping_id & 4 > 0 OR w.region IS NOT DISTINCT FROM s.region)
+          AND (w.grouping_id & 2 > 0 OR w.category IS NOT DISTINCT FROM s.category)
+          AND (w.grouping_id & 1 > 0 OR w.name IS NOT DISTINCT FROM s.name)))
+SELECT year, region, category, name, grouping_id, previous_revenue, revenue, excess,
+       CAST(rank() OVER (PARTITION BY year ORDER BY abs(excess) DESC) AS INTEGER) AS rank
+FROM own QUALIFY rank <= 10"""

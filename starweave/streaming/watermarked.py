@@ -1,13 +1,16 @@
-"""Daily revenue from streamed invoices, closing each day after a lateness
+"""Daily revenue from streamed invoices and lines, closing each day after a lateness
 limit.
 
-Invoices arrive as a stream in loading order; each invoice brings its lines
-(read from the static lines, prices, customers and products, resolved as the
-fact resolves them).  The event time is the invoice date.  The watermark
-trails the latest invoice date seen by the lateness limit: a day is emitted
-once, when the watermark passes its end, and invoices dated before the
-watermark when they arrive are dropped.  Exact repeats of an invoice row
-arriving within the limit count once.
+Invoices and their lines arrive as two streams, in any order.  Each line carries the
+time at which it was registered, which lies within ``JOIN_WITHIN`` of its invoice's
+date.  A line is joined with its invoice when both have arrived; because of that bound
+a side that has waited long enough can never find its partner any more and is dropped
+from the state, so the state holds a few days of sales and no batch reads stored lines.
+
+The watermark trails the latest time seen in both streams by the lateness limit.  A day
+is emitted once, when the watermark passes its end; invoices and lines dated before the
+watermark when they arrive are dropped.  Exact repeats of an invoice row arriving within
+the limit count once, every line counts.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starweave.functions.measures import AMOUNT_TYPE, elapsed_micros, line_amount
 
 DEFAULT_LATENESS = "3 days"
+JOIN_WITHIN = "3 days"
 
 
 def event_time(local: F.Column) -> F.Column:
@@ -31,31 +35,39 @@ def event_time(local: F.Column) -> F.Column:
 
 def daily_revenue_stream(
     invoices_stream: DataFrame,
-    invoice_lines: DataFrame,
+    lines_stream: DataFrame,
     customers: DataFrame,
     prices: DataFrame,
     products: DataFrame,
     lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Streaming (day, lines, revenue) of closed days."""
+    """Streaming (day, lines, revenue) of closed days.
+
+    ``lines_stream`` has the columns of the invoice lines and ``registered_at``."""
     invoices = (
         invoices_stream.where(F.col("invoice_date").isNotNull())
         .select("invoice_id", "customer_id", "invoice_date", event_time(F.col("invoice_date")).alias("event_time"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["invoice_id", "customer_id", "invoice_date"])
+        .join(customers.select("customer_id").distinct(), "customer_id")
     )
-    lines = invoice_lines.select("invoice_id", "product_id", "quantity", "price_id").join(
-        products.select("product_id"), "product_id", "left_semi"
-    )
-    resolved = (
-        invoices.join(customers.select("customer_id").distinct(), "customer_id")
-        .join(lines, "invoice_id")
+    lines = (
+        lines_stream.where(F.col("registered_at").isNotNull())
+        .select(
+            F.col("invoice_id").alias("line_invoice_id"),
+            "product_id",
+            "quantity",
+            "price_id",
+            event_time(F.col("registered_at")).alias("line_time"),
+        )
+        .withWatermark("line_time", lateness)
+        .join(products.select("product_id"), "product_id", "left_semi")
         .join(prices.select("price_id", "unit_price", "discount_pct"), "price_id")
     )
+    near = F.expr(f"line_time BETWEEN event_time - INTERVAL {JOIN_WITHIN} AND event_time + INTERVAL {JOIN_WITHIN}")
     return (
-        resolved.groupBy(
-            F.window("event_time", "1 day").alias("window"), F.to_date("invoice_date").alias("day")
-        )
+        invoices.join(lines, (F.col("invoice_id") == F.col("line_invoice_id")) & near)
+        .groupBy(F.window("event_time", "1 day").alias("window"), F.to_date("invoice_date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct")))
@@ -68,7 +80,7 @@ def daily_revenue_stream(
 
 def start_daily_revenue_stream(
     invoices_stream: DataFrame,
-    invoice_lines: DataFrame,
+    lines_stream: DataFrame,
     customers: DataFrame,
     prices: DataFrame,
     products: DataFrame,
@@ -79,7 +91,7 @@ def start_daily_revenue_stream(
 ) -> StreamingQuery:
     """Append each closed day once to the Parquet table at ``output_path``."""
     writer = (
-        daily_revenue_stream(invoices_stream, invoice_lines, customers, prices, products, lateness)
+        daily_revenue_stream(invoices_stream, lines_stream, customers, prices, products, lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import golden
 from starweave.plans.star import build_star
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from starweave.plans.store import WarehouseStore
 from starweave.plans.warehouse import build_warehouse
 from starweave.sources.schemas import SOURCE_SCHEMAS
@@ -94,20 +95,33 @@ def test_invoice_upsert_keeps_latest_version(spark, scratch):
 
 def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     s = golden.sources(spark)
-    landing, out = f"{scratch}/landing", f"{scratch}/daily"
-    land(spark, landing, "invoices", [(100, 1, dt(2010, 1, 10, 9), dt(2010, 1, 11))])
-    land(spark, landing, "invoices", [(102, 2, dt(2010, 1, 20, 9), dt(2010, 1, 21))])
-    land(spark, landing, "invoices", [(103, 3, dt(2010, 1, 5, 9), dt(2010, 1, 22))])  # 15 days late
-    land(spark, landing, "invoices", [(101, 1, dt(2010, 1, 30, 9), dt(2010, 1, 31))])
+    lines_schema = StructType([*SOURCE_SCHEMAS["invoice_lines"], StructField("registered_at", TimestampNTZType())])
+    out = f"{scratch}/daily"
+    batches = [  # invoices and lines that arrive together
+        ([(100, 1, dt(2010, 1, 10, 9), dt(2010, 1, 11))], [(102, 11, 7, 2, dt(2010, 1, 20, 9))]),  # the line comes first
+        ([(102, 2, dt(2010, 1, 20, 9), dt(2010, 1, 21))] * 2, [(100, 10, 4, 1, dt(2010, 1, 10, 9))]),  # 10 days late at most
+        ([(104, 4, dt(2010, 1, 21, 9), dt(2010, 1, 22))], [(104, 10, 5, 1, dt(2010, 1, 21, 9)), (104, 10, 1, 1, None)]),
+        ([(103, 3, dt(2010, 1, 5, 9), dt(2010, 1, 22))], [(103, 12, 5, 3, dt(2010, 1, 5, 9))]),  # both 15 days late
+        ([(101, 1, dt(2010, 2, 20, 9), dt(2010, 2, 21))], [(101, 10, 6, 1, dt(2010, 2, 20, 9))]),
+        ([(106, 1, dt(2010, 2, 21, 9), dt(2010, 2, 22))], [(106, 10, 6, 1, dt(2010, 2, 21, 9))]),
+        ([(105, 1, dt(2010, 2, 21, 9), dt(2010, 2, 22))], [(104, 10, 9, 1, dt(2010, 1, 21, 9))]),  # this line is a month late
+    ]
+    for invoices, lines in batches:
+        land(spark, f"{scratch}/invoices", "invoices", invoices)
+        spark.createDataFrame(lines, lines_schema).coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    lines = spark.readStream.schema(lines_schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/lines")
     query = watermarked.start_daily_revenue_stream(
-        stream(spark, landing, "invoices"), s.invoice_lines, s.customers, s.prices, s.products, out, f"{scratch}/c"
+        stream(spark, f"{scratch}/invoices", "invoices"), lines, s.customers, s.prices, s.products, out, f"{scratch}/c", lateness="12 days"
     )
     run_to_end(query)
     got = {r.day: (r.lines, r.revenue) for r in spark.read.parquet(out).collect()}
-    assert got[dt(2010, 1, 10).date()] == (1, D("40"))
-    assert got[dt(2010, 1, 20).date()] == (1, D("126"))
-    assert dt(2010, 1, 5).date() not in got
-    assert dt(2010, 1, 30).date() not in got  # still open when the stream ends
+    assert got == {
+        dt(2010, 1, 10).date(): (1, D("40")),
+        dt(2010, 1, 20).date(): (1, D("126")),
+        dt(2010, 1, 21).date(): (1, D("50")),
+    }
+    kept = [op.numRowsTotal for op in query.lastProgress.stateOperators] if query.lastProgress else []
+    assert all(n <= 12 for n in kept)  # the join alone would hold 26 entries if nothing expired
 
 
 def forget_last_commit(checkpoint):
