@@ -9,15 +9,16 @@ The text holds the item if the tiles cover enough of the item's words.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.shingles import LETTERS_AND_DIGITS, shingle_hashes, text_pieces, word_hashes
+from starweave.llm.tables import stored
 
 SHORTEST_TILE = 5  # words
 COVERED_PERCENT = 60
@@ -27,7 +28,10 @@ MAP_BITS = 22
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Words of some items, and the hashes of every ``SHORTEST_TILE`` words in order with their places."""
+    """Words of some items, and the hashes of every ``SHORTEST_TILE`` words in order with their places.
+
+    ``short`` holds the items with fewer words: by their number the hashes in order, and the items.
+    """
 
     ids: list[object]
     words: list[np.ndarray]
@@ -35,6 +39,7 @@ class Benchmark:
     item: np.ndarray
     place: np.ndarray
     present: np.ndarray  # whether any seed has these lowest bits
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[object], texts: list[str | None]) -> Benchmark:
@@ -49,7 +54,31 @@ def index_items(ids: list[object], texts: list[str | None]) -> Benchmark:
     place = np.concatenate([*[np.arange(len(r)) for r in runs], np.zeros(0, np.int64)])
     present = np.zeros(1 << MAP_BITS, bool)
     present[seeds & np.uint64((1 << MAP_BITS) - 1)] = True
-    return Benchmark(ids, words, seeds[order], item[order], place[order], present)
+    short = {}
+    for size in range(1, SHORTEST_TILE):
+        own = [i for i, w in enumerate(words) if len(w) == size]
+        if own:
+            whole = np.concatenate([shingle_hashes(words[i], size) for i in own])
+            by_hash = np.argsort(whole, kind="stable")
+            short[size] = whole[by_hash], np.array(own)[by_hash]
+    return Benchmark(ids, words, seeds[order], item[order], place[order], present, short)
+
+
+def short_items(words: np.ndarray, ends: np.ndarray, benchmark: Benchmark) -> Iterator[tuple[int, int, int, int]]:
+    """Short items that occur whole, as (text, item, first word, end word), each at its first place in a text."""
+    for size, (hashes, items) in benchmark.short.items():
+        if len(words) < size:
+            continue
+        runs = shingle_hashes(words, size)
+        at = np.flatnonzero(np.isin(runs, hashes))
+        doc = np.searchsorted(ends, at, side="right") - 1
+        inside = at + size <= ends[doc + 1]  # not across two texts
+        at, doc = at[inside], doc[inside]
+        _, first = np.unique(np.stack([doc, runs[at].view(np.int64)]), axis=1, return_index=True)
+        for i in np.sort(first).tolist():
+            a, b = np.searchsorted(hashes, runs[at[i]], side="left"), np.searchsorted(hashes, runs[at[i]], side="right")
+            start = int(at[i] - ends[doc[i]])
+            yield from ((int(doc[i]), int(item), start, start + size) for item in items[a:b])
 
 
 def tiles(in_item: np.ndarray, in_text: np.ndarray, size: int) -> list[tuple[int, int, int]]:
@@ -85,6 +114,8 @@ def contained_items(texts: pa.Array, benchmark: Benchmark) -> list[list[tuple[ob
         words, ends = word_hashes(data, bounds, LETTERS_AND_DIGITS)
         held: list[list[tuple[object, float, int, int]]] = [[] for _ in bounds[1:]]
         result += held
+        for d, i, start, end in short_items(words, ends, benchmark):
+            held[d].append((benchmark.ids[i], 1.0, start, end))
         if len(words) < SHORTEST_TILE or not len(benchmark.seeds):
             continue
         runs = shingle_hashes(words, SHORTEST_TILE)
@@ -118,31 +149,34 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Each is a struct of item_id, covered (share of the item's words), first_word and
     end_word.  A text without leaks, also a null one, has an empty list.  Words are
     runs of letters and digits whatever their case.  Items with fewer than
-    ``SHORTEST_TILE`` words, which ordinary prose may hold, are never found.  The
-    benchmark goes to the tasks in blocks, so it may have any size.  A column
-    called ``leaks`` is replaced.
+    ``SHORTEST_TILE`` words are found where all their words stand together in order;
+    items without words are in no text.  A benchmark of more than ``BLOCK_ITEMS`` items
+    goes to the tasks one block after the other, and the documents are stored in
+    between, so no task holds more than one block.  A column called ``leaks`` is replaced.
     """
     spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    fields = f"array<struct<item_id:{id_type},covered:double,first_word:long,end_word:long>>"
-    benchmark = benchmark.select("item_id", "text").distinct()
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     place = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
 
-    def leaks_of(block: int):
-        items = benchmark.filter(place == block).toPandas()
-        sent = spark.sparkContext.broadcast(index_items(items["item_id"].tolist(), [t if isinstance(t, str) else None for t in items["text"]]))
+    def leaks_of(block: int) -> Column:
+        own = items.filter(place == block).toArrow()  # a block
+        sent = spark.sparkContext.broadcast(index_items(own["item_id"].to_pylist(), own["text"].to_pylist()))
 
-        @F.arrow_udf(fields)
+        @F.arrow_udf(LEAKS.format("string"))
         def find(texts: pa.Array) -> pa.Array:
             found = contained_items(texts, sent.value)
             rows = [[dict(zip(("item_id", "covered", "first_word", "end_word"), leak)) for leak in leaks] for leaks in found]
-            return pa.array(rows, pa.list_(pa.struct([("item_id", ID_TYPES.get(id_type, pa.string())), ("covered", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())])))
+            return pa.array(rows, pa.list_(pa.struct([("item_id", pa.string()), ("covered", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())])))
 
-        return find("text")
+        return find("text").cast(LEAKS.format(id_type))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "leaks"]
-    return docs.select(*kept, reduce(lambda a, b: F.concat(a, b), map(leaks_of, range(blocks))).alias("leaks"))
+    found = docs.select(*kept, leaks_of(0).alias("leaks"))
+    for block in range(1, blocks):
+        found = stored(found, "leaks").select(*kept, F.concat("leaks", leaks_of(block)).alias("leaks"))
+    return found
 
 
-ID_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+LEAKS = "array<struct<item_id:{},covered:double,first_word:bigint,end_word:bigint>>"

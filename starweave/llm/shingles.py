@@ -47,8 +47,8 @@ def run_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of every run of ``letters`` from one of ``starts`` to the next; zeros at its end do not count."""
     lengths = np.diff(np.append(starts, len(letters)))
     place = np.arange(starts[0], len(letters)) - np.repeat(starts, lengths)
-    powers = np.multiply.accumulate(np.full(lengths.max(), STEP))
-    return mix(np.add.reduceat(letters[starts[0] :] * powers[place], starts - starts[0]))
+    factors = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64)) | np.uint64(1)  # unrelated, so that no pattern of letters cancels out
+    return mix(np.add.reduceat(letters[starts[0] :] * factors[place], starts - starts[0]))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

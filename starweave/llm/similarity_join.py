@@ -290,8 +290,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component; a row repeated in full stays once."""
     leading = similar_documents(docs, words, percent).filter("leads").select(F.col("row_key").alias("_row_key")).distinct()
-    kept = docs.withColumn("_row_key", row_key()).join(leading, "_row_key", "left_semi")
-    return kept.dropDuplicates(["_row_key"]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("_row_key"))  # whatever the columns are called
+    return rows.join(leading, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select("row.*")
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from starweave.llm.shingles import mix, run_hashes, text_pieces
 
@@ -64,18 +63,21 @@ NO_WORDS = Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.i
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` vocabulary file, without adding special tokens.
 
-    Names of special tokens in a text are ordinary text.  Texts of vocabularies
-    that are not byte-level are encoded whole.
+    A text that spells the name of an added token gets that token's id there, as the
+    library does it.  Such texts are encoded whole, as are all texts of vocabularies
+    that are not byte-level.
     """
 
     def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer  # only workers need the library
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         with open(vocabulary, encoding="utf-8") as file:
             settings = json.load(file)
         splitter = settings.get("pre_tokenizer") or {}
         self.by_word = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space") and not settings.get("normalizer")
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token["content"].encode() for token in settings.get("added_tokens") or []]
         tokens = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
         self.begins_word[[i for token, i in tokens.items() if token.startswith("Ġ")]] = True
@@ -87,9 +89,20 @@ class TextEncoder:
             yield from self._whole(texts.fill_null("").to_pylist())
             return
         for _, data, bounds in text_pieces(texts):
+            if self._names_added_token(data.tobytes()):
+                yield from self._one_by_one(data, bounds)
+                continue
             ids, ends = self._piece(data, bounds)
             yield from np.split(ids, ends[1:-1]) if len(ends) > 2 else [ids]
 
+    def _names_added_token(self, text: bytes) -> bool:
+        return any(name in text for name in self.added)
+
+    def _one_by_one(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            text = data[a:b].tobytes()
+            yield self._whole([text.decode()])[0] if self._names_added_token(text) else self._piece(data[a:b], np.array([0, b - a]))[0]
+
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -56,8 +56,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
     return rows.join(originals, "digest", "left").withColumn("original", revisits)
 
 
-def record_id(page_id: object, serial: object) -> str:
-    return f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}:{int(serial)}>"
+def record_id(page_id: str | None, serial: int) -> str:
+    return f"<urn:page:{page_id or ''}:{serial}>"
 
 
 def chunked(body: bytes) -> bytes:
@@ -136,7 +136,10 @@ def write_archives(pages: DataFrame) -> DataFrame:
             out.close()
             yield pd.DataFrame({"path": [name], "records": [count]})
 
-    listed = stored(with_originals(pages).mapInPandas(write, "path string, records long"), "warc-files")
+    # Ids go as text: next to a null, pandas would turn numbers into doubles.
+    as_text = F.when(F.col("original").isNotNull(), F.struct(F.col("original.page_id").cast("string").alias("page_id"), "original.serial"))
+    rows = with_originals(pages).withColumns({"page_id": F.col("page_id").cast("string"), "original": as_text})
+    listed = stored(rows.mapInPandas(write, "path string, records long"), "warc-files")
     return listed.withColumn("path", F.concat(F.lit(f"{folder}/"), "path"))
 
 

@@ -50,3 +50,18 @@ def test_columns_and_empty_tables(spark, benchmark, odd_documents, no_documents)
     assert result.filter("size(leaks) = 0").count() == odd_documents.count()
     assert with_leaks(no_documents, benchmark).count() == 0
     assert with_leaks(odd_documents, benchmark.limit(0)).filter("size(leaks) = 0").count() == odd_documents.count()
+
+
+def test_short_items_are_found_as_whole_sequences(spark):
+    items = spark.createDataFrame([(1, "Blue moon."), (2, "yes"), (3, "one two three four"), (4, "one two"), (5, "...")], "item_id short, text string")
+    texts = ["a blue MOON, yes; blue moon", "moon blue", "one two three", "yes", "blue", "moon yesterday one three four"]
+    expected = {0: [(1, 1.0), (2, 1.0)], 1: [], 2: [(4, 1.0)], 3: [(2, 1.0)], 4: [], 5: []}
+    assert {k: sorted(v) for k, v in found(spark, items, texts).items()} == expected
+
+
+def test_blocks_find_what_one_block_finds(spark, benchmark, monkeypatch):
+    texts = [" and ".join(text for _, text in ITEMS), ITEMS[2][1], "too short"]
+    whole = {k: sorted(v) for k, v in found(spark, benchmark, texts).items()}
+    assert whole == {0: [(0, 1.0), (1, 1.0), (2, 1.0)], 1: [(2, 1.0)], 2: [(9, 1.0)]}
+    monkeypatch.setattr("starweave.llm.decontamination.BLOCK_ITEMS", 2)
+    assert {k: sorted(v) for k, v in found(spark, benchmark, texts).items()} == whole

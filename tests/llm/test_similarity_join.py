@@ -1,5 +1,6 @@
 """The exact join against a comparison of all pairs."""
 
+import pyarrow as pa
 import random
 import re
 
@@ -107,3 +108,13 @@ def test_parities_never_discard_similar_sets(spark):
     near = sides["a"].alias("a").join(sides["b"].alias("b"), (F.col("a.pair") == F.col("b.pair")) & may_be_similar(80))
     far = sides["a"].alias("a").join(sides["c"].alias("b"), (F.col("a.pair") == F.col("b.pair")) & may_be_similar(80))
     assert (near.count(), far.count()) == (27, 0)
+
+
+def test_words_of_two_letters_have_their_own_hashes():
+    from starweave.llm.shingles import text_pieces, word_hashes
+
+    # made up: a sequence and its complement, whose sums over powers are equal
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    _, data, bounds = next(text_pieces(pa.array([f"{word} {word.translate(str.maketrans('ab', 'ba'))}"])))
+    words, _ = word_hashes(data, bounds)
+    assert words[0] != words[1]

@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 @pytest.fixture(scope="module")
 def tokenizer(vocabulary):
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     return plain
 
 

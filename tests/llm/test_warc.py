@@ -49,3 +49,11 @@ def test_segments_are_ordered_and_checked(spark):
 
 def test_no_pages(spark):
     assert read_pages(write_archives(spark.createDataFrame([], PAGE))).select(F.count("*")).first()[0] == 0
+
+
+def test_large_page_ids_next_to_a_null(spark):
+    html = "<p>" + "x" * 2000
+    rows = [(2**60 + 1, "http://a/", html), (2**60 + 3, "http://b/", html), (None, "http://c/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {(r.page_id, r.refers_to) for r in read_pages(write_archives(pages)).collect()}
+    assert found == {(2**60 + 1, 2**60 + 3), (2**60 + 3, None), (None, None)}
