@@ -20,10 +20,15 @@ MAIN_LANGUAGE_SHARE = 0.5
 LEAST_QUALITY = 0.5
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each text with its whole ``row``, so that new columns cannot take the place of its own."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents that are mainly in one language; texts without letters go."""
-    found = language.with_languages(docs, language.learn_languages(docs))
-    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select(docs.columns)
+    found = language.with_languages(whole_rows(docs), language.learn_languages(docs))
+    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -40,7 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return decontamination.with_leaks(docs, read(spark, tables, "benchmark")).filter(F.size("leaks") == 0).select(docs.columns)
+    return decontamination.with_leaks(whole_rows(docs), read(spark, tables, "benchmark")).filter(F.size("leaks") == 0).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
