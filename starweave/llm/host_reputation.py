@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.tables import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -101,11 +103,8 @@ def host_bounds(outcomes: DataFrame) -> DataFrame:
     host, also for hosts without a labelled page.
     """
     domain, suffix = _parents(F.col("host"))
-    hosts = (
-        outcomes.groupBy("host")
-        .agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"))
-        .select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "bad")
-    )
+    counts = outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"))
+    hosts = stored(counts.select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "bad"), "host-counts")  # every level starts from these
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 

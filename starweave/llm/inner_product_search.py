@@ -14,16 +14,16 @@ with a margin for rounding, and then computed in integers of any size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.config import fresh_dir
 from starweave.llm.tables import stored
 
-QUERY_BLOCK = 4096  # queries sent to every task at a time
+QUERY_BLOCK = 4096  # queries searched at a time, which bounds what every task holds
 HEAD = 2048  # longest vectors that give each query its first k-th best score
 RUN = 1024  # vectors compared at a time
 LEADING = 16  # rotated coordinates of the partial product
@@ -89,11 +89,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     repeated id never finds itself; a repeated query row is answered once.  With
     fewer than ``k`` candidates all are returned.  A score that does not fit a
     BIGINT is null; its rank is right all the same.
+
+    The queries are searched in blocks, one after the other, and each block's
+    answers are stored before the next begins.
     """
     spark = vectors.sparkSession
     longest_first = F.desc("squared")
     placed = stored(vectors.repartitionByRange(longest_first).sortWithinPartitions(longest_first), "vectors")
-    queries = placed.filter(is_query).dropDuplicates(["vec_id", "v"])
+    queries = stored(placed.filter(is_query).dropDuplicates(["vec_id", "v"]), "queries")
     counts = placed.agg(F.max(F.size("v")).alias("width"), F.max("squared").alias("squared")).first()
     any_long = (counts["squared"] or 0) >= EXACT_BELOW
     short = placed.filter(F.col("squared") < EXACT_BELOW)
@@ -118,11 +121,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         if any_long:
             sent_all = spark.sparkContext.broadcast((all_q, ids, long_q))
             found = found.unionAll(placed.select("vec_id", "v", "squared").mapInPandas(lambda batches: long_scores(batches, *sent_all.value, k), found.schema))
-        return found.withColumn("block", F.lit(block))
+        order = Window.partitionBy("query").orderBy(F.desc("side"), F.desc("score"), F.desc("digits"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    best = reduce(DataFrame.unionAll, [search(b) for b in range(blocks)])
-    order = Window.partitionBy("block", "query").orderBy(F.desc("side"), F.desc("score"), F.desc("digits"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    answers = fresh_dir(spark, "answers")
+    for block in range(blocks):
+        search(block).write.mode("append").parquet(answers)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(answers)
 
 
 def score(

@@ -23,6 +23,7 @@ SMOOTHING = 0.1  # added to every count
 ROUNDS = 12
 PENALTY = 3.0  # log-likelihood per trigram's logarithm that another language must bring
 PIECE_TEXTS = 200
+WINDOW = 1 << 20  # letters counted at a time, which bounds memory for texts of any length
 
 
 @lru_cache(maxsize=1)
@@ -39,15 +40,20 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     left out, so a text without letters has none.
     """
     joined = "\n".join(["", *texts, ""]).lower() if texts else ""
-    codes = letter_codes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
-    lengths = np.array([len(text.lower()) + 1 for text in texts], np.int64)
-    doc = np.repeat(np.arange(len(texts)), lengths)  # the gap after a text belongs to it
-    middle = codes[1:-1] if len(texts) else codes
-    doc = doc[: len(middle)]
-    letters = np.flatnonzero(middle)
-    key = (codes[letters] * np.uint64(0x9E3779B97F4A7C15)) ^ (codes[letters + 1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (codes[letters + 2] * np.uint64(0x165667B19E3779F9))
-    key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(50)
-    pairs, counts = np.unique(doc[letters] * BUCKETS + key.astype(np.int64), return_counts=True)
+    last = np.cumsum([len(text.lower()) + 1 for text in texts], dtype=np.int64)  # the gap after a text belongs to it
+    found = []
+    for start in range(0, len(joined) - 2, WINDOW):
+        window = joined[start : start + WINDOW + 2].encode("utf-32-le", "surrogatepass")
+        codes = letter_codes()[np.frombuffer(window, np.uint32)].astype(np.uint64)
+        letters = np.flatnonzero(codes[1:-1])
+        key = (codes[letters] * np.uint64(0x9E3779B97F4A7C15)) ^ (codes[letters + 1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (codes[letters + 2] * np.uint64(0x165667B19E3779F9))
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(50)
+        doc = np.searchsorted(last, start + letters, side="right")
+        found.append(np.unique(doc * BUCKETS + key.astype(np.int64), return_counts=True))
+    pairs, counts = found[0] if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    if len(found) > 1:
+        pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate([c for _, c in found])).astype(np.int64)
     return pairs % BUCKETS, counts, np.searchsorted(pairs, np.arange(len(texts) + 1) * BUCKETS)
 
 

@@ -44,6 +44,14 @@ def test_odd_texts_are_undetermined(odd_documents, no_documents, languages):
     assert language.with_languages(odd_documents, nothing).filter("lang_pred != 'und'").count() == 0
 
 
+def test_long_texts_are_counted_in_windows(monkeypatch):
+    texts = ["Ein Satz über Straßen.", "", "one two three " * 40, "12 34", "ΟΔΟΣ İstanbul"]
+    whole = language.trigrams(texts)
+    monkeypatch.setattr(language, "WINDOW", 7)
+    for got, expected in zip(language.trigrams(texts), whole):
+        assert got.tolist() == expected.tolist()
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, f"{data_dir}/sf0.01").join(docs, "doc_id").filter("held_out")

@@ -3,11 +3,15 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from starweave.llm import inner_product_search
 from starweave.llm.inner_product_search import scaled_vectors, top_products
 
 
-def test_same_as_all_products(spark):
+@pytest.mark.parametrize("block", [4096, 4])
+def test_same_as_all_products(spark, monkeypatch, block):
+    monkeypatch.setattr(inner_product_search, "QUERY_BLOCK", block)
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(700, 20)) * rng.gamma(2, size=(700, 1)) * 0.2
     vectors[50:60] = vectors[3]  # ties
