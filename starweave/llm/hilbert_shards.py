@@ -1,19 +1,22 @@
 """Cut a table into shards along a Hilbert curve over its metadata.
 
 Rows that are close in every chosen dimension get close positions on the curve,
-so each shard covers a small box of the metadata space and the minimum and
-maximum statistics of its files let a reader skip it.  Everything runs as
-DataFrame functions.
+so each shard covers a small box of the metadata space.  ``write_shards`` keeps
+these boxes beside the files, and a reader skips the shards outside the box it
+asks for.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from starweave.config import fresh_dir
 from starweave.llm.tables import stored
 
 POSITION_BITS = 33  # row number inside a partition, as monotonically_increasing_id lays it out
@@ -144,3 +147,34 @@ def shard_by_curve(df: DataFrame, dims: list[Column], ties: list[Column], shards
     return ranked.select("row", "rank", shard.alias("shard")).select(
         "row.*", "shard", F.expr(f"rank - (shard * {total}L + {shards - 1}) DIV {shards}").alias("slot")
     )
+
+
+@dataclass(frozen=True)
+class ShardFiles:
+    """Stored ``rows``, one folder for each shard, and ``boxes``: each shard's least and greatest values."""
+
+    rows: DataFrame
+    boxes: DataFrame
+
+    def shards_within(self, box: dict[str, tuple[Any, Any]]) -> list[int]:
+        """The shards that can hold rows of ``box``."""
+        meets = [(F.col("greatest")[c] >= low) & (F.col("least")[c] <= high) for c, (low, high) in box.items()]
+        return sorted(r["shard"] for r in self.boxes.filter(reduce(Column.__and__, meets, F.lit(True))).select("shard").collect())
+
+    def within(self, box: dict[str, tuple[Any, Any]]) -> DataFrame:
+        """The rows whose columns lie in ``box``, ends included; other shards' files are not opened.
+
+        ``box`` maps columns given to ``write_shards`` to a least and a greatest
+        value.  A null lies in no range.
+        """
+        inside = [F.col(f"`{c}`").between(low, high) for c, (low, high) in box.items()]
+        return self.rows.filter(reduce(Column.__and__, inside, F.col("shard").isin(self.shards_within(box))))
+
+
+def write_shards(sharded: DataFrame, columns: list[str]) -> ShardFiles:
+    """Write the rows that ``shard_by_curve`` placed, in slot order, with the ranges of ``columns``."""
+    path = fresh_dir(sharded.sparkSession, "shards")
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    rows = sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*[f"`{c}`" for c in sharded.columns])
+    ends = {name: F.struct(*[end(f"`{c}`").alias(c) for c in columns]).alias(name) for name, end in (("least", F.min), ("greatest", F.max))}
+    return ShardFiles(rows, stored(rows.groupBy("shard").agg(*ends.values()), "shard-boxes"))

@@ -30,19 +30,20 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Shard all documents by language, source and size; per document its place and the digest of its text."""
-    docs = read(spark, tables, "documents").select("doc_id", "text", "lang", "source")
-    text = F.coalesce("text", F.lit(""))
+    """Write all documents in shards by language, source and size; per document its place and the digest of its text."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"))
     sharded = hilbert_shards.shard_by_curve(
         docs,
-        dims=[hilbert_shards.text_order(F.col("lang")), hilbert_shards.text_order(F.col("source")), F.octet_length(text)],
-        ties=[F.crc32(text.cast("binary")), F.col("doc_id")],
+        dims=[hilbert_shards.text_order(F.col("lang")), hilbert_shards.text_order(F.col("source")), F.col("size")],
+        ties=[F.crc32(text), F.col("doc_id")],
         shards=40,
     )
-    return sharded.select(
+    files = hilbert_shards.write_shards(sharded, ["lang", "source", "size"])
+    return files.rows.select(
         "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "size",
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

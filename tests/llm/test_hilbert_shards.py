@@ -1,10 +1,12 @@
 """The curve visits neighbours in turn, and shards are even."""
 
+import zlib
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
-from starweave.llm.hilbert_shards import hilbert_index, shard_by_curve, text_order
+from starweave.llm.hilbert_shards import hilbert_index, shard_by_curve, text_order, write_shards
+from starweave.llm.jobs import curve_shards
 
 
 @pytest.mark.parametrize(("dims", "bits"), [(2, 3), (3, 2), (3, 1)])
@@ -38,3 +40,34 @@ def test_equal_rows_and_no_rows(spark, odd_documents, no_documents):
     dims = [text_order(F.col("lang")), text_order(F.col("source")), F.col("n_chars")]
     assert shard_by_curve(odd_documents, dims, [F.col("doc_id")], 40).count() == odd_documents.count()
     assert shard_by_curve(no_documents, dims, [F.col("doc_id")], 40).count() == 0
+
+
+def test_readers_skip_shards_outside_their_box(spark):
+    rows = spark.range(4000).select("id", (F.col("id") % 61).alias("x"), F.concat(F.lit("s"), (F.col("id") % 13).cast("string")).alias("source"))
+    files = write_shards(shard_by_curve(rows, [F.col("x"), text_order(F.col("source"))], [F.col("id")], shards=40), ["x", "source"])
+    box = {"x": (20, 24), "source": ("s3", "s4")}
+    assert 0 < len(files.shards_within(box)) < 10
+    expected = rows.filter("x BETWEEN 20 AND 24 AND source BETWEEN 's3' AND 's4'")
+    assert sorted(r.id for r in files.within(box).collect()) == sorted(r.id for r in expected.collect())
+    assert files.rows.count() == 4000
+    assert files.within({}).count() == 4000
+
+
+def test_shard_files_of_odd_and_no_rows(spark, odd_documents, no_documents):
+    dims = [text_order(F.col("lang")), F.col("n_chars")]
+    files = write_shards(shard_by_curve(odd_documents, dims, [F.col("doc_id")], 4), ["lang", "n_chars"])
+    assert files.rows.drop("shard", "slot").exceptAll(odd_documents).count() == 0
+    assert files.rows.count() == odd_documents.count()
+    assert files.within({"lang": ("fr", "fr")}).count() == 1
+    none = write_shards(shard_by_curve(no_documents, dims, [F.col("doc_id")], 4), ["lang"])
+    assert none.rows.count() == 0 and none.within({"lang": ("a", "z")}).count() == 0
+
+
+def test_every_document_has_a_place(spark, data_dir):
+    got = curve_shards(spark, f"{data_dir}/sf0.001").toPandas()
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").toPandas()
+    texts = {i: (t or "").encode() for i, t in zip(docs["doc_id"], docs["text"])}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in got.itertuples()} == {i: (len(t) + 16, zlib.crc32(t)) for i, t in texts.items()}
+    sizes = got.groupby("shard")["slot"].agg(["size", "min", "max", "nunique"])
+    assert list(sizes.index) == list(range(40)) and sizes["size"].max() - sizes["size"].min() <= 1
+    assert (sizes["min"] == 0).all() and (sizes["max"] + 1 == sizes["size"]).all() and (sizes["nunique"] == sizes["size"]).all()
