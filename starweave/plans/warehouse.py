@@ -18,6 +18,9 @@ adds only the fact rows not already stored, so the result equals a full rebuild
 long as only invoices and what they name are new.  It keeps two small helper tables
 with each version: every invoiced customer's latest invoice date, and the first and
 last invoice dates.
+
+``apply_invoice_corrections`` replaces invoices by versions that were sent again.
+Sales, bands and calendar days that only the replaced versions gave disappear.
 """
 
 from __future__ import annotations
@@ -48,6 +51,7 @@ HELPER_TABLES = (CUSTOMER_LATEST, INVOICE_BOUNDS)
 EXCEPTIONS = "dimension_exceptions"
 
 SUMMARY_SCHEMA = "table_name string, rows bigint"
+CHANGE_SCHEMA = f"{SUMMARY_SCHEMA}, added bigint, removed bigint"
 REPORT_SUMMARY_SCHEMA = "report_name string, rows bigint"
 
 
@@ -270,6 +274,55 @@ def _merge_invoices(store: WarehouseStore, sources: Sources, new_invoices: DataF
     return _audit_and_publish(store, version, paths, current)
 
 
+def last_versions(invoices: DataFrame) -> DataFrame:
+    """The newest version of every invoice by loading time, then date, then customer, NULLs lowest."""
+    version = F.struct("loaded_at", "invoice_date", "customer_id")
+    newest = invoices.groupBy("invoice_id").agg(F.max(version).alias("version"))
+    return newest.select("invoice_id", "version.*").select("invoice_id", "customer_id", "invoice_date", "loaded_at")
+
+
+def apply_invoice_corrections(
+    spark: SparkSession, sources: Sources, corrections: DataFrame, warehouse_root: str
+) -> DataFrame:
+    """Let every invoice named in ``corrections`` count in its newest version only.
+
+    ``sources.invoices`` holds all versions received so far, those in ``corrections``
+    included; products, customers and prices are those of the stored warehouse.  A
+    sale depends on the invoices of its own day alone, so only the sales of days that
+    a version of a corrected invoice falls on are computed again; the others are
+    copied from the stored fact.  Returns (table_name, rows, added, removed), where a
+    changed row counts as added and as removed.  Applying the same corrections again
+    changes nothing.
+    """
+    store = WarehouseStore(spark, warehouse_root)
+    changes = until_published(lambda: _replace_invoices(store, sources, corrections))
+    return spark.createDataFrame(changes, CHANGE_SCHEMA)
+
+
+def _replace_invoices(store: WarehouseStore, sources: Sources, corrections: DataFrame) -> list[tuple[str, int, int, int]]:
+    current, version = store.current(), store.new_version()
+    old = store.read_version(current)
+    corrected = sources.with_invoices(last_versions(sources.invoices))
+    paths, dims = _write_dimensions(store, version, corrected)
+
+    versions = sources.invoices.join(corrections.select("invoice_id"), "invoice_id", "left_semi")
+    dated = versions.where(F.col("invoice_date").isNotNull())
+    days = store.read_paths([store.write(dated.select(day_key(F.col("invoice_date")).alias("day_id")).distinct(), version, "corrected_days")])
+    open_days = {**dims, "dim_calendar": dims["dim_calendar"].join(days, "day_id", "left_semi")}
+    again = _fact_of_stored_dimensions(corrected, open_days, corrected.invoices)
+    kept = old["fact_sales"].join(days, "day_id", "left_anti")
+    paths["fact_sales"] = [_write_fact(store, version, again.unionByName(kept))]
+
+    def on_open_days(fact: DataFrame) -> DataFrame:
+        return fact.join(days, "day_id", "left_semi")
+
+    fact = store.read_paths(paths["fact_sales"]).drop(FACT_PARTITION)
+    compared = {t: (dims[t], old[t]) for t in dims} | {"fact_sales": (on_open_days(fact), on_open_days(old["fact_sales"]))}
+    changes = {t: (rows_not_in(new, before).count(), rows_not_in(before, new).count()) for t, (new, before) in compared.items()}
+    rows = _audit_and_publish(store, version, paths, current).rows
+    return [(t, rows[t], *changes[t]) for t in STAR_TABLES]
+
+
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """The tables of the current published version."""
     return WarehouseStore(spark, warehouse_root).read_current()

@@ -68,6 +68,30 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, sources, sc
     assert snapshot(spark, scratch) == snapshot(spark, full_root)
 
 
+def test_corrected_invoices_withdraw_what_they_brought(spark, scratch):
+    """Made-up corrections: a moved sale, a sale that another invoice still gives, and an earlier first day."""
+    later = datetime(2011, 2, 1)
+    corrections = [(102, 2, datetime(2010, 1, 5), later), (101, 1, None, later), (103, 3, datetime(2009, 3, 1), later)]
+    received = golden.sources(spark, invoices=golden.INVOICES + corrections)
+    sent_again = received.invoices.where(F.col("loaded_at") == F.lit(later))
+    warehouse.build_warehouse(spark, golden.sources(spark), scratch)
+    before, number = snapshot(spark, scratch), WarehouseStore(spark, scratch).current().number
+    changes = {r.table_name: (r.added, r.removed) for r in warehouse.apply_invoice_corrections(spark, received, sent_again, scratch).collect()}
+
+    expected = {i[0]: i for i in golden.INVOICES + corrections}
+    warehouse.build_warehouse(spark, golden.sources(spark, invoices=list(expected.values())), scratch + "-full")
+    after = snapshot(spark, scratch)
+    assert {t: after[t] for t in changes} == {t: rows for t, rows in snapshot(spark, scratch + "-full").items() if t in changes}
+    assert changes == {t: (len(set(after[t]) - set(before[t])), len(set(before[t]) - set(after[t]))) for t in changes}
+    assert changes["fact_sales"] == (3, 3) and changes["dim_calendar"][0] > 100
+    assert any(r[:4] == (1, 10, 1, "166-2010") for r in after["fact_sales"])  # invoice 106 still gives it
+
+    again = warehouse.apply_invoice_corrections(spark, received, sent_again, scratch).collect()
+    assert all((r.added, r.removed) == (0, 0) for r in again)
+    store = WarehouseStore(spark, scratch)
+    assert sorted(map(tuple, store.read_version(store.published(number))["fact_sales"].collect()), key=repr) == before["fact_sales"]
+
+
 def test_duplicate_keys_block_publication(spark, scratch):
     good = golden.sources(spark)
     before = counts(warehouse.build_warehouse(spark, good, scratch))
