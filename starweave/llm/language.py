@@ -40,7 +40,7 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     left out, so a text without letters has none.
     """
     joined = "\n".join(["", *texts, ""]).lower() if texts else ""
-    last = np.cumsum([len(text.lower()) + 1 for text in texts], dtype=np.int64)  # the gap after a text belongs to it
+    ends = np.cumsum([0, *[len(text.lower()) + 1 for text in texts]])  # the gap after a text belongs to it
     found = []
     for start in range(0, len(joined) - 2, WINDOW):
         window = joined[start : start + WINDOW + 2].encode("utf-32-le", "surrogatepass")
@@ -48,8 +48,8 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letters = np.flatnonzero(codes[1:-1])
         key = (codes[letters] * np.uint64(0x9E3779B97F4A7C15)) ^ (codes[letters + 1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (codes[letters + 2] * np.uint64(0x165667B19E3779F9))
         key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(50)
-        doc = np.searchsorted(last, start + letters, side="right")
-        found.append(np.unique(doc * BUCKETS + key.astype(np.int64), return_counts=True))
+        doc = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends, start, start + WINDOW)))
+        found.append(np.unique(doc[letters] * BUCKETS + key.astype(np.int64), return_counts=True))
     pairs, counts = found[0] if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
     if len(found) > 1:
         pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
