@@ -8,12 +8,12 @@ jobs that store tables take their output folder from the session (see
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.config import fresh_dir, work_root
-from starweave.operators import approx, audits, discovery, place_names, quality, segments, shifts, studies
+from starweave.operators import approx, audits, discovery, forecasts, place_names, quality, recommendations, segments, shifts, studies
 from starweave.operators.facts import resolved_lines
 from starweave.plans import mart as mart_reports
 from starweave.plans import cube, reports, warehouse
@@ -25,6 +25,9 @@ from starweave.sources.tables import load_mart, load_sources
 # Invoices loaded from this instant on form the change set of the refresh
 # and band-change jobs.
 REFRESH_CUTOFF = datetime(2011, 1, 1)
+# Forecasts and recommendations learn from the sales before this day and are
+# compared with those since.
+LEARN_UNTIL = date(2012, 10, 1)
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -400,6 +403,41 @@ def place_name_standardization(spark: SparkSession, root: str) -> DataFrame:
     return names
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the units expected of every product in each of the three months from
+    ``LEARN_UNTIL`` on.
+
+    ``demand_forecast_errors`` is stored beside them: how far they were off, and how far
+    repeating the demand of three months earlier would have been.
+    """
+    star, store = _star(spark, root), WarehouseStore(spark, fresh_dir(spark, "warehouse"))
+    store.replace_table("monthly_demand", forecasts.monthly_demand(star.fact_sales, star.dim_calendar))
+    demand = store.read_current()["monthly_demand"]
+    store.replace_table("demand_forecast", forecasts.demand_forecast(demand, LEARN_UNTIL))
+    expected = store.read_current()["demand_forecast"]
+    store.replace_table("demand_forecast_errors", forecasts.forecast_errors(expected, demand))
+    return expected
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return ten products for every customer that they had not bought by ``LEARN_UNTIL``.
+
+    ``recommendation_hits`` is stored beside them: how many of these products their
+    customers have bought since, and how many of the most-bought products.
+    """
+    star, store = _star(spark, root), WarehouseStore(spark, fresh_dir(spark, "warehouse"))
+    store.replace_table(
+        "customer_products", recommendations.customer_products(star.fact_sales, star.dim_calendar, LEARN_UNTIL)
+    )
+    pairs = store.read_current()["customer_products"]
+    bought = pairs.where("before").select("customer_id", "product_id")
+    store.replace_table("product_recommendations", recommendations.recommend_products(bought, star.dim_product))
+    recommended = store.read_current()["product_recommendations"]
+    most_bought = recommendations.recommend_products(bought, star.dim_product, own_taste=False)
+    store.replace_table("recommendation_hits", recommendations.recommendation_hits(recommended, most_bought, pairs))
+    return recommended
+
+
 def unresolved_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the invoice lines that cannot enter the fact, with the reason."""
     s = load_sources(spark, root)
