@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from starweave.llm import similarity_join
 from starweave.llm.components import connected_components
 from starweave.llm.similarity_join import PARITY_WORDS, may_be_similar, one_of_each_group, parities_of, similar_documents
 
@@ -54,8 +55,9 @@ def made_up_texts(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_same_groups_as_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "bucket_part"), [(3, 90, 1000), (5, 80, 2)])
+def test_same_groups_as_all_pairs(spark, monkeypatch, size, percent, bucket_part):
+    monkeypatch.setattr(similarity_join, "BUCKET_PART", bucket_part)
     rows = made_up_texts(size)
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), size, percent)
     got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect())
