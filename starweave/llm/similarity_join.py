@@ -33,7 +33,6 @@ PARITY_WORDS = 8  # enough for sets of up to 64 * PARITY_WORDS shingles; larger
 LISTED, LOOKED_UP = 1, 2  # roles of a segment in its bucket, kept in the two lowest bits of its key
 CHANCE_WEIGHT = 10.0  # cost of a bucket shared by chance, in segments
 SHARED_PART = 0.5  # part of its shingles that an unrelated document is taken to share
-BUCKET_PART = 1000  # about as many sets of a bucket are compared with the others by one task
 NEEDED_BITS = 24  # a fixed 2 MB map of the texts whose shingles are needed again
 
 
@@ -265,16 +264,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     joined = connected_components(links)
     placed = stored(buckets.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")), "placed-buckets")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-    mixed = mixed.filter("least != most").select("bucket", F.ceil(F.col("n") / BUCKET_PART).cast("int").alias("parts"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("bucket")
     rest = stored(placed.join(mixed, "bucket").join(sets.select("id", *fields), "id"), "mixed-buckets")
-    # The listed sets of a large bucket are dealt to several parts, which the others all visit.
-    visits = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = rest.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    others = visits.alias("a").join(
-        dealt.alias("b"),
+    others = rest.alias("a").join(
+        rest.alias("b"),
         (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.part") == F.col("b.part"))
         & (F.col("a.component") != F.col("b.component"))
         & (F.col("a.role").bitwiseAND(LOOKED_UP) != 0)
         & (F.col("b.role").bitwiseAND(LISTED) != 0)
