@@ -5,6 +5,9 @@ prices and products exactly as the batch fact does.  Its distinct rows are compa
 with the stored fact of the years they fall in, and only new ones are added.  So a
 line whose row is stored adds nothing, whatever the arrival order or batching, and
 the stream keeps no state of its own that would grow with the fact.
+
+Few rows repeat another one.  Comparing hashes finds those that may, and only these are
+compared whole; the others are written where they are.
 """
 
 from __future__ import annotations
@@ -25,14 +28,36 @@ FACT_TABLE = "fact_sales"
 DAY_REVENUE_TABLE = "revenue_by_day"
 
 
+MOST_REPEATED = 8_000_000  # hashes sent to every task, about 200 MB
+ROWS_PER_TASK = 1_000_000
+
+
+def _rows_not_stored(store: WarehouseStore, version: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same as ``rows_not_in``, which is left to compare the rows whose hash occurs more than once."""
+    hash_of = F.xxhash64(*rows.columns)
+    hashes = rows.select(hash_of.alias("_hash"), F.lit(True).alias("_new")).unionByName(
+        stored.select(hash_of.alias("_hash"), F.lit(False).alias("_new"))
+    )
+    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"), F.max("_new").alias("_new")).where("n > 1 AND _new")
+    repeated = store.read_paths([store.write(repeated.select("_hash"), version, "repeated_hashes")])
+    if repeated.count() > MOST_REPEATED:
+        return rows_not_in(rows, stored)
+
+    def having(df: DataFrame, how: str) -> DataFrame:
+        return df.withColumn("_hash", hash_of).join(F.broadcast(repeated), "_hash", how).drop("_hash")
+
+    return having(rows, "left_anti").unionByName(rows_not_in(having(rows, "left_semi"), having(stored, "left_semi")))
+
+
 def _new_rows(store: WarehouseStore, current: Version, version: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
-    """Write those of ``rows`` that ``current`` does not hold; returns the fact's folders and the new rows."""
+    """Write those of ``rows`` that ``current`` does not hold, each once; returns the fact's folders and the new rows."""
     folders = list(current.paths.get(FACT_TABLE, ()))
+    stored = rows.where(F.lit(False))
     if folders:
         years = [r[0] for r in rows.select(FACT_PARTITION).distinct().collect()]  # bounded by the calendar
-        rows = rows_not_in(rows, store.read_paths(folders).where(F.col(FACT_PARTITION).isin(years)))
-    by_year = rows.hint("rebalance", FACT_PARTITION)  # few files for each year, several where it is large
-    added = store.write(by_year, version, FACT_TABLE, [FACT_PARTITION])
+        stored = store.read_paths(folders).where(F.col(FACT_PARTITION).isin(years))
+    tasks = rows.count() // ROWS_PER_TASK + 1  # each writes a file for every year
+    added = store.write(_rows_not_stored(store, version, rows, stored).coalesce(tasks), version, FACT_TABLE, [FACT_PARTITION])
     new = store.read_paths([added])
     if new.head(1):
         folders.append(added)
@@ -58,7 +83,7 @@ def _start(
     """Add each batch's new rows to the fact, and to the daily revenue if that is ``table``."""
 
     def merge(lines: DataFrame, version: str, batch: Batch) -> None:
-        fact = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products)
+        fact = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products, deduplicate=False)
         rows = with_sale_year(fact).persist()
 
         def add() -> None:

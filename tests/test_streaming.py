@@ -7,6 +7,7 @@ from decimal import Decimal as D
 from pathlib import Path
 
 import golden
+from starweave.operators.lookups import rows_not_in
 from starweave.plans.star import build_star
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from starweave.plans.store import WarehouseStore
@@ -174,3 +175,17 @@ def test_day_revenue_restarts_after_a_stop_before_the_commit(spark, scratch):
     forget_last_commit(f"{scratch}-c")
     assert run() == first
     assert sum(r[1] for r in first) == build_star(sources).fact_sales.count()
+
+
+def test_only_rows_that_may_repeat_are_compared_whole(spark, scratch, monkeypatch):
+    schema = "day_id string, quantity int"
+    batch = spark.createDataFrame([("1-2010", 1), ("1-2010", 1), ("2-2010", None), ("3-2010", 3), (None, 4)], schema)
+    stored = spark.createDataFrame([("2-2010", None), ("9-2010", 9), ("9-2010", 9)], schema)
+    compared = []
+    monkeypatch.setattr(facts, "rows_not_in", lambda new, old: compared.append((new.count(), old.count())) or rows_not_in(new, old))
+    expected = [("1-2010", 1), ("3-2010", 3), (None, 4)]
+    store = WarehouseStore(spark, scratch)
+    assert rows(facts._rows_not_stored(store, "a", batch, stored)) == sorted(expected, key=repr)
+    monkeypatch.setattr(facts, "MOST_REPEATED", 1)
+    assert rows(facts._rows_not_stored(store, "b", batch, stored)) == sorted(expected, key=repr)
+    assert compared == [(3, 1), (5, 3)]
