@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from starweave.functions.calendar import date_of
 
 PER_CUSTOMER = 10
+# Nearly all candidates are among the first products of the first categories, which every
+# task gets: at most 100,000 rows.
+FIRST_CATEGORIES, FIRST_PRODUCTS = 100, 1000
 
 
 def customer_products(fact: DataFrame, dim_calendar: DataFrame, until: date) -> DataFrame:
@@ -28,7 +31,7 @@ def customer_products(fact: DataFrame, dim_calendar: DataFrame, until: date) ->
     days = dim_calendar.select("day_id", (date_of(F.col("year"), F.col("day_of_year")) < F.lit(until)).alias("early"))
     return (
         fact.select("customer_id", "product_id", "day_id")
-        .join(days, "day_id")
+        .join(F.broadcast(days), "day_id")
         .groupBy("customer_id", "product_id")
         .agg(F.bool_or("early").alias("before"), F.bool_or(~F.col("early")).alias("since"))
     )
@@ -125,9 +128,11 @@ def recommend_products(
     taste = F.lit(own) * F.col("own") / F.col("products") + F.lit(common / total if total else 0.0)
     score = F.col("buyers") * taste / (F.lit(own) * F.col("n") + F.lit(common))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    candidates, first = known.unionByName(new), (F.col("category_place") <= FIRST_CATEGORIES) & (F.col("place") <= FIRST_PRODUCTS)
     return (
-        known.unionByName(new)
-        .join(products, ["category_place", "place"])
+        candidates.where(first)
+        .join(F.broadcast(products.where(first)), ["category_place", "place"])
+        .unionByName(candidates.where(~first).join(products.where(~first), ["category_place", "place"]))
         .select("customer_id", "product_id", score.alias("score"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= count)

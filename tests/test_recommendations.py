@@ -6,6 +6,7 @@ from datetime import date
 
 import golden
 import pytest
+from starweave.operators import recommendations
 from starweave.operators.recommendations import customer_products, recommend_products, recommendation_hits
 from starweave.plans.star import build_star
 
@@ -75,3 +76,13 @@ def test_purchases_before_and_since(spark):
     assert {(1, 10, True, True), (2, 11, False, True), (3, 12, True, False)} <= found
     hits = recommendation_hits(pairs.where("product_id = 11"), pairs.where("product_id = 12"), pairs)
     assert {tuple(r) for r in hits.collect()} == {("recommended", 1, 1), ("most bought", 1, 0)}
+
+
+def test_candidates_outside_the_first_products(spark, monkeypatch):
+    """The result is the same when only a few products are sent to every task."""
+    bought = spark.createDataFrame([(c, p) for c in range(12) for p in range(20) if (c * p + c) % 5 < 2], "customer_id long, product_id long")
+    products = spark.createDataFrame([(p, f"c{p % 3}") for p in range(20)], "product_id long, category string")
+    everything = sorted(map(tuple, recommend_products(bought, products).collect()))
+    monkeypatch.setattr(recommendations, "FIRST_CATEGORIES", 1)
+    monkeypatch.setattr(recommendations, "FIRST_PRODUCTS", 2)
+    assert sorted(map(tuple, recommend_products(bought, products).collect())) == everything
