@@ -1,5 +1,8 @@
 """The physical plans have the shape the jobs are designed for."""
 
+import re
+
+import golden
 import pytest
 
 from starweave.plans import jobs
@@ -72,3 +75,9 @@ def test_small_lookup_tables_are_broadcast_to_the_lines(spark, tables):
         assert "BroadcastHashJoin [product_id" in text and "BroadcastHashJoin [price_id" in text
         above_lines = text[: text.index("FileScan parquet [invoice_id#")]
         assert "hashpartitioning(product_id" not in above_lines.split("BroadcastExchange")[0]
+
+
+def test_fact_shuffles_no_derived_values(spark):
+    plan = build_star(golden.sources(spark)).fact_sales._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.search(r"Aggregate \[([^\]]*)\]", plan).group(1)
+    assert "product_id" in keys and not re.search("amount|place_id|day_id", keys)
