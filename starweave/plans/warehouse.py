@@ -288,11 +288,11 @@ def apply_invoice_corrections(
 
     ``sources.invoices`` holds all versions received so far, those in ``corrections``
     included; products, customers and prices are those of the stored warehouse.  A
-    sale depends on the invoices of its own day alone, so only the sales of days that
-    a version of a corrected invoice falls on are computed again; the others are
-    copied from the stored fact.  Returns (table_name, rows, added, removed), where a
-    changed row counts as added and as removed.  Applying the same corrections again
-    changes nothing.
+    sale depends on its customer's invoices of its day alone, so only the sales of
+    customers and days that a version of a corrected invoice names are computed again and
+    compared; the others are copied from the stored fact.  Returns (table_name, rows,
+    added, removed), where a changed row counts as added and as removed.  Applying the
+    same corrections again changes nothing.
     """
     store = WarehouseStore(spark, warehouse_root)
     changes = until_published(lambda: _replace_invoices(store, sources, corrections))
@@ -307,17 +307,18 @@ def _replace_invoices(store: WarehouseStore, sources: Sources, corrections: Data
 
     versions = sources.invoices.join(corrections.select("invoice_id"), "invoice_id", "left_semi")
     dated = versions.where(F.col("invoice_date").isNotNull())
-    days = store.read_paths([store.write(dated.select(day_key(F.col("invoice_date")).alias("day_id")).distinct(), version, "corrected_days")])
-    open_days = {**dims, "dim_calendar": dims["dim_calendar"].join(days, "day_id", "left_semi")}
-    again = _fact_of_stored_dimensions(corrected, open_days, corrected.invoices)
-    kept = old["fact_sales"].join(days, "day_id", "left_anti")
-    paths["fact_sales"] = [_write_fact(store, version, again.unionByName(kept))]
-
-    def on_open_days(fact: DataFrame) -> DataFrame:
-        return fact.join(days, "day_id", "left_semi")
-
-    fact = store.read_paths(paths["fact_sales"]).drop(FACT_PARTITION)
-    compared = {t: (dims[t], old[t]) for t in dims} | {"fact_sales": (on_open_days(fact), on_open_days(old["fact_sales"]))}
+    day = day_key(F.col("invoice_date")).alias("day_id")
+    touched = store.read_paths([store.write(dated.select("customer_id", day).distinct(), version, "corrected_sales")])
+    key = ["customer_id", "day_id"]
+    invoices = corrected.invoices.select("*", day).join(touched, key, "left_semi").drop("day_id")
+    stored = old["fact_sales"]
+    again = _write_fact(store, version, _fact_of_stored_dimensions(corrected, dims, invoices))
+    others = stored.join(touched, key, "left_anti").select(*stored.columns)
+    kept = store.write(with_sale_year(others), version, "fact_sales.kept", [FACT_PARTITION])
+    paths["fact_sales"] = [kept, again]
+
+    sales = store.read_paths([again]).drop(FACT_PARTITION)
+    compared = {t: (dims[t], old[t]) for t in dims} | {"fact_sales": (sales, stored.join(touched, key, "left_semi"))}
     changes = {t: (rows_not_in(new, before).count(), rows_not_in(before, new).count()) for t, (new, before) in compared.items()}
     rows = _audit_and_publish(store, version, paths, current).rows
     return [(t, rows[t], *changes[t]) for t in STAR_TABLES]

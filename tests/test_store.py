@@ -85,6 +85,9 @@ def test_corrected_invoices_withdraw_what_they_brought(spark, scratch):
     assert changes == {t: (len(set(after[t]) - set(before[t])), len(set(before[t]) - set(after[t]))) for t in changes}
     assert changes["fact_sales"] == (3, 3) and changes["dim_calendar"][0] > 100
     assert any(r[:4] == (1, 10, 1, "166-2010") for r in after["fact_sales"])  # invoice 106 still gives it
+    store = WarehouseStore(spark, scratch)
+    again = store.read_paths(store.current().paths["fact_sales"][-1:])
+    assert {r.customer_id for r in again.collect()} <= {1, 2, 3}  # other customers' sales of these days are not computed again
 
     again = warehouse.apply_invoice_corrections(spark, received, sent_again, scratch).collect()
     assert all((r.added, r.removed) == (0, 0) for r in again)
