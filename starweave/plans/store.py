@@ -40,7 +40,7 @@ from dataclasses import dataclass, field
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -277,10 +277,14 @@ class WarehouseStore:
 
     def merge_folders(self, folders: Sequence[str], key: str) -> DataFrame:
         """Rows of ``folders`` (oldest first) with, per key, only the rows of
-        the newest folder holding that key."""
+        the newest folder holding that key.
+
+        All folders are shuffled and sorted once, together: a join with the newest
+        sequence numbers would be run for each folder, all in the same task."""
         tagged = None
         for i, folder in enumerate(folders):
             part = self.read_paths([folder]).withColumn(SEQUENCE_COLUMN, F.lit(i))
             tagged = part if tagged is None else tagged.unionByName(part)
-        newest = tagged.groupBy(key).agg(F.max(SEQUENCE_COLUMN).alias(SEQUENCE_COLUMN))
-        return tagged.join(newest, [key, SEQUENCE_COLUMN], "left_semi").drop(SEQUENCE_COLUMN)
+        newest = F.max(SEQUENCE_COLUMN).over(Window.partitionBy(key))
+        kept = tagged.where(F.col(key).isNotNull()).withColumn("_newest", newest).where(F.col(SEQUENCE_COLUMN) == F.col("_newest"))
+        return kept.drop(SEQUENCE_COLUMN, "_newest")

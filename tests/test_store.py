@@ -212,6 +212,16 @@ def test_upsert_writes_only_changes_and_compacts(spark, scratch):
     assert fourth.rows["t"] == 101
 
 
+def test_folders_are_merged_in_one_shuffle(spark, scratch):
+    store = WarehouseStore(spark, scratch)
+    changes = [[(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (2, "c")], [(3, "d")]]
+    folders = [store.write(spark.createDataFrame(rows, "k int, v string"), f"v{i}", "t") for i, rows in enumerate(changes)]
+    merged = store.merge_folders(folders, "k")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "b"), (2, "c"), (3, "d")]
+
+
 def test_replace_table_keeps_the_others_and_views_read_the_current_version(spark, scratch):
     store = WarehouseStore(spark, scratch)
     store.replace_table("a", spark.createDataFrame([(1,)], "x int"))
