@@ -12,12 +12,14 @@ compared whole; the others are written where they are.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starweave.functions.measures import AMOUNT_TYPE
-from starweave.operators.facts import sales_fact
+from starweave.operators.facts import dated_sales, fact_of_lines
 from starweave.operators.lookups import rows_not_in
 from starweave.plans.store import COMPACT_AFTER, Version, WarehouseStore, until_published
 from starweave.plans.warehouse import FACT_PARTITION, with_sale_year
@@ -77,13 +79,22 @@ def _days_with(store: WarehouseStore, current: Version, version: str, new: DataF
     return store.write(days, version, DAY_REVENUE_TABLE)
 
 
+def _kept_by_invoice(sources: Sources) -> DataFrame:
+    """The invoices with their customers, kept where the lines of every batch are sent to,
+    so that only the first batch shuffles them."""
+    dated = dated_sales(sources.invoices, sources.customers).select("invoice_id", "customer_id", "sale_date", "age")
+    tasks = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dated.repartition(tasks, "invoice_id").persist()
+
+
 def _start(
     lines_stream: DataFrame, sources: Sources, store: WarehouseStore, table: str, checkpoint_path: str, available_now: bool
 ) -> StreamingQuery:
     """Add each batch's new rows to the fact, and to the daily revenue if that is ``table``."""
+    dated = _kept_by_invoice(sources)
 
     def merge(lines: DataFrame, version: str, batch: Batch) -> None:
-        fact = sales_fact(lines, sources.invoices, sources.customers, sources.prices, sources.products, deduplicate=False)
+        fact = fact_of_lines(lines, dated, sources.prices, sources.products, deduplicate=False)
         rows = with_sale_year(fact).persist()
 
         def add() -> None:
@@ -102,7 +113,9 @@ def _start(
     writer = lines_stream.writeStream.foreachBatch(publishing_once(store, table, merge)).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    query = writer.start()
+    weakref.finalize(query, dated.unpersist).atexit = False
+    return query
 
 
 def start_fact_stream(

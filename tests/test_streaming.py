@@ -125,6 +125,23 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     assert all(n <= 12 for n in kept)  # the join alone would hold 26 entries if nothing expired
 
 
+def test_only_the_first_batch_shuffles_the_invoices(spark, scratch):
+    sources = golden.sources(spark)
+    dated = facts._kept_by_invoice(sources)
+    dated.count()  # the first batch
+    joined = sources.invoice_lines.join(dated.hint("merge"), "invoice_id")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.split("InMemoryTableScan")[0].count("Exchange") == 1  # that of the lines
+    dated.unpersist()
+    kept = spark.sparkContext._jsc.sc().getPersistentRDDs().size
+    before = kept()
+    for part in (golden.LINES[:3], golden.LINES[3:]):
+        land(spark, f"{scratch}/lines", "invoice_lines", part)
+    run_to_end(facts.start_fact_stream(stream(spark, f"{scratch}/lines", "invoice_lines"), sources, scratch, f"{scratch}/c"))
+    assert kept() <= before
+
+
 def forget_last_commit(checkpoint):
     """The state after a stop between publishing a batch and committing it."""
     commits = sorted((p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
