@@ -6,6 +6,8 @@ time at which it was registered, which lies within ``JOIN_WITHIN`` of its invoic
 date.  A line is joined with its invoice when both have arrived; because of that bound
 a side that has waited long enough can never find its partner any more and is dropped
 from the state, so the state holds a few days of sales and no batch reads stored lines.
+The lines of an invoice are summed up to the watermark before they meet it, so they take
+one entry in the state however many they are.
 
 The watermark trails the latest time seen in both streams by the lateness limit.  A day
 is emitted once, when the watermark passes its end; invoices and lines dated before the
@@ -63,16 +65,19 @@ def daily_revenue_stream(
         .withWatermark("line_time", lateness)
         .join(products.select("product_id"), "product_id", "left_semi")
         .join(prices.select("price_id", "unit_price", "discount_pct"), "price_id")
+        .groupBy("line_invoice_id", "line_time")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))).alias("revenue"),
+        )
     )
     near = F.expr(f"line_time BETWEEN event_time - INTERVAL {JOIN_WITHIN} AND event_time + INTERVAL {JOIN_WITHIN}")
     return (
         invoices.join(lines, (F.col("invoice_id") == F.col("line_invoice_id")) & near)
         .groupBy(F.window("event_time", "1 day").alias("window"), F.to_date("invoice_date").alias("day"))
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct")))
-            .cast(AMOUNT_TYPE)
-            .alias("revenue"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue"),
         )
         .select("day", "lines", "revenue")
     )

@@ -125,6 +125,22 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
     assert all(n <= 12 for n in kept)  # the join alone would hold 26 entries if nothing expired
 
 
+def test_lines_of_an_invoice_wait_as_one_entry(spark, scratch):
+    s = golden.sources(spark)
+    lines_schema = StructType([*SOURCE_SCHEMAS["invoice_lines"], StructField("registered_at", TimestampNTZType())])
+    for invoice, customer, time, n in [(100, 1, dt(2010, 1, 10, 9), 40), (101, 2, dt(2010, 3, 1, 9), 1)]:
+        land(spark, f"{scratch}/invoices", "invoices", [(invoice, customer, time, time)])
+        lines = spark.createDataFrame([(invoice, 10, 4, 1, time)] * n, lines_schema)
+        lines.coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    lines = spark.readStream.schema(lines_schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/lines")
+    query = watermarked.start_daily_revenue_stream(
+        stream(spark, f"{scratch}/invoices", "invoices"), lines, s.customers, s.prices, s.products, f"{scratch}/daily", f"{scratch}/c"
+    )
+    run_to_end(query)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/daily").collect()] == [(dt(2010, 1, 10).date(), 40, D("1600"))]
+    assert 0 < max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators) <= 4
+
+
 def test_only_the_first_batch_shuffles_the_invoices(spark, scratch):
     sources = golden.sources(spark)
     dated = facts._kept_by_invoice(sources)
